@@ -3,7 +3,9 @@ against rows built in Python, as multisets with a float tolerance."""
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 import os
 from collections import Counter
@@ -66,3 +68,11 @@ def assert_matches_sql(df, base_dir: str, sql: str, digits: int = 9, ordered: bo
     actual = df.collect()
     assert_same(actual, expected, digits=digits, ordered=ordered)
     return actual
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as ``explain`` prints it."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
