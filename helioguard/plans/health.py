@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from helioguard.operators import outcomes as O
 from helioguard.operators import reports as P
-from helioguard.plans.uv_reports import ENRICHED_READINGS_SQL, enriched_readings
+from helioguard.plans.uv_reports import enriched_readings, territory_year_sql
 from helioguard.sources.tables import load_table
 
 FLAGSHIP_YEAR = 2014
@@ -95,12 +95,17 @@ def uv_melanoma_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
 _INT_TEXT = r"'^[+-]?\d+$'"
 _NUM_TEXT = r"'^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))$'"
 
-CANCER_TYPED_SQL = rf"""
+def cancer_typed_sql(source: str = "cancer_stats") -> str:
+    """Typed rows from a relation with the eight raw text columns."""
+    return _CANCER_TYPED_TEMPLATE.replace("{source}", source)
+
+
+_CANCER_TYPED_TEMPLATE = rf"""
 WITH t AS (
   SELECT *, regexp_replace(year, '^\s+|\s+$', '', 'g') AS year_t,
          regexp_replace(case_count, '^\s+|\s+$', '', 'g') AS count_t,
          regexp_replace(age_standardised_rate, '^\s+|\s+$', '', 'g') AS rate_t
-  FROM cancer_stats
+  FROM {{source}}
 )
 SELECT data_type, cancer_group,
        CASE WHEN regexp_matches(year_t, {_INT_TEXT}) THEN TRY_CAST(year_t AS INTEGER) END AS year,
@@ -111,11 +116,18 @@ SELECT data_type, cancer_group,
 FROM t
 """
 
-COHORT_SQL = f"""
-SELECT territory, year, case_count, data_type FROM ({CANCER_TYPED_SQL})
+CANCER_TYPED_SQL = cancer_typed_sql()
+
+
+def cohort_sql(source: str = "cancer_stats") -> str:
+    return f"""
+SELECT territory, year, case_count, data_type FROM ({cancer_typed_sql(source)})
 WHERE cancer_group = 'Melanoma of the skin' AND sex = 'Persons' AND year IN (2014, 2015)
 """
 
+
+COHORT_SQL = cohort_sql()
+
 INCIDENCE_SQL = f"SELECT * FROM ({COHORT_SQL}) WHERE data_type = 'Incidence' ORDER BY case_count DESC NULLS LAST"
 MORTALITY_SQL = f"SELECT * FROM ({COHORT_SQL}) WHERE data_type = 'Mortality' ORDER BY case_count DESC NULLS LAST"
 
@@ -127,16 +139,11 @@ WHERE c.cancer_group = 'Melanoma of the skin' AND c.sex = 'Persons' AND c.year I
   AND c.case_count IS NULL
 """
 
-_TERRITORY_YEAR = f"""
-SELECT territory, year, max(uv_index) AS max_uv, avg(CAST(uv_index AS DOUBLE)) AS avg_uv
-FROM ({ENRICHED_READINGS_SQL}) GROUP BY territory, year
-"""
-
-
-def _join_sql(data_type: str, value: str) -> str:
+def _join_sql(data_type: str, value: str, uv_source: str = "uv_readings", cancer_source: str = "cancer_stats") -> str:
     return f"""
 SELECT m.territory, m.year, u.{value}, m.case_count, m.data_type
-FROM ({COHORT_SQL}) m JOIN ({_TERRITORY_YEAR}) u ON m.territory = u.territory AND m.year = u.year
+FROM ({cohort_sql(cancer_source)}) m JOIN ({territory_year_sql(uv_source)}) u
+  ON m.territory = u.territory AND m.year = u.year
 WHERE m.data_type = '{data_type}'
 ORDER BY m.case_count DESC NULLS LAST
 """
@@ -147,11 +154,15 @@ UV_VS_MORTALITY_SQL = _join_sql("Mortality", "max_uv")
 UV_AVG_VS_INCIDENCE_SQL = _join_sql("Incidence", "avg_uv")
 UV_AVG_VS_MORTALITY_SQL = _join_sql("Mortality", "avg_uv")
 
-TOP5_MORTALITY_SQL = f"""
-SELECT * FROM ({UV_VS_MORTALITY_SQL}) WHERE year = 2014
+def top5_mortality_sql(uv_source: str = "uv_readings", cancer_source: str = "cancer_stats") -> str:
+    return f"""
+SELECT * FROM ({_join_sql('Mortality', 'max_uv', uv_source, cancer_source)}) WHERE year = 2014
 ORDER BY case_count DESC NULLS LAST, territory LIMIT 5
 """
 
+
+TOP5_MORTALITY_SQL = top5_mortality_sql()
+
 TOP_MORTALITY_EACH_YEAR_SQL = f"""
 SELECT year, place, territory, max_uv, case_count FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY case_count DESC NULLS LAST, territory) AS INTEGER) AS place

@@ -91,13 +91,18 @@ def daily_max_territory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the jobs above, over the raw table uv_readings.
 # It restates the cleaning rules independently of the Spark expressions.
-ENRICHED_READINGS_SQL = r"""
+def enriched_readings_sql(source: str = "uv_readings") -> str:
+    """Cleaned readings from a relation with the four raw text columns."""
+    return _ENRICHED_TEMPLATE.replace("{source}", source)
+
+
+_ENRICHED_TEMPLATE = r"""
 WITH t AS (
   SELECT regexp_replace(ts, '^\s+|\s+$', '', 'g') AS ts_t,
          regexp_replace(lat, '^\s+|\s+$', '', 'g') AS lat_t,
          regexp_replace(lon, '^\s+|\s+$', '', 'g') AS lon_t,
          regexp_replace(uv_index, '^\s+|\s+$', '', 'g') AS uv_t
-  FROM uv_readings
+  FROM {source}
 ), typed AS (
   SELECT CASE WHEN regexp_matches(ts_t, '^\d{4}-\d{2}-\d{2}($|[ T])')
               THEN CAST(try_strptime(substr(ts_t, 1, 10), '%Y-%m-%d') AS DATE) END AS reading_date,
@@ -124,6 +129,7 @@ SELECT reading_date, lat, lon, uv_index,
 FROM typed
 WHERE reading_date IS NOT NULL
 """
+ENRICHED_READINGS_SQL = enriched_readings_sql()
 
 YEARLY_STATS_SQL = f"""
 WITH e AS ({ENRICHED_READINGS_SQL})
@@ -131,12 +137,16 @@ SELECT year, max(uv_index) AS max_uv, avg(CAST(uv_index AS DOUBLE)) AS avg_uv
 FROM e GROUP BY year ORDER BY year
 """
 
-TERRITORY_YEAR_SQL = f"""
-WITH e AS ({ENRICHED_READINGS_SQL})
+def territory_year_sql(source: str = "uv_readings") -> str:
+    return f"""
+WITH e AS ({enriched_readings_sql(source)})
 SELECT territory, year, max(uv_index) AS max_uv, avg(CAST(uv_index AS DOUBLE)) AS avg_uv
 FROM e GROUP BY territory, year
 """
 
+
+TERRITORY_YEAR_SQL = territory_year_sql()
+
 MONTH_SUMMARY_SQL = f"""
 WITH e AS ({ENRICHED_READINGS_SQL})
 SELECT territory, year, month, max(uv_index) AS max_uv, sum(CAST(uv_index AS DOUBLE)) AS sum_uv,
@@ -191,3 +201,38 @@ WHERE ts IS NULL
    OR NOT regexp_matches(regexp_replace(ts, '^\s+|\s+$', '', 'g'), '^\d{4}-\d{2}-\d{2}($|[ T])')
    OR try_strptime(substr(regexp_replace(ts, '^\s+|\s+$', '', 'g'), 1, 10), '%Y-%m-%d') IS NULL
 """
+
+_READING_TERRITORY = """CASE WHEN lat = -34.04::DOUBLE AND lon = 151.1::DOUBLE THEN 'New South Wales'
+            WHEN lat = -34.92::DOUBLE AND lon = 138.62::DOUBLE THEN 'South Australia'
+            WHEN lat = -37.73::DOUBLE AND lon = 145.1::DOUBLE THEN 'Victoria'
+            WHEN lat = -27.45::DOUBLE AND lon = 153.03::DOUBLE THEN 'Queensland'
+            WHEN lat = -31.92::DOUBLE AND lon = 115.96::DOUBLE THEN 'Western Australia'
+            WHEN lat = -42.99::DOUBLE AND lon = 147.29::DOUBLE THEN 'Tasmania'
+            WHEN lat = -35.31::DOUBLE AND lon = 149.2::DOUBLE THEN 'Australian Capital Territory'
+            ELSE 'Northern Territory' END"""
+_NUM = r"'^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))$'"
+_RAW_TYPED = rf"""
+SELECT ts, lat AS lat_text, lon AS lon_text,
+       CASE WHEN regexp_matches(regexp_replace(lat, '^\s+|\s+$', '', 'g'), {_NUM})
+            THEN TRY_CAST(regexp_replace(lat, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS lat,
+       CASE WHEN regexp_matches(regexp_replace(lon, '^\s+|\s+$', '', 'g'), {_NUM})
+            THEN TRY_CAST(regexp_replace(lon, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS lon,
+       CASE WHEN regexp_matches(regexp_replace(uv_index, '^\s+|\s+$', '', 'g'), {_NUM})
+            THEN TRY_CAST(regexp_replace(uv_index, '^\s+|\s+$', '', 'g') AS FLOAT) END AS uv,
+       regexp_matches(regexp_replace(ts, '^\s+|\s+$', '', 'g'), '^\d{{4}}-\d{{2}}-\d{{2}}($|[ T])')
+         AND try_strptime(substr(regexp_replace(ts, '^\s+|\s+$', '', 'g'), 1, 10), '%Y-%m-%d') IS NOT NULL AS dated
+FROM uv_readings
+"""
+
+READING_QUALITY_SQL = f"""
+SELECT {_READING_TERRITORY} AS territory, count(*) AS total_rows,
+       count(*) FILTER (WHERE NOT coalesce(dated, false)) AS undated_rows,
+       count(*) FILTER (WHERE coalesce(dated, false) AND uv IS NULL) AS null_uv_rows,
+       count(*) FILTER (WHERE coalesce(dated, false) AND uv < 0) AS negative_uv_rows
+FROM ({_RAW_TYPED}) GROUP BY 1
+"""
+
+STATION_TERRITORY_MAP_SQL = f"""
+SELECT lat_text AS lat, lon_text AS lon, any_value({_READING_TERRITORY}) AS territory, count(*) AS readings
+FROM ({_RAW_TYPED}) GROUP BY lat_text, lon_text
+"""
