@@ -10,14 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EDGE_WS = r"^\s+|\s+$"
-
+# White space removed from both ends of a field: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+_WS_CHARS = " \t\n\r\f\u000b"
+
+# The patterns allow white space at both ends, so the text is checked as it
+# is and never trimmed first. Spark's casts from text ignore the same edge
+# white space, so a checked text goes straight into the cast: one pattern
+# match and one cast per value, with no repeated sub-expressions.
 # Decimal text: optional sign, digits with an optional fraction, optional
 # exponent; or NaN / Inf / Infinity in any case.
-_NUMBER_RE = r"^[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan|inf|infinity))$"
-_INT_RE = r"^[+-]?\d+$"
+_NUMBER_RE = r"^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*$"
+_INT_RE = r"^\s*[+-]?\d+\s*$"
 # A calendar date at the start of the text, followed by the end, a space or T.
-_LEADING_DATE_RE = r"^\d{4}-\d{2}-\d{2}(?:$|[ T])"
+_LEADING_DATE_RE = r"^\s*\d{4}-\d{2}-\d{2}(?:\s*$|[ T])"
 # ISO-8601 UTC instant: yyyy-MM-ddTHH:mm[:ss[.fraction]]Z
 _ISO_UTC_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?Z$"
 _ISO_UTC_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]X"
@@ -26,7 +32,7 @@ _ISO_MILLIS_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    return F.trim(c, F.lit(_WS_CHARS))
 
 
 def parse_number(c: Column, dtype: str = "double") -> Column:
@@ -35,8 +41,7 @@ def parse_number(c: Column, dtype: str = "double") -> Column:
     Casting straight from text to float rounds once, to the nearest 32-bit
     value. Text such as '151,1', 'n/a' or '1d' is NULL.
     """
-    t = strip_ws(c)
-    return F.when(t.rlike(_NUMBER_RE), t.try_cast(dtype))
+    return F.when(c.rlike(_NUMBER_RE), c.try_cast(dtype))
 
 
 def parse_int(c: Column) -> Column:
@@ -44,8 +49,7 @@ def parse_int(c: Column) -> Column:
 
     ' 2015' is 2015; '2015.0' is NULL.
     """
-    t = strip_ws(c)
-    return F.when(t.rlike(_INT_RE), t.try_cast("int"))
+    return F.when(c.rlike(_INT_RE), c.try_cast("int"))
 
 
 def leading_date(c: Column) -> Column:
@@ -53,14 +57,19 @@ def leading_date(c: Column) -> Column:
 
     The trimmed text must begin with a valid ``yyyy-MM-dd`` followed by the
     end, a space or ``T``; any time or offset after it is ignored, so the
-    date is never shifted to another time zone. Anything else is NULL.
+    date is never shifted to another time zone. Anything else (including
+    impossible dates such as 2014-02-30) is NULL.
     """
-    t = strip_ws(c)
     return F.when(
-        t.rlike(_LEADING_DATE_RE), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
+        c.rlike(_LEADING_DATE_RE), F.substring(F.ltrim(c, F.lit(_WS_CHARS)), 1, 10).try_cast("date")
     )
 
 
+def has_leading_date(c: Column) -> Column:
+    """True when :func:`leading_date` gives a date."""
+    return leading_date(c).isNotNull()
+
+
 def parse_iso_utc(c: Column) -> Column:
     """ISO text ``yyyy-MM-ddTHH:mm[:ss[.fraction]]Z`` as a UTC timestamp, else NULL.
 

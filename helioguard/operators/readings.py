@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helioguard.functions.parsing import leading_date, parse_number
+from helioguard.functions.parsing import has_leading_date, leading_date, parse_number
 from helioguard.functions.territory import territory_of
 
 ENRICHED_COLUMNS = (
@@ -26,20 +26,19 @@ ENRICHED_COLUMNS = (
 )
 
 
-def enrich_readings(raw: DataFrame, **territory_kw) -> DataFrame:
-    """Dated readings with typed columns, calendar parts and territory.
+def typed_readings(raw: DataFrame, **territory_kw) -> DataFrame:
+    """Every raw row typed, with calendar parts and territory; rows without
+    a date keep a NULL reading_date, year, month and day_of_year.
 
-    Columns: reading_date date, lat double, lon double, uv_index float,
-    year, month, day_of_year int, territory string. A reading whose UV is not
-    a number stays, with a NULL uv_index; there is no range check and no
-    de-duplication.
+    Aggregates can take these rows directly and drop the undated group
+    after aggregating, so each timestamp is parsed once per row.
     """
     typed = raw.select(
         leading_date(F.col("ts")).alias("reading_date"),
         parse_number(F.col("lat")).alias("lat"),
         parse_number(F.col("lon")).alias("lon"),
         parse_number(F.col("uv_index"), "float").alias("uv_index"),
-    ).where(F.col("reading_date").isNotNull())
+    )
     return typed.select(
         "reading_date",
         "lat",
@@ -52,16 +51,27 @@ def enrich_readings(raw: DataFrame, **territory_kw) -> DataFrame:
     )
 
 
+def enrich_readings(raw: DataFrame, **territory_kw) -> DataFrame:
+    """Dated readings with typed columns, calendar parts and territory.
+
+    Columns: reading_date date, lat double, lon double, uv_index float,
+    year, month, day_of_year int, territory string. A reading whose UV is not
+    a number stays, with a NULL uv_index; there is no range check and no
+    de-duplication.
+    """
+    return typed_readings(raw.where(has_leading_date(F.col("ts"))), **territory_kw)
+
+
 def undated_readings(raw: DataFrame) -> DataFrame:
     """Raw rows the cleaning drops because their timestamp gives no date."""
-    return raw.where(leading_date(F.col("ts")).isNull()).select("ts", "lat", "lon", "uv_index")
+    return raw.where(~has_leading_date(F.col("ts"))).select("ts", "lat", "lon", "uv_index")
 
 
 def reading_quality(raw: DataFrame, **territory_kw) -> DataFrame:
     """Per territory: rows in, undated rows, dated rows with a missing or a
     negative UV. Territory depends on coordinates only, so undated rows
     have one too."""
-    dated = leading_date(F.col("ts")).isNotNull()
+    dated = has_leading_date(F.col("ts"))
     uv = parse_number(F.col("uv_index"), "float")
     return (
         raw.select(

@@ -21,17 +21,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def month_summary(enriched: DataFrame) -> DataFrame:
+def month_summary(readings: DataFrame) -> DataFrame:
     """(territory, year, month, max_uv, sum_uv, uv_count, readings).
 
     max_uv is NULL and sum_uv is NULL when the group has no UV value;
-    uv_count counts non-NULL UV; readings counts dated rows.
+    uv_count counts non-NULL UV; readings counts dated rows. Undated rows
+    in the input form one group of their own, dropped after aggregating.
     """
-    return enriched.groupBy("territory", "year", "month").agg(
-        F.max("uv_index").alias("max_uv"),
-        F.sum(F.col("uv_index").cast("double")).alias("sum_uv"),
-        F.count("uv_index").alias("uv_count"),
-        F.count(F.lit(1)).alias("readings"),
+    return (
+        readings.groupBy("territory", "year", "month")
+        .agg(
+            F.max("uv_index").alias("max_uv"),
+            F.sum(F.col("uv_index").cast("double")).alias("sum_uv"),
+            F.count("uv_index").alias("uv_count"),
+            F.count("reading_date").alias("readings"),
+        )
+        .where(F.col("readings") > 0)
     )
 
 
@@ -99,13 +104,22 @@ def peak_months(enriched: DataFrame, summary: DataFrame) -> DataFrame:
     """(year, month, max_uv): one row per reading that reaches its year's
     maximum, ties and exact repeats included; ordered by year.
 
-    A year whose UV is all NULL gives no row.
+    A year whose UV is all NULL gives no row. The tied readings are counted
+    per (year, month) before the sort, so ordering works on that small
+    aggregate and never re-reads the readings; the counts are expanded back
+    into one row per reading at the end.
     """
     maxima = F.broadcast(_year_maxima(summary).withColumnRenamed("year", "_y"))
+    # Undated rows have a NULL year and never match a maximum.
     tied = enriched.select("year", "month", "uv_index").join(
         maxima, (F.col("year") == F.col("_y")) & (F.col("uv_index") == F.col("max_uv"))
     )
-    return tied.select("year", "month", "max_uv").orderBy("year")
+    counted = tied.groupBy("year", "month", "max_uv").agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        counted.orderBy("year", "month")
+        .select("year", "month", "max_uv", F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))))
+        .drop("col")
+    )
 
 
 def peak_months_distinct(summary: DataFrame) -> DataFrame:
@@ -123,7 +137,10 @@ def peak_months_distinct(summary: DataFrame) -> DataFrame:
 
 def daily_max_by_territory(enriched: DataFrame) -> DataFrame:
     """(territory, reading_date, max_uv, readings): each day's max UV per
-    territory, with the number of dated rows that day."""
-    return enriched.groupBy("territory", "reading_date").agg(
-        F.max("uv_index").alias("max_uv"), F.count(F.lit(1)).alias("readings")
+    territory, with the number of dated rows that day. Undated input rows
+    are dropped after aggregating."""
+    return (
+        enriched.groupBy("territory", "reading_date")
+        .agg(F.max("uv_index").alias("max_uv"), F.count("reading_date").alias("readings"))
+        .where(F.col("readings") > 0)
     )

@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 from helioguard.operators import outcomes as O
 from helioguard.operators import reports as P
 from helioguard.plans.health import cohort
-from helioguard.plans.uv_reports import enriched_readings
+from helioguard.plans.uv_reports import typed_readings
 from helioguard.session import work_dir
 from helioguard.sources.sinks import write_report_csv
 
@@ -26,7 +26,7 @@ EXPORT_SCHEMA = StructType(
 def savable_reports(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """The six reports the batch job can save, sharing one checkpointed
     month summary."""
-    clean = enriched_readings(spark, base_dir)
+    clean = typed_readings(spark, base_dir)
     summary = P.month_summary(clean).checkpoint(eager=True)
     ty = P.territory_year(summary)
     c = cohort(spark, base_dir)

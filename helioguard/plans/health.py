@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from helioguard.operators import outcomes as O
 from helioguard.operators import reports as P
-from helioguard.plans.uv_reports import enriched_readings, territory_year_sql
+from helioguard.plans.uv_reports import territory_year_sql, typed_readings
 from helioguard.sources.tables import load_table
 
 FLAGSHIP_YEAR = 2014
@@ -44,7 +44,7 @@ def count_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _territory_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.territory_year(P.month_summary(enriched_readings(spark, base_dir)))
+    return P.territory_year(P.month_summary(typed_readings(spark, base_dir)))
 
 
 def _joined(spark: SparkSession, base_dir: str, data_type: str, stat: str = "max") -> DataFrame:

@@ -39,9 +39,14 @@ def station_territory_map(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.station_territory_map(raw_readings(spark, base_dir))
 
 
+def typed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw reading typed; undated rows keep NULL calendar parts."""
+    return R.typed_readings(raw_readings(spark, base_dir))
+
+
 def month_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per (territory, year, month) max, sum, count of UV and dated rows."""
-    return P.month_summary(enriched_readings(spark, base_dir))
+    return P.month_summary(typed_readings(spark, base_dir))
 
 
 def _checkpointed_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,8 +80,8 @@ def max_year_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def peak_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Month of each year's max UV, one row per reading at the max."""
-    enriched = enriched_readings(spark, base_dir)
-    return P.peak_months(enriched, P.month_summary(enriched))
+    typed = typed_readings(spark, base_dir)
+    return P.peak_months(typed, P.month_summary(typed))
 
 
 def peak_month_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,7 +91,7 @@ def peak_month_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_max_territory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each day's max UV per territory."""
-    return P.daily_max_by_territory(enriched_readings(spark, base_dir))
+    return P.daily_max_by_territory(typed_readings(spark, base_dir))
 
 
 # Reference SQL (DuckDB) for the jobs above, over the raw table uv_readings.
