@@ -43,7 +43,8 @@ def scan_csv_lines(lines: DataFrame, prefix: str, columns: Sequence[str]) -> Dat
         .select(fields.alias("_f"))
         .where(F.size("_f") == len(columns))
     )
-    return scanned.select(*[F.col("_f")[i].alias(c) for i, c in enumerate(columns)])
+    # get() is NULL-safe: a later filter may be evaluated before the count check.
+    return scanned.select(*[F.get(F.col("_f"), i).alias(c) for i, c in enumerate(columns)])
 
 
 def scan_uv_lines(lines: DataFrame) -> DataFrame:

@@ -88,3 +88,19 @@ def test_clean_store_partitions_and_overwrites(spark, sf0001):
     year_rows = again.where("year = 2014")
     assert "PartitionFilters: [isnotnull(year" in plan_text(year_rows)
     assert year_rows.count() == U.enriched_readings(spark, sf0001).where("year = 2014").count()
+
+
+def test_scan_then_clean_with_short_lines(spark):
+    # Made-up lines: a short record must be dropped, never read past its end,
+    # even when cleaning filters on later columns.
+    rows = [
+        ("uv/a.csv", 1, "timestamp,Lat,Lon,UV_Index"),
+        ("uv/a.csv", 2, "2014-01-10 12:00:00,-34.04"),
+        ("uv/a.csv", 3, "2014-01-10 12:00:00,-34.04,151.1,2"),
+        ("uv/a.csv", 4, "x"),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    from helioguard.operators.readings import enrich_readings
+
+    clean = enrich_readings(L.scan_uv_lines(lines)).where("lon > 100 AND uv_index > 1").collect()
+    assert [(r.territory, r.uv_index) for r in clean] == [("New South Wales", 2.0)]
