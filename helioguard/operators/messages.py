@@ -166,3 +166,9 @@ def daily_max(readings: DataFrame) -> DataFrame:
             "observed_max_uv",
         )
     )
+
+
+def current_advice(readings: DataFrame) -> DataFrame:
+    """(city, event_ts, uv_index, advice): each city's latest reading with
+    the advice its own UV level gets, rather than a pooled window mean."""
+    return current_uv(readings).withColumn("advice", advice_for(F.col("uv_index")))

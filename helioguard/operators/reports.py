@@ -144,3 +144,11 @@ def daily_max_by_territory(enriched: DataFrame) -> DataFrame:
         .agg(F.max("uv_index").alias("max_uv"), F.count("reading_date").alias("readings"))
         .where(F.col("readings") > 0)
     )
+
+
+def month_profile(summary: DataFrame) -> DataFrame:
+    """(territory, month, max_uv, avg_uv, readings): the seasonal UV profile
+    of each territory, pooling every year's readings of a calendar month."""
+    return summary.groupBy("territory", "month").agg(
+        F.max("max_uv").alias("max_uv"), _mean().alias("avg_uv"), F.sum("readings").alias("readings")
+    )

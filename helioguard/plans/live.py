@@ -73,6 +73,11 @@ def stream_current_uv(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.current_uv(message_stream(spark, base_dir), *_dirs(spark, "stream_current_uv"))
 
 
+def stream_city_advice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest UV reading of each city with the advice for its own level."""
+    return A.current_advice(message_stream(spark, base_dir), *_dirs(spark, "stream_city_advice"))
+
+
 def stream_daily_max(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reported and observed daily maximum UV per city."""
     return A.daily_max(message_stream(spark, base_dir), *_dirs(spark, "stream_daily_max"))
@@ -158,6 +163,11 @@ QUALIFY row_number() OVER (PARTITION BY city
     ORDER BY event_ts DESC, arrival_ts DESC, kafka_partition DESC, kafka_offset DESC) = 1
 """
 
+STREAM_CITY_ADVICE_SQL = f"""
+SELECT city, event_ts, uv_index, {ADVICE_SQL_EXPR.replace('avg_uv', 'uv_index')} AS advice
+FROM ({STREAM_CURRENT_UV_SQL})
+"""
+
 STREAM_DAILY_MAX_SQL = f"""
 WITH r AS (SELECT *, CAST(event_ts AS DATE) AS day FROM ({STREAM_READINGS_SQL}) WHERE event_ts IS NOT NULL)
 SELECT city, day,

@@ -89,6 +89,11 @@ def peak_month_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.peak_months_distinct(month_summary(spark, base_dir))
 
 
+def month_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seasonal UV profile: max and mean per territory and calendar month."""
+    return P.month_profile(month_summary(spark, base_dir))
+
+
 def daily_max_territory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each day's max UV per territory."""
     return P.daily_max_by_territory(typed_readings(spark, base_dir))
@@ -194,6 +199,12 @@ WITH p AS ({PEAK_MONTH_SQL})
 SELECT DISTINCT year, month, max_uv FROM p ORDER BY year, month
 """
 
+MONTH_PROFILE_SQL = f"""
+WITH e AS ({ENRICHED_READINGS_SQL})
+SELECT territory, month, max(uv_index) AS max_uv, avg(CAST(uv_index AS DOUBLE)) AS avg_uv, count(*) AS readings
+FROM e GROUP BY territory, month
+"""
+
 DAILY_MAX_TERRITORY_SQL = f"""
 WITH e AS ({ENRICHED_READINGS_SQL})
 SELECT territory, reading_date, max(uv_index) AS max_uv, count(*) AS readings

@@ -161,3 +161,8 @@ def live_advisory(
         interval=interval,
         trigger=trigger,
     )
+
+
+def current_advice(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> DataFrame:
+    """Latest reading and its advice per city, upserted into a keyed table."""
+    return _keyed_aggregate(M.current_advice(M.decode_messages(messages)), ("city",), out_dir, checkpoint, trigger)

@@ -22,6 +22,7 @@ CASES = [
     (V.stream_event_window_advice, V.STREAM_EVENT_WINDOW_ADVICE_SQL),
     (V.stream_current_uv, V.STREAM_CURRENT_UV_SQL),
     (V.stream_daily_max, V.STREAM_DAILY_MAX_SQL),
+    (V.stream_city_advice, V.STREAM_CITY_ADVICE_SQL),
     (P.api_flatten, P.API_FLATTEN_SQL),
     (P.api_response_rejects, P.API_RESPONSE_REJECTS_SQL),
 ]

@@ -19,6 +19,7 @@ CASES = [
     (U.peak_month, U.PEAK_MONTH_SQL, False),
     (U.peak_month_distinct, U.PEAK_MONTH_DISTINCT_SQL, True),
     (U.daily_max_territory, U.DAILY_MAX_TERRITORY_SQL, False),
+    (U.month_profile, U.MONTH_PROFILE_SQL, False),
 ]
 
 
