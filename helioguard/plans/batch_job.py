@@ -7,7 +7,9 @@ summary, which serves the five aggregate reports and the UV side of the
 outcome joins. The peak-month report reads the stored readings once more
 (three columns), filtered through a broadcast of the yearly maxima. The
 cancer file is read once, into the cohort table. Every report is written as
-its own table; a rerun replaces them.
+its own table. Each run writes all its tables into a new version folder
+under the output location, so a rerun replaces the reports as a whole and
+never mixes or deletes earlier outputs.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from helioguard.operators import outcomes as O
 from helioguard.operators import readings as R
 from helioguard.operators import reports as P
 from helioguard.sources.csv_files import read_cancer_csv, read_uv_csv
-from helioguard.sources.sinks import write_table
+from helioguard.sources.sinks import VERSION_COLUMN, new_version_name, write_table
 
 REPORTS = (
     "uv_yearly_stats",
@@ -61,8 +63,9 @@ def run_health_reports(
 ) -> DataFrame:
     """Scan the UV CSV files under ``uv_dir`` and the cancer CSV files under
     ``cancer_dir``, write the cleaned readings, the month summary, the
-    cohort and the eight reports under ``out_dir``, and return the top-``k``
-    mortality report of ``year``."""
+    cohort and the eight reports into ``out_dir/version=<label>/<table>``,
+    and return the top-``k`` mortality report of ``year``."""
+    out_dir = f"{out_dir}/{VERSION_COLUMN}={new_version_name()}"
     clean = write_table(
         R.enrich_readings(read_uv_csv(spark, uv_dir)), f"{out_dir}/uv_clean", partition_by=("year",)
     ).select(*R.ENRICHED_COLUMNS)

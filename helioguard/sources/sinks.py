@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+VERSION_COLUMN = "version"
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as a Parquet table at ``path`` and return the table read back.
 
-    With the default mode a rerun replaces the table's contents. Reading the
-    written table back cuts the lineage: later steps start from the stored
-    rows instead of recomputing them.
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as a Parquet table at a new ``path`` and return the table
+    read back.
+
+    Reading the written table back cuts the lineage: later steps start from
+    the stored rows instead of recomputing them. An existing ``path`` is an
+    error by default, so nothing is ever deleted.
     """
     writer = df.write.mode(mode)
     if partition_by:
@@ -21,6 +26,24 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     return df.sparkSession.read.parquet(path)
 
 
+def new_version_name() -> str:
+    """A version label that sorts by creation time."""
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
+def write_table_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Publish ``df`` as a complete new version of the table at ``root`` and
+    return that version.
+
+    Each run writes ``root/version=<label>``; labels sort by time, so the
+    newest version is the table's current content and a rerun replaces it
+    without appending to it. Earlier versions stay untouched for readers
+    still using them; reading ``root`` itself shows every version with a
+    ``version`` column.
+    """
+    return write_table(df, f"{root}/{VERSION_COLUMN}={new_version_name()}", partition_by)
+
+
 def write_report_csv(df: DataFrame, path: str, sep: str = "|") -> None:
     """Write a small report as exactly one headerless delimited file in a new
     folder ``path``; an existing folder is an error and is left untouched.

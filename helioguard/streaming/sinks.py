@@ -58,7 +58,13 @@ class AppendTable:
 
 
 class BatchLog:
-    """Per-batch results, each stored under its batch id (idempotent on replay)."""
+    """Per-batch results, each stored under its batch id.
+
+    A micro-batch that is replayed after a failure rewrites its own
+    ``batch_id=N`` folder, which only that batch of this query ever writes,
+    so the log holds each batch exactly once (Spark's documented pattern
+    for idempotent ``foreachBatch`` output).
+    """
 
     def __init__(self, path: str):
         self.path = path
