@@ -91,7 +91,7 @@ def uv_melanoma_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     return O.outcome_correlation(both)
 
 
-# Reference SQL (DuckDB) over the raw tables cancer_stats and uv_readings.
+# Expected-result SQL (DuckDB) over the raw tables cancer_stats and uv_readings.
 _INT_TEXT = r"'^[+-]?\d+$'"
 _NUM_TEXT = r"'^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))$'"
 

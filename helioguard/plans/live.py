@@ -94,7 +94,7 @@ def live_uv_advisory(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.live_advisory(message_stream(spark, base_dir), out, ck)
 
 
-# Reference SQL (DuckDB) over the raw table uv_messages.
+# Expected-result SQL (DuckDB) over the raw table uv_messages.
 _ISO_GUARD = r"'^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?Z$'"
 _NUM_GUARD = r"'^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))$'"
 

@@ -50,7 +50,7 @@ _RECORD_SCHEMA = StructType(
     [StructField(c, StringType(), True) for c in ("msg_key", "msg_value", "topic")]
 )
 
-# Reference SQL (DuckDB) over the raw table uv_responses. DuckDB's JSON
+# Expected-result SQL (DuckDB) over the raw table uv_responses. DuckDB's JSON
 # functions check validity of the whole document and report member types.
 _NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 

@@ -99,7 +99,7 @@ def daily_max_territory(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.daily_max_by_territory(typed_readings(spark, base_dir))
 
 
-# Reference SQL (DuckDB) for the jobs above, over the raw table uv_readings.
+# Expected-result SQL (DuckDB) for the jobs above, over the raw table uv_readings.
 # It restates the cleaning rules independently of the Spark expressions.
 def enriched_readings_sql(source: str = "uv_readings") -> str:
     """Cleaned readings from a relation with the four raw text columns."""

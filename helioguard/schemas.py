@@ -1,4 +1,4 @@
-"""Input schemas and the fixed reference data of the domain."""
+"""Input schemas and the fixed lookup data of the domain."""
 
 from __future__ import annotations
 

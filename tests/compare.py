@@ -1,4 +1,4 @@
-"""Result comparison helpers: Spark rows against DuckDB reference SQL or
+"""Result comparison helpers: Spark rows against DuckDB expected-result SQL or
 against rows built in Python, as multisets with a float tolerance."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""UV reports against reference SQL at sf0.01 and the odd tables."""
+"""UV reports against expected-result SQL at sf0.01 and the odd tables."""
 
 from __future__ import annotations
 
@@ -24,10 +24,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference_sql(spark, sf001, job, sql, ordered):
+def test_report_matches_expected_sql(spark, sf001, job, sql, ordered):
     assert_matches_sql(job(spark, sf001), sf001, sql, ordered=ordered)
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES[:5], ids=[c[0].__name__ for c in CASES[:5]])
-def test_report_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql, ordered):
+def test_report_matches_expected_sql_on_odd_rows(spark, odd_dir, job, sql, ordered):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql, ordered=ordered)
