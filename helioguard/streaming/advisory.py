@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helioguard.operators import messages as M
-from helioguard.schemas import ADVICE_INTERVAL
+from helioguard.schemas import ADVICE_INTERVAL, UV_TOPIC
+from helioguard.sources.kafka import read_uv_topic
 from helioguard.streaming.sinks import AppendTable, BatchLog, KeyedTable, foreach_batch, run_to_completion
 
 WINDOW_KEYS = ("window_start",)
@@ -166,3 +167,29 @@ def live_advisory(
 def current_advice(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> DataFrame:
     """Latest reading and its advice per city, upserted into a keyed table."""
     return _keyed_aggregate(M.current_advice(M.decode_messages(messages)), ("city",), out_dir, checkpoint, trigger)
+
+
+def run_live_uv_advisory(
+    spark,
+    servers: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    topic: str = UV_TOPIC,
+    interval: str = ADVICE_INTERVAL,
+    lateness: str = "10 minutes",
+) -> None:
+    """Subscribe to ``topic`` on the Kafka brokers ``servers`` and run the
+    live advisory every ``interval`` until stopped: readings and rejects to
+    ``out_dir``, advice per window to ``out_dir/advice``."""
+    stream = read_uv_topic(spark, servers, topic)
+    trigger = {"processingTime": interval}
+    readings_and_rejects(stream, out_dir, f"{checkpoint_dir}/readings", trigger)
+    window_advice(
+        stream,
+        f"{out_dir}/advice",
+        f"{checkpoint_dir}/advice",
+        lateness=lateness,
+        interval=interval,
+        trigger=trigger,
+    )
+    spark.streams.awaitAnyTermination()

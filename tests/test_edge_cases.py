@@ -13,6 +13,8 @@ from helioguard.operators import readings as R
 from helioguard.operators import reports as P
 from helioguard.schemas import UV_READING_SCHEMA
 
+# Made-up readings covering equal coordinate spellings, an offset timestamp,
+# junk UV, NULL coordinates, a leap day, impossible dates and junk timestamps.
 READINGS = [
     ("2014-01-10 12:00:00", "-34.04", "151.1", "12.5"),
     ("2014-01-11 12:00:00", "-34.04", "151.10", "12.5"),
