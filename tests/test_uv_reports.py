@@ -20,14 +20,18 @@ CASES = [
     (U.peak_month_distinct, U.PEAK_MONTH_DISTINCT_SQL, True),
     (U.daily_max_territory, U.DAILY_MAX_TERRITORY_SQL, False),
     (U.month_profile, U.MONTH_PROFILE_SQL, False),
+    (U.reading_quality, U.READING_QUALITY_SQL, False),
+    (U.station_territory_map, U.STATION_TERRITORY_MAP_SQL, False),
 ]
 
+ODD_CASES = CASES[:5] + CASES[-2:]
+
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_expected_sql(spark, sf001, job, sql, ordered):
     assert_matches_sql(job(spark, sf001), sf001, sql, ordered=ordered)
 
 
-@pytest.mark.parametrize("job,sql,ordered", CASES[:5], ids=[c[0].__name__ for c in CASES[:5]])
+@pytest.mark.parametrize("job,sql,ordered", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_report_matches_expected_sql_on_odd_rows(spark, odd_dir, job, sql, ordered):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql, ordered=ordered)
