@@ -3,7 +3,8 @@
 The UV side of every join is the per-(territory, year) aggregate. Territory
 has eight values and year comes from a four-digit date, so that side has at
 most 80,000 rows whatever the size of the readings: it is the side that is
-broadcast, and the cancer rows stream past it without a shuffle.
+broadcast (after a count confirms the bound), and the cancer rows stream
+past it without a shuffle.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helioguard.functions.parsing import parse_int, parse_number
+from helioguard.operators.joins import small_side
 from helioguard.schemas import COHORT_GROUP, COHORT_SEX, COHORT_YEARS
 
 DATA_TYPES = ("Incidence", "Mortality")
@@ -99,9 +101,11 @@ def uv_vs_outcome(territory_year: DataFrame, outcome: DataFrame, stat: str = "ma
     UV match disappears; repeated rows stay repeated; counts are never
     summed. Columns: territory, year, max_uv or avg_uv, case_count,
     data_type. Unordered; apply :func:`by_count` for the report order.
+    ``territory_year`` should be cheap to count (built from a stored or
+    checkpointed summary).
     """
     value = {"max": "max_uv", "avg": "avg_uv"}[stat]
-    uv = F.broadcast(territory_year.select("territory", "year", value))
+    uv = small_side(territory_year.select("territory", "year", value))
     return outcome.join(uv, ["territory", "year"], "inner").select(
         "territory", "year", value, "case_count", "data_type"
     )

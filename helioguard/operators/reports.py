@@ -10,7 +10,8 @@ most 8 x 10,000 x 12 rows however many readings there are.
 
 Only the peak-month report with one row per tied reading needs the
 readings again; it finds them with a broadcast of the yearly maxima (at most
-one row per four-digit year) and no shuffle of the readings.
+one row per four-digit year, checked by a count) and no shuffle of the
+readings.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from helioguard.operators.joins import small_side
+
 
 def month_summary(readings: DataFrame) -> DataFrame:
     """(territory, year, month, max_uv, sum_uv, uv_count, readings).
@@ -104,12 +107,15 @@ def peak_months(enriched: DataFrame, summary: DataFrame) -> DataFrame:
     """(year, month, max_uv): one row per reading that reaches its year's
     maximum, ties and exact repeats included; ordered by year.
 
+    ``summary`` should be stored or checkpointed: the yearly maxima taken
+    from it are counted before they are broadcast.
+
     A year whose UV is all NULL gives no row. The tied readings are counted
     per (year, month) before the sort, so ordering works on that small
     aggregate and never re-reads the readings; the counts are expanded back
     into one row per reading at the end.
     """
-    maxima = F.broadcast(_year_maxima(summary).withColumnRenamed("year", "_y"))
+    maxima = small_side(_year_maxima(summary).withColumnRenamed("year", "_y"))
     # Undated rows have a NULL year and never match a maximum.
     tied = enriched.select("year", "month", "uv_index").join(
         maxima, (F.col("year") == F.col("_y")) & (F.col("uv_index") == F.col("max_uv"))

@@ -44,7 +44,8 @@ def count_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _territory_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.territory_year(P.month_summary(typed_readings(spark, base_dir)))
+    summary = P.month_summary(typed_readings(spark, base_dir)).checkpoint(eager=True)
+    return P.territory_year(summary)
 
 
 def _joined(spark: SparkSession, base_dir: str, data_type: str, stat: str = "max") -> DataFrame:

@@ -74,3 +74,18 @@ def test_message_decoding_stays_native(spark, sf0001):
     assert "partial_avg" in plan_text(
         M.window_advice(M.decode_messages(load_table(spark, sf0001, "uv_messages"))), "simple"
     )
+
+
+def test_small_side_checks_its_size(spark):
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(3).withColumnRenamed("id", "k")
+    from helioguard.operators.joins import small_side
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan_text(big.join(small_side(small, max_rows=3), "k"))
+        fallback = plan_text(big.join(small_side(small, max_rows=2), "k"))
+        assert "BroadcastHashJoin" not in fallback and "SortMergeJoin" in fallback
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
