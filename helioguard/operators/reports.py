@@ -108,24 +108,23 @@ def peak_months(enriched: DataFrame, summary: DataFrame) -> DataFrame:
     maximum, ties and exact repeats included; ordered by year.
 
     ``summary`` should be stored or checkpointed: the yearly maxima taken
-    from it are counted before they are broadcast.
-
-    A year whose UV is all NULL gives no row. The tied readings are counted
-    per (year, month) before the sort, so ordering works on that small
-    aggregate and never re-reads the readings; the counts are expanded back
-    into one row per reading at the end.
+    from it are counted before they are broadcast. A year whose UV is all
+    NULL gives no row. The tied rows are checkpointed before the sort, so
+    the sort's sampling pass reads them instead of the readings, and they
+    stay spread over tasks however many readings tie.
     """
+    return peak_readings(enriched, summary).checkpoint(eager=True).orderBy("year")
+
+
+def peak_readings(enriched: DataFrame, summary: DataFrame) -> DataFrame:
+    """(year, month, max_uv) of every reading at its year's maximum,
+    unordered: the readings stream past a broadcast of the yearly maxima."""
     maxima = small_side(_year_maxima(summary).withColumnRenamed("year", "_y"))
     # Undated rows have a NULL year and never match a maximum.
     tied = enriched.select("year", "month", "uv_index").join(
         maxima, (F.col("year") == F.col("_y")) & (F.col("uv_index") == F.col("max_uv"))
     )
-    counted = tied.groupBy("year", "month", "max_uv").agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        counted.orderBy("year", "month")
-        .select("year", "month", "max_uv", F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))))
-        .drop("col")
-    )
+    return tied.select("year", "month", "max_uv")
 
 
 def peak_months_distinct(summary: DataFrame) -> DataFrame:

@@ -42,7 +42,10 @@ def test_outcome_join_broadcasts_the_bounded_uv_side(spark, sf0001):
 
 
 def test_peak_month_reads_readings_through_a_broadcast_filter(spark, sf0001):
-    plan = plan_text(uv_reports.peak_month(spark, sf0001))
+    from helioguard.operators import reports as P
+
+    typed = uv_reports.typed_readings(spark, sf0001)
+    plan = plan_text(P.peak_readings(typed, P.month_summary(typed).checkpoint(eager=True)))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
