@@ -20,8 +20,9 @@ def local_session(
     """A local session with the settings the jobs expect: UTC session time
     zone, adaptive execution, no web UI. On one machine the input tables
     are a few megabytes, so input splits are made small enough to keep
-    every core busy; on a cluster keep Spark's default split size and build
-    the session as usual, the jobs read nothing else from it."""
+    every core busy, while many small files are still packed into one
+    split; on a cluster keep Spark's default split size and build the
+    session as usual, the jobs read nothing else from it."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -29,6 +30,7 @@ def local_session(
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
+        .config("spark.sql.files.openCostInBytes", "256k")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
