@@ -1,16 +1,12 @@
-"""Live-message and provider jobs against expected-result SQL, and the laws that
-tie them together."""
+"""Live-message and provider jobs against expected-result SQL."""
 
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
-from helioguard.operators import messages as M
-from helioguard.operators import responses as Q
 from helioguard.plans import live as V
 from helioguard.plans import provider as P
-from tests.compare import assert_matches_sql, assert_same
+from tests.compare import assert_matches_sql
 
 CASES = [
     (V.stream_readings, V.STREAM_READINGS_SQL),
