@@ -4,8 +4,9 @@
   tracked by the sink's own log inside the table folder.
 * :class:`KeyedTable` keeps the latest row per key of an aggregate running
   in update mode. Each micro-batch writes its changed rows into its own
-  ``batch_id=N`` folder, overwriting it if the batch is replayed after a
-  failure; reading takes, per key, the row of the newest batch.
+  ``batch_id=N`` folder, rewriting it if the batch is replayed after a
+  failure; reading takes, per key, the row of the newest batch, starting
+  from the newest periodic snapshot.
 * :class:`BatchLog` stores each micro-batch's output under its batch id, for
   results that belong to a batch rather than to a key.
 """
@@ -78,25 +79,59 @@ class BatchLog:
 
 
 class KeyedTable:
-    """Latest row per key of an update-mode aggregate."""
+    """Latest row per key of an update-mode aggregate.
+
+    Each micro-batch appends its changed rows to ``path/log/batch_id=N``.
+    Every ``snapshot_every`` batches the batch also writes the latest row
+    of every key so far to ``path/snapshots/snapshot_id=N``, built from the
+    previous snapshot and the batches since. A read takes the newest
+    snapshot and only the batches after it (partition pruning on
+    ``batch_id``), so its cost stays bounded by the number of keys plus the
+    recent changes, however long the stream runs. Nothing is deleted.
+    """
+
+    SNAPSHOT_COLUMN = "snapshot_id"
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], snapshot_every: int = 100):
         self.path = path
         self.keys = list(keys)
-        self.log = BatchLog(path)
+        self.snapshot_every = snapshot_every
+        self.log = BatchLog(f"{path}/log")
+        self.snapshots = f"{path}/snapshots"
 
     def writer(self, stream: DataFrame):
-        return stream.writeStream.outputMode("update").foreachBatch(self.log.write)
+        return stream.writeStream.outputMode("update").foreachBatch(self._write)
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        rows = self.log.read(spark, schema)
-        values = [f.name for f in schema.fields if f.name not in self.keys]
-        latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
-        )
-        return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(
-            *[f.name for f in schema.fields]
+    def _write(self, df: DataFrame, batch_id: int) -> None:
+        self.log.write(df, batch_id)
+        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            latest = self._latest(df.sparkSession, df.schema, upto=batch_id)
+            latest.write.mode("overwrite").parquet(f"{self.snapshots}/{self.SNAPSHOT_COLUMN}={batch_id}")
+
+    def _newest_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
+        ids = _read_or_empty(
+            spark, self.snapshots, StructType([StructField(self.SNAPSHOT_COLUMN, LongType(), True)])
         )
+        if upto is not None:
+            ids = ids.where(F.col(self.SNAPSHOT_COLUMN) < upto)
+        return ids.agg(F.max(self.SNAPSHOT_COLUMN)).first()[0]
+
+    def _latest(self, spark: SparkSession, schema: StructType, upto: int | None = None) -> DataFrame:
+        names = [f.name for f in schema.fields]
+        values = [n for n in names if n not in self.keys]
+        rows = self.log.read(spark, schema)
+        base = self._newest_snapshot(spark, upto)
+        if base is not None:
+            rows = rows.where(F.col(BATCH_COLUMN) > base)
+            snap = spark.read.schema(schema).parquet(f"{self.snapshots}/{self.SNAPSHOT_COLUMN}={base}")
+            rows = snap.withColumn(BATCH_COLUMN, F.lit(base).cast("long")).unionByName(rows)
+        if upto is not None:
+            rows = rows.where(F.col(BATCH_COLUMN) <= upto)
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
+        return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*names)
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        return self._latest(spark, schema)
 
 
 def foreach_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None]):

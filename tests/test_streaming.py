@@ -92,3 +92,19 @@ def test_csv_file_ingest_survives_restart(spark, scratch):
         F.max("uv_index").alias("max_uv"), F.avg(F.col("uv_index").cast("double")).alias("avg_uv")
     )
     assert_same(agg.collect(), expected_ty.collect())
+
+
+def test_keyed_table_snapshots_give_the_same_latest_rows(spark, sf0001, scratch):
+    from helioguard.streaming.sinks import KeyedTable, run_to_completion
+
+    files = _stage_topic(spark, sf0001, scratch, parts=7)
+    src = f"{scratch}/topic"
+    _land(files, src)
+    stream = replay_topic(spark, src, max_files_per_trigger=1)
+    agg = M.current_uv(M.decode_messages(stream))
+    sink = KeyedTable(f"{scratch}/keyed", ("city",), snapshot_every=2)
+    run_to_completion(sink.writer(agg), f"{scratch}/ck")
+    assert len(glob.glob(f"{scratch}/keyed/snapshots/snapshot_id=*")) == 3
+    expected = M.current_uv(M.decode_messages(load_table(spark, sf0001, "uv_messages")))
+    assert_same(sink.read(spark, agg.schema).collect(), expected.collect())
+    assert "batch_id" not in sink.read(spark, agg.schema).columns
