@@ -2,7 +2,7 @@
 
     spark-submit -m helioguard batch-reports --uv-dir D --cancer-dir D --out D
     spark-submit -m helioguard live --servers HOST:PORT --out D --checkpoint D [--topic uv_index]
-    spark-submit -m helioguard publish --responses D --servers HOST:PORT --checkpoint D [--topic uv_index]
+    spark-submit -m helioguard publish --responses D --servers HOST:PORT --rejects D --checkpoint D [--topic uv_index]
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     pub.add_argument("--responses", required=True, help="folder of stored responses (Parquet)")
     pub.add_argument("--servers", required=True)
     pub.add_argument("--topic", default=UV_TOPIC)
+    pub.add_argument("--rejects", required=True, help="folder for responses without a UV result")
     pub.add_argument("--checkpoint", required=True)
     args = parser.parse_args(argv)
 
@@ -48,7 +49,8 @@ def main(argv: list[str] | None = None) -> None:
 
         stream = spark.readStream.schema(RESPONSE_SCHEMA).parquet(args.responses)
         sink = TopicSink(args.topic, servers=args.servers)
-        publish_polls(stream, sink, f"{args.checkpoint}/rejects", f"{args.checkpoint}/query")
+        publish_polls(stream, sink, args.rejects, args.checkpoint, trigger={"processingTime": "5 seconds"})
+        spark.streams.awaitAnyTermination()
 
 
 if __name__ == "__main__":

@@ -10,7 +10,7 @@ from helioguard.schemas import RESPONSE_SCHEMA, UV_TOPIC
 from helioguard.session import work_dir
 from helioguard.sources.sinks import write_table
 from helioguard.sources.tables import load_table, table_stream_path
-from helioguard.streaming.publisher import TopicSink, publish_polls
+from helioguard.streaming.publisher import TopicSink, poll_messages, publish_polls
 from helioguard.streaming.sinks import BatchLog
 
 
@@ -36,13 +36,14 @@ def message_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 def uv_poll_publisher(spark: SparkSession, base_dir: str, servers: str | None = None, topic: str = UV_TOPIC) -> DataFrame:
     """Stream the stored responses, publish their messages, and return the
     published records. Without Kafka servers the records go to a topic
-    folder under the job's work folder."""
+    folder under the job's work folder and are read back from it; with
+    Kafka they are the messages of the same responses, one per record."""
     wd = work_dir(spark, "uv_poll_publisher")
     stream = spark.readStream.schema(RESPONSE_SCHEMA).parquet(table_stream_path(base_dir, "uv_responses"))
     sink = TopicSink(topic, servers=servers, folder=f"{wd}/topic")
     publish_polls(stream, sink, f"{wd}/rejects", f"{wd}/checkpoint")
     if servers:
-        return spark.createDataFrame([], "msg_key string, msg_value string")
+        return poll_messages(responses(spark, base_dir))
     return BatchLog(f"{wd}/topic").read(spark, _RECORD_SCHEMA).select("msg_key", "msg_value")
 
 
