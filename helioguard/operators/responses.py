@@ -40,29 +40,45 @@ def _whole_document(body: Column) -> Column:
     )
 
 
-def _member_type(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, path, "variant"))
+# The members read from ``result``, each kept as a variant so its JSON type
+# can be checked before it is converted. Casting ``result`` to this struct
+# succeeds only when it is an object, and reads only these members.
+_RESULT_MEMBERS = "struct<uv variant, uv_max_time variant, uv_max variant>"
 
 
-def _json_number(v: Column, path: str) -> Column:
-    return F.when(_member_type(v, path).rlike(_JSON_NUMBER_TYPES), F.try_variant_get(v, path, "double"))
+def _json_type(member: Column) -> Column:
+    return F.schema_of_variant(member)
 
 
-def _json_string(v: Column, path: str) -> Column:
-    return F.when(_member_type(v, path) == "STRING", F.try_variant_get(v, path, "string"))
+def _json_number(member: Column) -> Column:
+    return F.when(_json_type(member).rlike(_JSON_NUMBER_TYPES), F.try_variant_get(member, "$", "double"))
+
+
+def _json_string(member: Column) -> Column:
+    return F.when(_json_type(member) == "STRING", F.try_variant_get(member, "$", "string"))
+
+
+def _with_column_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """``df`` with a column ``name`` holding ``expr``, evaluated once per row.
+
+    The value comes out of a one-element generator. The optimiser copies an
+    expression into every filter and projection that uses its column, but it
+    cannot copy a generator's output, so a costly ``expr`` (parsing a
+    document) is not repeated for each use.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
-    """Adds ``_doc`` (the parsed body) and ``_reason`` (NULL for a usable
-    response, else why it is not)."""
-    parsed = responses.withColumn(
-        "_doc", F.when(_whole_document(F.col("body")), F.try_parse_json(F.col("body")))
-    )
-    has_result = _member_type(F.col("_doc"), "$.result").startswith("OBJECT")
+    """Adds ``_result`` (the members of the body's ``result`` object) and
+    ``_reason`` (NULL for a usable response, else why it is not)."""
+    doc = F.when(_whole_document(F.col("body")), F.try_parse_json(F.col("body")))
+    parsed = _with_column_once(responses, "_doc", doc)
+    parsed = _with_column_once(parsed, "_result", F.try_variant_get(F.col("_doc"), "$.result", _RESULT_MEMBERS))
     reason = (
         F.when(F.col("body").isNull(), F.lit(NO_BODY))
         .when(F.col("_doc").isNull(), F.lit(INVALID_JSON))
-        .when(~F.coalesce(has_result, F.lit(False)), F.lit(NO_RESULT))
+        .when(F.col("_result").isNull(), F.lit(NO_RESULT))
     )
     return parsed.withColumn("_reason", reason)
 
@@ -72,13 +88,13 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     response with a result; a member that is null, absent or of another JSON
     type gives NULL and the row stays."""
     ok = classify_responses(responses).where(F.col("_reason").isNull())
-    doc = F.col("_doc")
+    result = F.col("_result")
     return ok.select(
         "response_id",
         "polled_at",
-        _json_number(doc, "$.result.uv").alias("uv_index"),
-        parse_iso_utc(_json_string(doc, "$.result.uv_max_time")).alias("uv_max_ts"),
-        _json_number(doc, "$.result.uv_max").alias("uv_index_max"),
+        _json_number(result.uv).alias("uv_index"),
+        parse_iso_utc(_json_string(result.uv_max_time)).alias("uv_max_ts"),
+        _json_number(result.uv_max).alias("uv_index_max"),
     )
 
 
