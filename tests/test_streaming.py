@@ -108,3 +108,24 @@ def test_keyed_table_snapshots_give_the_same_latest_rows(spark, sf0001, scratch)
     expected = M.current_uv(M.decode_messages(load_table(spark, sf0001, "uv_messages")))
     assert_same(sink.read(spark, agg.schema).collect(), expected.collect())
     assert "batch_id" not in sink.read(spark, agg.schema).columns
+
+
+def test_single_batch_advice_is_the_pooled_mean(spark, sf0001, scratch):
+    files = _stage_topic(spark, sf0001, scratch, parts=1)
+    _land(files, f"{scratch}/one")
+    stream = replay_topic(spark, f"{scratch}/one")
+    got = A.batch_advice(stream, f"{scratch}/b", f"{scratch}/ckb").collect()
+    expected = M.batch_advice(M.decode_messages(load_table(spark, sf0001, "uv_messages"))).first()
+    assert len(got) == 1
+    assert abs(got[0].avg_uv - expected.avg_uv) < 1e-12 and got[0].advice == expected.advice
+
+
+def test_watermarked_windows_are_the_closed_windows(spark, sf0001, scratch):
+    files = _stage_topic(spark, sf0001, scratch, parts=1)
+    _land(files, f"{scratch}/one")
+    stream = replay_topic(spark, f"{scratch}/one")
+    got = A.watermarked_event_advice(stream, f"{scratch}/w", f"{scratch}/ckw", lateness="2 hours")
+    decoded = M.decode_messages(load_table(spark, sf0001, "uv_messages")).where("event_ts IS NOT NULL")
+    watermark = decoded.agg(F.max("event_ts") - F.expr("INTERVAL 2 HOURS")).first()[0]
+    expected = M.window_advice(decoded, "event_ts").where(F.col("window_end") <= F.lit(watermark))
+    assert_same(got.collect(), expected.collect())
