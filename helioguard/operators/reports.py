@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helioguard.operators.joins import small_side
+from helioguard.session import reliable_checkpoint
 
 
 def month_summary(readings: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def peak_months(enriched: DataFrame, summary: DataFrame) -> DataFrame:
     the sort's sampling pass reads them instead of the readings, and they
     stay spread over tasks however many readings tie.
     """
-    return peak_readings(enriched, summary).checkpoint(eager=True).orderBy("year")
+    return reliable_checkpoint(peak_readings(enriched, summary)).orderBy("year")
 
 
 def peak_readings(enriched: DataFrame, summary: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from helioguard.operators import outcomes as O
 from helioguard.operators import reports as P
 from helioguard.plans.health import cohort
 from helioguard.plans.uv_reports import typed_readings
-from helioguard.session import work_dir
+from helioguard.session import reliable_checkpoint, work_dir
 from helioguard.sources.sinks import write_report_csv
 
 EXPORT_SCHEMA = StructType(
@@ -27,7 +27,7 @@ def savable_reports(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """The six reports the batch job can save, sharing one checkpointed
     month summary."""
     clean = typed_readings(spark, base_dir)
-    summary = P.month_summary(clean).checkpoint(eager=True)
+    summary = reliable_checkpoint(P.month_summary(clean))
     ty = P.territory_year(summary)
     c = cohort(spark, base_dir)
     return {
@@ -50,7 +50,7 @@ def export_and_verify(reports: dict[str, DataFrame], out_dir: str, sep: str = "|
     for name, report in reports.items():
         spark = report.sparkSession
         folder = f"{out_dir}/{name}"
-        stored = report.checkpoint(eager=True)
+        stored = reliable_checkpoint(report)
         write_report_csv(stored, folder, sep)
         files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).count()
         back = spark.read.schema(stored.schema).option("sep", sep).option("header", "false").csv(folder)

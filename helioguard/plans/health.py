@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from helioguard.operators import outcomes as O
 from helioguard.operators import reports as P
 from helioguard.plans.uv_reports import territory_year_sql, typed_readings
+from helioguard.session import reliable_checkpoint
 from helioguard.sources.tables import load_table
 
 FLAGSHIP_YEAR = 2014
@@ -44,7 +45,7 @@ def count_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _territory_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    summary = P.month_summary(typed_readings(spark, base_dir)).checkpoint(eager=True)
+    summary = reliable_checkpoint(P.month_summary(typed_readings(spark, base_dir)))
     return P.territory_year(summary)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from helioguard.operators import readings as R
 from helioguard.operators import reports as P
+from helioguard.session import reliable_checkpoint
 from helioguard.sources.tables import load_table
 
 
@@ -50,7 +51,7 @@ def month_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _checkpointed_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return month_summary(spark, base_dir).checkpoint(eager=True)
+    return reliable_checkpoint(month_summary(spark, base_dir))
 
 
 def yearly_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def max_year_month(spark: SparkSession, base_dir: str) -> DataFrame:
 def peak_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Month of each year's max UV, one row per reading at the max."""
     typed = typed_readings(spark, base_dir)
-    return P.peak_months(typed, P.month_summary(typed).checkpoint(eager=True))
+    return P.peak_months(typed, reliable_checkpoint(P.month_summary(typed)))
 
 
 def peak_month_distinct(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -44,20 +44,33 @@ def local_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none and runs in local mode, a fresh local folder
-    is set as the checkpoint directory. On a cluster the setting is required,
-    because a machine-local folder would not survive the loss of an executor.
+    When the session names none and runs in local mode, the context's
+    checkpoint folder is used, or a fresh local one is set. On a cluster
+    the setting (or a checkpoint folder set on the context) is required,
+    because a machine-local folder would not survive the loss of an
+    executor.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"set {_CHECKPOINT_KEY} to a shared folder for job outputs")
+        # The setting is fixed once the session starts, so a local run
+        # without it gets a local checkpoint folder on the context instead.
         root = tempfile.mkdtemp(prefix="helioguard-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored under the shared checkpoint folder,
+    with its lineage cut, so later actions and lost executors never
+    recompute it from the source."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """A folder for one job's outputs under the shared checkpoint folder.
 
