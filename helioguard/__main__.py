@@ -1,8 +1,10 @@
-"""Command line for ``spark-submit``.
+"""Command line of the jobs.
 
-    spark-submit -m helioguard batch-reports --uv-dir D --cancer-dir D --out D
-    spark-submit -m helioguard live --servers HOST:PORT --out D --checkpoint D [--topic uv_index]
-    spark-submit -m helioguard publish --responses D --servers HOST:PORT --rejects D --checkpoint D [--topic uv_index]
+    python -m helioguard batch-reports --uv-dir D --cancer-dir D --out D
+    python -m helioguard live --servers HOST:PORT --out D --checkpoint D [--topic uv_index]
+    python -m helioguard publish --responses D --servers HOST:PORT --rejects D --checkpoint D [--topic uv_index]
+
+On a cluster: ``spark-submit --py-files helioguard.zip helioguard/__main__.py <command> ...``.
 """
 
 from __future__ import annotations
