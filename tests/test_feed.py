@@ -104,3 +104,10 @@ def test_scan_then_clean_with_short_lines(spark):
 
     clean = enrich_readings(L.scan_uv_lines(lines)).where("lon > 100 AND uv_index > 1").collect()
     assert [(r.territory, r.uv_index) for r in clean] == [("New South Wales", 2.0)]
+
+
+def test_cleaning_and_quarantine_account_for_every_reading(spark, odd_dir):
+    raw = U.raw_readings(spark, odd_dir)
+    assert U.enriched_readings(spark, odd_dir).count() + U.undated_rows(spark, odd_dir).count() == raw.count()
+    quality = U.reading_quality(spark, odd_dir)
+    assert quality.agg(F.sum("total_rows")).first()[0] == raw.count()
