@@ -31,14 +31,19 @@ def read_uv_topic(
     topic: str = UV_TOPIC,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
-    """Subscribe to the UV topic; the query checkpoint tracks the offsets."""
+    """Subscribe to the UV topic; the query checkpoint tracks the offsets.
+
+    By default a query stops when offsets it has not read yet were removed
+    from the topic, rather than silently skipping them.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", str(fail_on_data_loss).lower())
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
