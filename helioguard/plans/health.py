@@ -4,10 +4,12 @@ join with the UV of ``uv_readings``."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from helioguard.operators import outcomes as O
 from helioguard.operators import reports as P
 from helioguard.plans.uv_reports import territory_year_sql, typed_readings
+from helioguard.schemas import COHORT_YEARS
 from helioguard.session import reliable_checkpoint
 from helioguard.sources.tables import load_table
 
@@ -44,14 +46,16 @@ def count_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return O.count_rejects(raw_cancer(spark, base_dir))
 
 
-def _territory_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    summary = reliable_checkpoint(P.month_summary(typed_readings(spark, base_dir)))
-    return P.territory_year(summary)
+def _territory_year(spark: SparkSession, base_dir: str, years=COHORT_YEARS) -> DataFrame:
+    # The outcome rows only cover ``years``, so only those years of UV are
+    # summarised; on a year-partitioned store this filter prunes partitions.
+    typed = typed_readings(spark, base_dir).where(F.col("year").isin(list(years)))
+    return P.territory_year(reliable_checkpoint(P.month_summary(typed)))
 
 
-def _joined(spark: SparkSession, base_dir: str, data_type: str, stat: str = "max") -> DataFrame:
+def _joined(spark: SparkSession, base_dir: str, data_type: str, stat: str = "max", years=COHORT_YEARS) -> DataFrame:
     return O.uv_vs_outcome(
-        _territory_year(spark, base_dir), O.outcome_rows(cohort(spark, base_dir), data_type), stat
+        _territory_year(spark, base_dir, years), O.outcome_rows(cohort(spark, base_dir), data_type), stat
     )
 
 
@@ -77,7 +81,7 @@ def uv_avg_vs_mortality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top5_mortality(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five territories with the most melanoma deaths in 2014."""
-    return O.top_k(_joined(spark, base_dir, "Mortality"), FLAGSHIP_YEAR, TOP_K)
+    return O.top_k(_joined(spark, base_dir, "Mortality", years=(FLAGSHIP_YEAR,)), FLAGSHIP_YEAR, TOP_K)
 
 
 def top_mortality_each_year(spark: SparkSession, base_dir: str) -> DataFrame:
