@@ -8,7 +8,7 @@ filtering; the validation reports add one partially aggregated group-by.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helioguard.functions.parsing import has_leading_date, leading_date, parse_number
@@ -103,3 +103,34 @@ def station_territory_map(raw: DataFrame, **territory_kw) -> DataFrame:
         ),
         "readings",
     )
+
+
+def station_gaps(enriched: DataFrame) -> DataFrame:
+    """Reporting gaps per station: (lat, lon, territory, first_day, last_day,
+    days_reported, missing_days, gaps, longest_gap_days).
+
+    A station is a parsed coordinate pair; readings without coordinates
+    belong to none. A missing day lies between the station's first and last
+    reading day with no reading. Readings are first reduced to distinct
+    station days, so the window that finds the gaps holds at most one row
+    per station and day, however many readings a station sends.
+    """
+    days = (
+        enriched.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        .groupBy("lat", "lon", "territory", "reading_date")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    w = Window.partitionBy("lat", "lon").orderBy("reading_date")
+    gap = F.datediff("reading_date", F.lag("reading_date").over(w)) - 1
+    return (
+        days.withColumn("_gap", gap)
+        .groupBy("lat", "lon", "territory")
+        .agg(
+            F.min("reading_date").alias("first_day"),
+            F.max("reading_date").alias("last_day"),
+            F.count(F.lit(1)).alias("days_reported"),
+            F.coalesce(F.sum(F.when(F.col("_gap") > 0, F.col("_gap"))), F.lit(0)).cast("bigint").alias("missing_days"),
+            F.count_if(F.col("_gap") > 0).alias("gaps"),
+            F.coalesce(F.max("_gap"), F.lit(0)).cast("int").alias("longest_gap_days"),
+        )
+    )

@@ -45,6 +45,11 @@ def typed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.typed_readings(raw_readings(spark, base_dir))
 
 
+def station_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days without readings inside each station's reporting span."""
+    return R.station_gaps(enriched_readings(spark, base_dir))
+
+
 def month_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per (territory, year, month) max, sum, count of UV and dated rows."""
     return P.month_summary(typed_readings(spark, base_dir))
@@ -253,3 +258,17 @@ STATION_TERRITORY_MAP_SQL = f"""
 SELECT lat_text AS lat, lon_text AS lon, any_value({_READING_TERRITORY}) AS territory, count(*) AS readings
 FROM ({_RAW_TYPED}) GROUP BY lat_text, lon_text
 """
+
+STATION_GAPS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT lat, lon, territory, reading_date FROM ({ENRICHED_READINGS_SQL})
+  WHERE lat IS NOT NULL AND lon IS NOT NULL
+), g AS (
+  SELECT *, date_diff('day', lag(reading_date) OVER (PARTITION BY lat, lon ORDER BY reading_date), reading_date) - 1 AS gap
+  FROM d
+)
+SELECT lat, lon, territory, min(reading_date) AS first_day, max(reading_date) AS last_day,
+       count(*) AS days_reported, coalesce(sum(gap) FILTER (WHERE gap > 0), 0) AS missing_days,
+       count(*) FILTER (WHERE gap > 0) AS gaps, CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap_days
+FROM g GROUP BY lat, lon, territory
+"""

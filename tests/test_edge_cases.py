@@ -169,3 +169,17 @@ def test_window_advice_and_dense_series(spark):
     pooled = M.batch_advice(readings).first()
     assert pooled.avg_uv == 29 / 8
     assert pooled.advice == "Wear sunglasses, cover head and body and use low SPF sunscreen"
+
+
+def test_station_gaps(spark):
+    # Made-up readings: one station on days 1, 2, 5 (twice) and 9; another
+    # on one day; one row without coordinates.
+    rows = [(f"2015-03-0{d} 12:00", "-34.04", "151.1", "1") for d in (1, 2, 5, 5, 9)]
+    rows += [("2015-03-04 10:00", "-12.43", "130.89", "2"), ("2015-03-04 10:00", None, None, "2")]
+    gaps = {(r.lat, r.lon): r for r in R.station_gaps(R.enrich_readings(spark.createDataFrame(rows, UV_READING_SCHEMA))).collect()}
+    assert set(gaps) == {(-34.04, 151.1), (-12.43, 130.89)}
+    nsw = gaps[(-34.04, 151.1)]
+    assert (nsw.days_reported, nsw.missing_days, nsw.gaps, nsw.longest_gap_days) == (4, 5, 2, 3)
+    assert (nsw.first_day, nsw.last_day) == (dt.date(2015, 3, 1), dt.date(2015, 3, 9))
+    other = gaps[(-12.43, 130.89)]
+    assert (other.territory, other.days_reported, other.missing_days, other.gaps) == ("Northern Territory", 1, 0, 0)

@@ -22,9 +22,10 @@ CASES = [
     (U.month_profile, U.MONTH_PROFILE_SQL, False),
     (U.reading_quality, U.READING_QUALITY_SQL, False),
     (U.station_territory_map, U.STATION_TERRITORY_MAP_SQL, False),
+    (U.station_gaps, U.STATION_GAPS_SQL, False),
 ]
 
-ODD_CASES = CASES[:5] + CASES[-2:]
+ODD_CASES = CASES[:5] + CASES[-3:]
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
