@@ -65,6 +65,16 @@ def leading_date(c: Column) -> Column:
     )
 
 
+_HOUR_RE = r"^\s*\d{4}-\d{2}-\d{2}[ T](\d{2}):\d{2}"
+
+
+def written_hour(c: Column) -> Column:
+    """The clock hour (0-23) written after the date, as in '2014-01-10 13:05'
+    or '2014-01-10T13:05:00+10:00'; NULL when there is none."""
+    h = F.regexp_extract(c, _HOUR_RE, 1)
+    return F.when((h != "") & (h.cast("int") <= 23), h.cast("int"))
+
+
 def has_leading_date(c: Column) -> Column:
     """True when :func:`leading_date` gives a date."""
     return leading_date(c).isNotNull()

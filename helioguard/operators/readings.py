@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from helioguard.functions.parsing import has_leading_date, leading_date, parse_number
+from helioguard.functions.parsing import has_leading_date, leading_date, parse_number, written_hour
 from helioguard.functions.territory import territory_of
 
 ENRICHED_COLUMNS = (
@@ -134,3 +134,31 @@ def station_gaps(enriched: DataFrame) -> DataFrame:
             F.coalesce(F.max("_gap"), F.lit(0)).cast("int").alias("longest_gap_days"),
         )
     )
+
+
+def protection_hours(raw: DataFrame, threshold: float = 3.0, **territory_kw) -> DataFrame:
+    """Sun-protection hours per territory and day: (territory, reading_date,
+    hours_with_readings, protection_hours, max_uv).
+
+    An hour counts as a protection hour when a reading of the territory in
+    that clock hour (as written, local time) reaches ``threshold``. Readings
+    are first reduced to one row per territory, day and hour, so the second
+    aggregation never sees more than 24 rows per territory and day.
+    """
+    hourly = (
+        raw.where(has_leading_date(F.col("ts")))
+        .select(
+            territory_of(parse_number(F.col("lat")), parse_number(F.col("lon")), **territory_kw).alias("territory"),
+            leading_date(F.col("ts")).alias("reading_date"),
+            written_hour(F.col("ts")).alias("hour"),
+            parse_number(F.col("uv_index"), "float").alias("uv_index"),
+        )
+        .where(F.col("hour").isNotNull())
+        .groupBy("territory", "reading_date", "hour")
+        .agg(F.max("uv_index").alias("max_uv"))
+    )
+    return hourly.groupBy("territory", "reading_date").agg(
+        F.count(F.lit(1)).alias("hours_with_readings"),
+        F.count_if(F.col("max_uv") >= F.lit(threshold)).alias("protection_hours"),
+        F.max("max_uv").alias("max_uv"),
+    )

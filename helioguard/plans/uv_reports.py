@@ -45,6 +45,11 @@ def typed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.typed_readings(raw_readings(spark, base_dir))
 
 
+def protection_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours per territory and day in which UV reached 3."""
+    return R.protection_hours(raw_readings(spark, base_dir))
+
+
 def station_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days without readings inside each station's reporting span."""
     return R.station_gaps(enriched_readings(spark, base_dir))
@@ -272,3 +277,19 @@ SELECT lat, lon, territory, min(reading_date) AS first_day, max(reading_date) AS
        count(*) FILTER (WHERE gap > 0) AS gaps, CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap_days
 FROM g GROUP BY lat, lon, territory
 """
+
+PROTECTION_HOURS_SQL = rf"""
+WITH t AS (
+  SELECT {_READING_TERRITORY} AS territory,
+         CAST(try_strptime(substr(regexp_replace(ts, '^\s+|\s+$', '', 'g'), 1, 10), '%Y-%m-%d') AS DATE) AS reading_date,
+         CAST(NULLIF(regexp_extract(ts, '^\s*\d{{4}}-\d{{2}}-\d{{2}}[ T](\d{{2}}):\d{{2}}', 1), '') AS INTEGER) AS hour,
+         uv
+  FROM ({_RAW_TYPED}) WHERE dated
+), h AS (
+  SELECT territory, reading_date, hour, max(uv) AS max_uv FROM t
+  WHERE hour IS NOT NULL AND hour <= 23 GROUP BY territory, reading_date, hour
+)
+SELECT territory, reading_date, count(*) AS hours_with_readings,
+       count(*) FILTER (WHERE max_uv >= 3) AS protection_hours, max(max_uv) AS max_uv
+FROM h GROUP BY territory, reading_date
+"""

@@ -183,3 +183,23 @@ def test_station_gaps(spark):
     assert (nsw.first_day, nsw.last_day) == (dt.date(2015, 3, 1), dt.date(2015, 3, 9))
     other = gaps[(-12.43, 130.89)]
     assert (other.territory, other.days_reported, other.missing_days, other.gaps) == ("Northern Territory", 1, 0, 0)
+
+
+def test_written_hour_and_protection_hours(spark):
+    from helioguard.functions.parsing import written_hour
+
+    texts = ["2014-01-10T13:05:00+10:00", " 2014-01-10 07:59", "2014-01-10 25:00", "2014-01-10", "10/01/2014 13:00", None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    assert [r[0] for r in df.select(written_hour(F.col("s"))).collect()] == [13, 7, None, None, None, None]
+    # Made-up readings of one station on one day.
+    rows = [
+        ("2015-01-05 09:10", "-34.04", "151.1", "2.5"),
+        ("2015-01-05 09:50", "-34.04", "151.1", "3.0"),
+        ("2015-01-05 10:20", "-34.04", "151.1", "2.9"),
+        ("2015-01-05 11:00", "-34.04", "151.1", "n/a"),
+        ("2015-01-05", "-34.04", "151.1", "9"),
+    ]
+    got = R.protection_hours(spark.createDataFrame(rows, UV_READING_SCHEMA)).collect()
+    assert [(r.territory, r.hours_with_readings, r.protection_hours, r.max_uv) for r in got] == [
+        ("New South Wales", 3, 1, 3.0)
+    ]

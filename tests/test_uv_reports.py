@@ -23,9 +23,10 @@ CASES = [
     (U.reading_quality, U.READING_QUALITY_SQL, False),
     (U.station_territory_map, U.STATION_TERRITORY_MAP_SQL, False),
     (U.station_gaps, U.STATION_GAPS_SQL, False),
+    (U.protection_hours, U.PROTECTION_HOURS_SQL, False),
 ]
 
-ODD_CASES = CASES[:5] + CASES[-3:]
+ODD_CASES = CASES[:5] + CASES[-4:]
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
