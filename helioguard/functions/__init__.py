@@ -4,6 +4,7 @@ expressions, so they stay inside whole-stage code generation."""
 from helioguard.functions.advice import advice_for
 from helioguard.functions.csv_fields import csv_fields, csv_field_count
 from helioguard.functions.parsing import (
+    has_leading_date,
     iso_utc_text,
     leading_date,
     parse_int,
@@ -12,6 +13,7 @@ from helioguard.functions.parsing import (
     plain_number_text,
     strip_ws,
     utc_day,
+    written_hour,
 )
 from helioguard.functions.territory import territory_of
 
@@ -19,6 +21,7 @@ __all__ = [
     "advice_for",
     "csv_field_count",
     "csv_fields",
+    "has_leading_date",
     "iso_utc_text",
     "leading_date",
     "parse_int",
@@ -28,4 +31,5 @@ __all__ = [
     "strip_ws",
     "territory_of",
     "utc_day",
+    "written_hour",
 ]
