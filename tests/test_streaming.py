@@ -6,6 +6,7 @@ from __future__ import annotations
 import glob
 import os
 import shutil
+import time
 
 from pyspark.sql import functions as F
 
@@ -30,9 +31,13 @@ def _stage_topic(spark, base, scratch, parts=6):
 
 
 def _land(files, folder):
+    """Copy files into a watched folder with increasing modification times:
+    the file source takes new files in that order."""
     os.makedirs(folder, exist_ok=True)
-    for f in files:
-        shutil.copy(f, folder)
+    start = max([os.path.getmtime(p) for p in glob.glob(f"{folder}/*")] + [time.time()]) + 1
+    for i, f in enumerate(files):
+        target = shutil.copy(f, folder)
+        os.utime(target, (start + i, start + i))
 
 
 def test_advisory_streams_survive_restart(spark, sf0001, scratch):
@@ -129,3 +134,16 @@ def test_watermarked_windows_are_the_closed_windows(spark, sf0001, scratch):
     watermark = decoded.agg(F.max("event_ts") - F.expr("INTERVAL 2 HOURS")).first()[0]
     expected = M.window_advice(decoded, "event_ts").where(F.col("window_end") <= F.lit(watermark))
     assert_same(got.collect(), expected.collect())
+
+
+def test_live_job_with_watermark_loses_nothing_in_arrival_order(spark, sf0001, scratch):
+    files = _stage_topic(spark, sf0001, scratch)
+    src = f"{scratch}/topic"
+    for half in (files[:3], files[3:]):
+        _land(half, src)
+        stream = replay_topic(spark, src, max_files_per_trigger=1)
+        advice = A.live_advisory(stream, f"{scratch}/out", f"{scratch}/ck", lateness="10 minutes")
+    batch = load_table(spark, sf0001, "uv_messages")
+    assert_same(advice.collect(), M.window_advice(M.decode_messages(batch)).collect())
+    readings = spark.read.parquet(f"{scratch}/out/readings")
+    assert readings.count() == M.decode_messages(batch).count()
