@@ -107,3 +107,19 @@ def test_accepted_plus_rejected_is_input(spark, values):
     assert accepted.isdisjoint(rejected) and accepted | rejected == set(range(len(values)))
     for i, v in enumerate(values):
         assert (i in accepted) == (v is not None and len(v.split()) >= 4)
+
+
+def test_keys_and_days_ignore_the_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from helioguard.functions.parsing import iso_utc_text, parse_iso_utc, utc_day
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Australia/Sydney")
+        df = spark.createDataFrame([("2021-01-05T23:30:01.123456Z",)], "k string").select(parse_iso_utc(F.col("k")).alias("t"))
+        row = df.select(iso_utc_text(F.col("t")).alias("key"), utc_day(F.col("t")).alias("day")).first()
+        assert row.key == "2021-01-05T23:30:01.123Z"
+        assert row.day == dt.date(2021, 1, 5)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
