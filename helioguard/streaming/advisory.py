@@ -17,17 +17,20 @@ from pyspark.sql import functions as F
 from helioguard.operators import messages as M
 from helioguard.schemas import ADVICE_INTERVAL, UV_TOPIC
 from helioguard.sources.kafka import read_uv_topic
-from helioguard.streaming.sinks import AppendTable, BatchLog, KeyedTable, foreach_batch, run_to_completion
+from helioguard.streaming.sinks import (
+    AppendTable,
+    BatchLog,
+    KeyedTable,
+    foreach_batch,
+    run_to_completion,
+    start_query,
+    wait_for,
+)
 
 WINDOW_KEYS = ("window_start",)
 
 
-def readings_and_rejects(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
-    """Decode each micro-batch once and write its accepted readings to
-    ``out_dir/readings`` and its rejects to ``out_dir/rejects``. A bad
-    message is set aside alone; the batch goes on. Returns the two tables
-    read back."""
-    spark = messages.sparkSession
+def _readings_and_rejects_query(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None):
     readings_log = BatchLog(f"{out_dir}/readings")
     rejects_log = BatchLog(f"{out_dir}/rejects")
 
@@ -39,7 +42,18 @@ def readings_and_rejects(messages: DataFrame, out_dir: str, checkpoint: str, tri
         finally:
             tokenized.unpersist()
 
-    run_to_completion(foreach_batch(messages, write), checkpoint, trigger)
+    query = start_query(foreach_batch(messages, write), checkpoint, trigger)
+    return query, readings_log, rejects_log
+
+
+def readings_and_rejects(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Decode each micro-batch once and write its accepted readings to
+    ``out_dir/readings`` and its rejects to ``out_dir/rejects``. A bad
+    message is set aside alone; the batch goes on. Returns the two tables
+    read back."""
+    spark = messages.sparkSession
+    query, readings_log, rejects_log = _readings_and_rejects_query(messages, out_dir, checkpoint, trigger)
+    wait_for([query], trigger)
     readings = readings_log.read(spark, M.decode_messages(messages).schema).drop("batch_id")
     rejects = rejects_log.read(spark, M.message_rejects(messages).schema).drop("batch_id")
     return readings, rejects
@@ -67,6 +81,17 @@ def _keyed_aggregate(agg: DataFrame, keys, out_dir: str, checkpoint: str, trigge
     return sink.read(agg.sparkSession, agg.schema)
 
 
+def _window_advice_query(messages, out_dir, checkpoint, time_col, by, lateness, interval, trigger):
+    readings = M.decode_messages(messages)
+    if time_col == "event_ts":
+        readings = readings.where(F.col("event_ts").isNotNull())
+    if lateness:
+        readings = readings.withWatermark(time_col, lateness)
+    agg = M.window_advice(readings, time_col, by, interval)
+    sink = KeyedTable(out_dir, (*by, *WINDOW_KEYS))
+    return start_query(sink.writer(agg), checkpoint, trigger), sink, agg.schema
+
+
 def window_advice(
     messages: DataFrame,
     out_dir: str,
@@ -84,13 +109,9 @@ def window_advice(
     comes, and the state holds every window seen. With it, a watermark lets
     Spark drop the state of windows older than the lateness allowance.
     """
-    readings = M.decode_messages(messages)
-    if time_col == "event_ts":
-        readings = readings.where(F.col("event_ts").isNotNull())
-    if lateness:
-        readings = readings.withWatermark(time_col, lateness)
-    agg = M.window_advice(readings, time_col, by, interval)
-    return _keyed_aggregate(agg, (*by, *WINDOW_KEYS), out_dir, checkpoint, trigger)
+    query, sink, schema = _window_advice_query(messages, out_dir, checkpoint, time_col, by, lateness, interval, trigger)
+    wait_for([query], trigger)
+    return sink.read(messages.sparkSession, schema)
 
 
 def watermarked_event_advice(
@@ -146,22 +167,19 @@ def live_advisory(
     trigger: dict | None = None,
 ) -> DataFrame:
     """The whole live job: decoded readings and rejects, and the mean UV with
-    advice per 21-second arrival window, each with its own checkpoint.
+    advice per 21-second arrival window, as two queries that run side by
+    side, each with its own checkpoint.
 
     Arrival time only grows within a topic partition, so the watermark's
     lateness allowance only has to cover skew between partitions; it lets
     the state of finished windows be dropped. Returns the advice table.
     """
-    readings_and_rejects(messages, out_dir, f"{checkpoint_dir}/readings", trigger)
-    return window_advice(
-        messages,
-        f"{out_dir}/advice",
-        f"{checkpoint_dir}/advice",
-        time_col="arrival_ts",
-        lateness=lateness,
-        interval=interval,
-        trigger=trigger,
+    readings_query, _, _ = _readings_and_rejects_query(messages, out_dir, f"{checkpoint_dir}/readings", trigger)
+    advice_query, sink, schema = _window_advice_query(
+        messages, f"{out_dir}/advice", f"{checkpoint_dir}/advice", "arrival_ts", (), lateness, interval, trigger
     )
+    wait_for([readings_query, advice_query], trigger)
+    return sink.read(messages.sparkSession, schema)
 
 
 def current_advice(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> DataFrame:
@@ -182,14 +200,5 @@ def run_live_uv_advisory(
     live advisory every ``interval`` until stopped: readings and rejects to
     ``out_dir``, advice per window to ``out_dir/advice``."""
     stream = read_uv_topic(spark, servers, topic)
-    trigger = {"processingTime": interval}
-    readings_and_rejects(stream, out_dir, f"{checkpoint_dir}/readings", trigger)
-    window_advice(
-        stream,
-        f"{out_dir}/advice",
-        f"{checkpoint_dir}/advice",
-        lateness=lateness,
-        interval=interval,
-        trigger=trigger,
-    )
+    live_advisory(stream, out_dir, checkpoint_dir, lateness, interval, trigger={"processingTime": interval})
     spark.streams.awaitAnyTermination()

@@ -24,16 +24,27 @@ from pyspark.errors import AnalysisException
 BATCH_COLUMN = "batch_id"
 
 
-def run_to_completion(writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start a query that processes what is available and stops, and wait for it.
+def start_query(writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start a query with its checkpoint. ``trigger`` defaults to
+    ``availableNow`` (process what is there, then stop); pass
+    ``{"processingTime": "21 seconds"}`` for a live run."""
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
-    ``trigger`` defaults to ``availableNow``; pass ``{"processingTime": "21
-    seconds"}`` for a live run (which then runs until stopped).
-    """
+
+def wait_for(queries: Sequence[StreamingQuery], trigger: dict | None = None) -> None:
+    """Wait for queries that stop by themselves (``availableNow`` or
+    ``once``); live queries keep running."""
     trigger = trigger or {"availableNow": True}
-    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     if "availableNow" in trigger or "once" in trigger:
-        query.awaitTermination()
+        for query in queries:
+            query.awaitTermination()
+
+
+def run_to_completion(writer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start a query and, unless it is live, wait until it has processed
+    everything available."""
+    query = start_query(writer, checkpoint, trigger)
+    wait_for([query], trigger)
     return query
 
 
