@@ -60,14 +60,23 @@ def run_health_reports(
     out_dir: str,
     year: int = 2014,
     k: int = 5,
+    rebalance_store: bool = False,
 ) -> DataFrame:
     """Scan the UV CSV files under ``uv_dir`` and the cancer CSV files under
     ``cancer_dir``, write the cleaned readings, the month summary, the
     cohort and the eight reports into ``out_dir/version=<label>/<table>``,
-    and return the top-``k`` mortality report of ``year``."""
+    and return the top-``k`` mortality report of ``year``.
+
+    Delivered UV files hold one station and year each, so an input split
+    usually writes one file of the year-partitioned store; set
+    ``rebalance_store`` when files mix many years, to trade one shuffle for
+    fewer, larger files."""
     out_dir = f"{out_dir}/{VERSION_COLUMN}={new_version_name()}"
     clean = write_table(
-        R.enrich_readings(read_uv_csv(spark, uv_dir)), f"{out_dir}/uv_clean", partition_by=("year",)
+        R.enrich_readings(read_uv_csv(spark, uv_dir)),
+        f"{out_dir}/uv_clean",
+        partition_by=("year",),
+        rebalance=rebalance_store,
     ).select(*R.ENRICHED_COLUMNS)
     summary = write_table(P.month_summary(clean), f"{out_dir}/uv_month_summary")
     cohort = write_table(O.select_cohort(O.type_cancer_stats(read_cancer_csv(spark, cancer_dir))), f"{out_dir}/cancer_cohort")

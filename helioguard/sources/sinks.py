@@ -11,14 +11,28 @@ from pyspark.sql import DataFrame
 VERSION_COLUMN = "version"
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> DataFrame:
+def write_table(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    mode: str = "errorifexists",
+    rebalance: bool = False,
+) -> DataFrame:
     """Write ``df`` as a Parquet table at a new ``path`` and return the table
     read back.
 
     Reading the written table back cuts the lineage: later steps start from
     the stored rows instead of recomputing them. An existing ``path`` is an
     error by default, so nothing is ever deleted.
+
+    Without ``rebalance`` each task writes one file per partition value it
+    holds, with no shuffle. With it, rows are first rebalanced on the
+    partition columns (adaptive execution splits large values and merges
+    small ones), which costs a shuffle but yields a few well-sized files per
+    partition value when input splits mix many values.
     """
+    if rebalance and partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -31,7 +45,9 @@ def new_version_name() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
 
-def write_table_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table_version(
+    df: DataFrame, root: str, partition_by: Sequence[str] = (), rebalance: bool = False
+) -> DataFrame:
     """Publish ``df`` as a complete new version of the table at ``root`` and
     return that version.
 
@@ -41,7 +57,7 @@ def write_table_version(df: DataFrame, root: str, partition_by: Sequence[str] =
     still using them; reading ``root`` itself shows every version with a
     ``version`` column.
     """
-    return write_table(df, f"{root}/{VERSION_COLUMN}={new_version_name()}", partition_by)
+    return write_table(df, f"{root}/{VERSION_COLUMN}={new_version_name()}", partition_by, rebalance=rebalance)
 
 
 def write_report_csv(df: DataFrame, path: str, sep: str = "|") -> None:

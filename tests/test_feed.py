@@ -111,3 +111,11 @@ def test_cleaning_and_quarantine_account_for_every_reading(spark, odd_dir):
     assert U.enriched_readings(spark, odd_dir).count() + U.undated_rows(spark, odd_dir).count() == raw.count()
     quality = U.reading_quality(spark, odd_dir)
     assert quality.agg(F.sum("total_rows")).first()[0] == raw.count()
+
+
+def test_rebalanced_store_has_the_same_rows(spark, sf0001, scratch):
+    from helioguard.sources.sinks import write_table
+
+    clean = U.enriched_readings(spark, sf0001)
+    stored = write_table(clean, f"{scratch}/store", partition_by=("year",), rebalance=True)
+    assert_same(stored.select(*clean.columns).collect(), clean.collect())
