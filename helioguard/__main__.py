@@ -39,9 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"helioguard-{args.command}").getOrCreate()
     if args.command == "batch-reports":
         from helioguard.plans.batch_job import run_health_reports
-        from helioguard.sources.sinks import show_report
 
-        show_report(run_health_reports(spark, args.uv_dir, args.cancer_dir, args.out), 5)
+        run_health_reports(spark, args.uv_dir, args.cancer_dir, args.out, show=True)
     elif args.command == "live":
         from helioguard.streaming.advisory import run_live_uv_advisory
 

@@ -21,7 +21,7 @@ from helioguard.operators import outcomes as O
 from helioguard.operators import readings as R
 from helioguard.operators import reports as P
 from helioguard.sources.csv_files import read_cancer_csv, read_uv_csv
-from helioguard.sources.sinks import VERSION_COLUMN, new_version_name, write_table
+from helioguard.sources.sinks import VERSION_COLUMN, new_version_name, show_report, write_table
 
 REPORTS = (
     "uv_yearly_stats",
@@ -61,6 +61,7 @@ def run_health_reports(
     year: int = 2014,
     k: int = 5,
     rebalance_store: bool = False,
+    show: bool = False,
 ) -> DataFrame:
     """Scan the UV CSV files under ``uv_dir`` and the cancer CSV files under
     ``cancer_dir``, write the cleaned readings, the month summary, the
@@ -70,7 +71,8 @@ def run_health_reports(
     Delivered UV files hold one station and year each, so an input split
     usually writes one file of the year-partitioned store; set
     ``rebalance_store`` when files mix many years, to trade one shuffle for
-    fewer, larger files."""
+    fewer, larger files. With ``show`` each stored report is printed (its
+    first 20 rows, the top-``k`` report in full)."""
     out_dir = f"{out_dir}/{VERSION_COLUMN}={new_version_name()}"
     clean = write_table(
         R.enrich_readings(read_uv_csv(spark, uv_dir)),
@@ -81,6 +83,9 @@ def run_health_reports(
     summary = write_table(P.month_summary(clean), f"{out_dir}/uv_month_summary")
     cohort = write_table(O.select_cohort(O.type_cancer_stats(read_cancer_csv(spark, cancer_dir))), f"{out_dir}/cancer_cohort")
     for name, report in build_reports(clean, summary, cohort, year, k).items():
-        write_table(report, f"{out_dir}/{name}")
+        stored = write_table(report, f"{out_dir}/{name}")
+        if show:
+            print(f"-- {name}")
+            show_report(stored, k if name == "top5_mortality" else 20)
     top = spark.read.parquet(f"{out_dir}/top5_mortality")
     return top.orderBy(F.desc_nulls_last("case_count"), F.asc("territory"))
