@@ -37,6 +37,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"helioguard-{args.command}").getOrCreate()
+    # The CSV reader warns for every file whose header names differ from the
+    # declared schema; columns bind by position on purpose, so keep errors only.
+    spark.sparkContext.setLogLevel("ERROR")
     if args.command == "batch-reports":
         from helioguard.plans.batch_job import run_health_reports
 
