@@ -94,3 +94,18 @@ def test_month_summary_rebuilds_yearly_stats(spark, sf0001):
         F.max("max_uv").alias("max_uv"), (F.sum("sum_uv") / F.sum("uv_count")).alias("avg_uv")
     )
     assert_same(rebuilt.collect(), uv_reports.yearly_stats(spark, sf0001).collect())
+
+
+def test_cross_tab_laws(spark, sf001):
+    yearly = {r.year: r.max_uv for r in uv_reports.yearly_stats(spark, sf001).collect()}
+    by_territory = uv_reports.max_territory_year(spark, sf001)
+    column_max = by_territory.agg(*[F.max(f"y{y}").alias(f"y{y}") for y in yearly]).first()
+    assert {y: column_max[f"y{y}"] for y in yearly} == yearly
+    months = uv_reports.max_year_month(spark, sf001)
+    for row in months.collect():
+        cells = [row[f"m{m:02d}"] for m in range(1, 13) if row[f"m{m:02d}"] is not None]
+        assert max(cells) == yearly[row.year]
+    cells = {(r.territory, r.year): r.max_uv for r in uv_reports.territory_year(spark, sf001).collect()}
+    for row in by_territory.collect():
+        for y in yearly:
+            assert row[f"y{y}"] == cells.get((row.territory, y))
