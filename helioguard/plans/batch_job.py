@@ -35,19 +35,24 @@ REPORTS = (
 )
 
 
-# How each stored report is ordered when printed.
+# How each stored report is ordered when printed: column names, a leading
+# "-" meaning largest first with NULLs last.
 _DISPLAY_ORDER = {
-    "uv_yearly_stats": [F.asc("year")],
-    "uv_max_territory_year": [F.asc("territory")],
-    "uv_avg_territory_year": [F.asc("territory")],
-    "uv_max_year_month": [F.asc("year")],
-    "uv_peak_month": [F.asc("year"), F.asc("month")],
-    "uv_vs_incidence": [F.desc_nulls_last("case_count")],
-    "uv_vs_mortality": [F.desc_nulls_last("case_count")],
-    "top5_mortality": [F.desc_nulls_last("case_count"), F.asc("territory")],
+    "uv_yearly_stats": ("year",),
+    "uv_max_territory_year": ("territory",),
+    "uv_avg_territory_year": ("territory",),
+    "uv_max_year_month": ("year",),
+    "uv_peak_month": ("year", "month"),
+    "uv_vs_incidence": ("-case_count",),
+    "uv_vs_mortality": ("-case_count",),
+    "top5_mortality": ("-case_count", "territory"),
 }
 
 
+def _display_order(name: str) -> list:
+    return [F.desc_nulls_last(c[1:]) if c.startswith("-") else F.asc(c) for c in _DISPLAY_ORDER[name]]
+
+
 def build_reports(clean: DataFrame, summary: DataFrame, cohort: DataFrame, year: int = 2014, k: int = 5) -> dict[str, DataFrame]:
     """The eight reports from the stored clean readings, the month summary and
     the melanoma cohort."""
@@ -99,6 +104,6 @@ def run_health_reports(
         stored = write_table(report, f"{out_dir}/{name}")
         if show:
             print(f"-- {name}")
-            show_report(stored.orderBy(*_DISPLAY_ORDER[name]), k if name == "top5_mortality" else 20)
+            show_report(stored.orderBy(*_display_order(name)), k if name == "top5_mortality" else 20)
     top = spark.read.parquet(f"{out_dir}/top5_mortality")
     return top.orderBy(F.desc_nulls_last("case_count"), F.asc("territory"))
