@@ -203,3 +203,16 @@ def test_written_hour_and_protection_hours(spark):
     assert [(r.territory, r.hours_with_readings, r.protection_hours, r.max_uv) for r in got] == [
         ("New South Wales", 3, 1, 3.0)
     ]
+
+
+def test_nan_uv_makes_its_year_nan(spark):
+    # Made-up readings: one NaN UV in 2014, none in 2015.
+    rows = [
+        ("2014-01-10 12:00", "-34.04", "151.1", "3"),
+        ("2014-01-11 12:00", "-34.04", "151.1", "NaN"),
+        ("2015-01-10 12:00", "-34.04", "151.1", "4"),
+    ]
+    summary = P.month_summary(R.typed_readings(spark.createDataFrame(rows, UV_READING_SCHEMA)))
+    stats = {r.year: (r.max_uv, r.avg_uv) for r in P.yearly_stats(summary).collect()}
+    assert all(v != v for v in stats[2014])
+    assert stats[2015] == (4.0, 4.0)
