@@ -12,8 +12,8 @@ import helioguard
 names = [m.name for m in pkgutil.walk_packages(helioguard.__path__, "helioguard.")]
 for name in names:
     importlib.import_module(name)
-from pyspark import SparkContext
-assert SparkContext._active_spark_context is None
+from pyspark.sql import SparkSession
+assert SparkSession.getActiveSession() is None
 print(len(names))
 """
 
