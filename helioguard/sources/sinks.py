@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 VERSION_COLUMN = "version"
 
@@ -60,6 +61,34 @@ def write_table_version(
     return write_table(df, f"{root}/{VERSION_COLUMN}={new_version_name()}", partition_by, rebalance=rebalance)
 
 
+def compact_table(
+    spark,
+    table_path: str,
+    root: str,
+    target_file_bytes: int = 128 * 1024 * 1024,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Publish the rows of the Parquet table at ``table_path`` (for example a
+    streaming output made of many small files) as a new version under
+    ``root``, in files of about ``target_file_bytes``.
+
+    The table's data size is read from the file listing, so the number of
+    output files is known before the rows are shuffled once into it. The
+    source table is left as it is.
+    """
+    sizes = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", "true")
+        .load(table_path)
+        .agg(F.sum("length"))
+        .first()[0]
+    )
+    files = max(1, -(-int(sizes or 0) // target_file_bytes))
+    rows = spark.read.parquet(table_path)
+    return write_table_version(rows.repartition(files), root, partition_by)
+
+
 def write_report_csv(df: DataFrame, path: str, sep: str = "|") -> None:
     """Write a small report as exactly one headerless delimited file in a new
     folder ``path``; an existing folder is an error and is left untouched.

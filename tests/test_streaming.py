@@ -147,3 +147,17 @@ def test_live_job_with_watermark_loses_nothing_in_arrival_order(spark, sf0001, s
     assert_same(advice.collect(), M.window_advice(M.decode_messages(batch)).collect())
     readings = spark.read.parquet(f"{scratch}/out/readings")
     assert readings.count() == M.decode_messages(batch).count()
+
+
+def test_compacting_a_streaming_output_keeps_its_rows(spark, sf0001, scratch):
+    from helioguard.sources.sinks import compact_table
+
+    files = _stage_topic(spark, sf0001, scratch)
+    _land(files, f"{scratch}/topic")
+    readings = A.decoded_readings(replay_topic(spark, f"{scratch}/topic", max_files_per_trigger=1), f"{scratch}/r", f"{scratch}/ck")
+    before = glob.glob(f"{scratch}/r/*.parquet")
+    compacted = compact_table(spark, f"{scratch}/r", f"{scratch}/compacted")
+    (version,) = glob.glob(f"{scratch}/compacted/version=*")
+    after = glob.glob(f"{version}/*.parquet")
+    assert len(after) == 1 < len(before)
+    assert_same(compacted.collect(), readings.collect())
