@@ -123,7 +123,10 @@ def dense_window_advice(advice: DataFrame, interval_seconds: int = 21) -> DataFr
     schema = "window_start timestamp, window_end timestamp, avg_uv double, advice string"
     if lo is None:
         return spark.createDataFrame([], schema)
-    grid = spark.range(lo // interval_seconds, hi // interval_seconds + 1).select(
+    first, last = lo // interval_seconds, hi // interval_seconds
+    # About a million window numbers per partition of the generated grid.
+    parts = max(1, (last - first + 1) // 1_000_000 + 1)
+    grid = spark.range(first, last + 1, 1, parts).select(
         F.timestamp_seconds(F.col("id") * interval_seconds).alias("window_start")
     )
     return grid.join(advice.select("window_start", "avg_uv", "advice"), "window_start", "left").select(

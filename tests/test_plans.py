@@ -92,3 +92,8 @@ def test_small_side_checks_its_size(spark):
         assert "BroadcastHashJoin" not in fallback and "SortMergeJoin" in fallback
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_top_k_per_year_limits_before_the_shuffle(spark, sf0001):
+    plan = plan_text(health.top_mortality_each_year(spark, sf0001), "simple")
+    assert "WindowGroupLimit" in plan
