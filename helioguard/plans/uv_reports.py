@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from helioguard.operators import readings as R
 from helioguard.operators import reports as P
+from helioguard.schemas import DEFAULT_TERRITORY, STATION_DIRECTORY
 from helioguard.session import reliable_checkpoint
 from helioguard.sources.tables import load_table
 
@@ -110,11 +111,20 @@ def daily_max_territory(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.daily_max_by_territory(typed_readings(spark, base_dir))
 
 
+# The station lookup in SQL, from the same directory the jobs use.
+_TERRITORY_CASE = (
+    "CASE "
+    + " ".join(
+        f"WHEN lat = {la}::DOUBLE AND lon = {lo}::DOUBLE THEN '{name}'" for la, lo, name in STATION_DIRECTORY
+    )
+    + f" ELSE '{DEFAULT_TERRITORY}' END"
+)
+
 # Expected-result SQL (DuckDB) for the jobs above, over the raw table uv_readings.
 # It restates the cleaning rules independently of the Spark expressions.
 def enriched_readings_sql(source: str = "uv_readings") -> str:
     """Cleaned readings from a relation with the four raw text columns."""
-    return _ENRICHED_TEMPLATE.replace("{source}", source)
+    return _ENRICHED_TEMPLATE.replace("{source}", source).replace("{territory}", _TERRITORY_CASE)
 
 
 _ENRICHED_TEMPLATE = r"""
@@ -139,14 +149,7 @@ SELECT reading_date, lat, lon, uv_index,
        CAST(year(reading_date) AS INTEGER) AS year,
        CAST(month(reading_date) AS INTEGER) AS month,
        CAST(dayofyear(reading_date) AS INTEGER) AS day_of_year,
-       CASE WHEN lat = -34.04::DOUBLE AND lon = 151.1::DOUBLE THEN 'New South Wales'
-            WHEN lat = -34.92::DOUBLE AND lon = 138.62::DOUBLE THEN 'South Australia'
-            WHEN lat = -37.73::DOUBLE AND lon = 145.1::DOUBLE THEN 'Victoria'
-            WHEN lat = -27.45::DOUBLE AND lon = 153.03::DOUBLE THEN 'Queensland'
-            WHEN lat = -31.92::DOUBLE AND lon = 115.96::DOUBLE THEN 'Western Australia'
-            WHEN lat = -42.99::DOUBLE AND lon = 147.29::DOUBLE THEN 'Tasmania'
-            WHEN lat = -35.31::DOUBLE AND lon = 149.2::DOUBLE THEN 'Australian Capital Territory'
-            ELSE 'Northern Territory' END AS territory
+       {territory} AS territory
 FROM typed
 WHERE reading_date IS NOT NULL
 """
@@ -229,14 +232,7 @@ WHERE ts IS NULL
    OR try_strptime(substr(regexp_replace(ts, '^\s+|\s+$', '', 'g'), 1, 10), '%Y-%m-%d') IS NULL
 """
 
-_READING_TERRITORY = """CASE WHEN lat = -34.04::DOUBLE AND lon = 151.1::DOUBLE THEN 'New South Wales'
-            WHEN lat = -34.92::DOUBLE AND lon = 138.62::DOUBLE THEN 'South Australia'
-            WHEN lat = -37.73::DOUBLE AND lon = 145.1::DOUBLE THEN 'Victoria'
-            WHEN lat = -27.45::DOUBLE AND lon = 153.03::DOUBLE THEN 'Queensland'
-            WHEN lat = -31.92::DOUBLE AND lon = 115.96::DOUBLE THEN 'Western Australia'
-            WHEN lat = -42.99::DOUBLE AND lon = 147.29::DOUBLE THEN 'Tasmania'
-            WHEN lat = -35.31::DOUBLE AND lon = 149.2::DOUBLE THEN 'Australian Capital Territory'
-            ELSE 'Northern Territory' END"""
+_READING_TERRITORY = _TERRITORY_CASE
 _NUM = r"'^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))$'"
 _RAW_TYPED = rf"""
 SELECT ts, lat AS lat_text, lon AS lon_text,
