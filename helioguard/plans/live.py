@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from helioguard.operators import messages as M
+from helioguard.schemas import ADVICE_BANDS, SAFE_LEVEL_ADVICE, UNKNOWN_ADVICE
 from helioguard.session import work_dir
 from helioguard.sources.kafka import replay_topic
 from helioguard.sources.tables import table_stream_path
@@ -127,12 +128,12 @@ SELECT kafka_partition, kafka_offset, msg_key, msg_value,
 FROM ({_TOKENIZED}) WHERE msg_value IS NULL OR len(tok) < 4
 """
 
-ADVICE_SQL_EXPR = """CASE WHEN avg_uv = 0 THEN 'Safe'
-     WHEN avg_uv > 0 AND avg_uv < 2 THEN 'Wear sunglasses'
-     WHEN avg_uv > 2 AND avg_uv < 4 THEN 'Wear sunglasses, cover head and body and use low SPF sunscreen'
-     WHEN avg_uv > 4 AND avg_uv < 6 THEN 'Cover head and body, use high SPF sunscreen, limit sun from 11am-5am'
-     WHEN avg_uv > 6 AND avg_uv < 8 THEN 'Cover head and body, use high SPF sunscreen, avoid sun from 11am-5am'
-     ELSE 'Unknown' END"""
+# The advice bands in SQL, from the same band list the jobs use.
+ADVICE_SQL_EXPR = (
+    f"CASE WHEN avg_uv = 0 THEN '{SAFE_LEVEL_ADVICE}' "
+    + " ".join(f"WHEN avg_uv > {lo} AND avg_uv < {hi} THEN '{text}'" for lo, hi, text in ADVICE_BANDS)
+    + f" ELSE '{UNKNOWN_ADVICE}' END"
+)
 
 
 def _window_sql(time_col: str, by: str = "") -> str:
