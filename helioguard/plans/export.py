@@ -45,10 +45,11 @@ def export_and_verify(reports: dict[str, DataFrame], out_dir: str, sep: str = "|
     headerless ``sep``-delimited file, read it back with the report's
     column types and compare it with the report as a multiset of rows.
     Returns (report, data_files, rows, matches)."""
+    if not reports:
+        raise ValueError("no reports to export")
+    spark = next(iter(reports.values())).sparkSession
     results = []
-    spark = None
     for name, report in reports.items():
-        spark = report.sparkSession
         folder = f"{out_dir}/{name}"
         stored = reliable_checkpoint(report)
         write_report_csv(stored, folder, sep)
