@@ -216,3 +216,13 @@ def test_nan_uv_makes_its_year_nan(spark):
     stats = {r.year: (r.max_uv, r.avg_uv) for r in P.yearly_stats(summary).collect()}
     assert all(v != v for v in stats[2014])
     assert stats[2015] == (4.0, 4.0)
+
+
+def test_peak_months_when_every_reading_ties(spark):
+    # Made-up readings: a year where all 3,000 readings share the maximum.
+    rows = [(f"2016-0{1 + i % 3}-1{i % 9} 12:00", "-34.04", "151.1", "5") for i in range(3000)]
+    typed = R.typed_readings(spark.createDataFrame(rows, UV_READING_SCHEMA))
+    peaks = P.peak_months(typed, P.month_summary(typed))
+    assert peaks.count() == 3000
+    counts = {(r.month, r.n) for r in peaks.groupBy("month").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert counts == {(1, 1000), (2, 1000), (3, 1000)}
