@@ -3,10 +3,13 @@ and ``benchmark``: each takes (spark, folder) and returns its whole result."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helioguard.llm import attention_quality, decontaminate, html_text, quality_rules, secret_scan
+from helioguard.llm import attention_quality, decontaminate, html_text, license_scan, quality_rules, secret_scan, source_mixing, token_counts, token_files
+from helioguard.session import work_dir
 from helioguard.sources.tables import load_table
 
 
@@ -50,3 +53,37 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Credentials, keys and other random strings in every document."""
     return secret_scan.span_digests(secret_scan.find_secrets(load_table(spark, sf_dir, "documents")))
+
+
+def token_set(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """Encode ``documents`` into a new token set in the shared work folder and
+    describe every document from its files. The tokenizer is the byte-level
+    one in the folder that TOKENIZER_DIR names."""
+    folder = work_dir(spark, "token_set")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    manifest = token_files.write_tokens(documents, folder, tokenizer)
+    return token_files.document_digests(manifest, folder, documents.schema["doc_id"].dataType)
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place, length and checksum of every document in the corpus's token files."""
+    return token_set(spark, load_table(spark, sf_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every copy of a document in the mix of sources, with its place in it."""
+    documents = load_table(spark, sf_dir, "documents")
+    plan = source_mixing.source_plan(documents)
+    return source_mixing.mix_sources(documents.select("doc_id", "source"), plan).select("doc_id", "source", "mix.*")
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licences that every document names, and where."""
+    return license_scan.find_licenses(load_table(spark, sf_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Unigram token count of every document, with the 32,000-piece vocabulary
+    in the folder that TOKENIZER_DIR names."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(load_table(spark, sf_dir, "documents"), vocabulary)
