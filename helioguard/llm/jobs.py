@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helioguard.llm import attention_quality, decontaminate, html_text, license_scan, quality_rules, secret_scan, source_mixing, token_counts, token_files
+from helioguard.llm import attention_quality, decontaminate, html_text, license_scan, near_copies, quality_rules, secret_scan, source_mixing, token_counts, token_files
 from helioguard.session import work_dir
 from helioguard.sources.tables import load_table
 
@@ -87,3 +87,8 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     in the folder that TOKENIZER_DIR names."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return token_counts.count_tokens(load_table(spark, sf_dir, "documents"), vocabulary)
+
+
+def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of near copies that every document belongs to."""
+    return near_copies.near_copy_classes(load_table(spark, sf_dir, "documents")).select("doc_id", "class_id")
