@@ -1,7 +1,8 @@
 """Token ids of a corpus in flat binary files.
 
-A token set is a folder of numbered parts. ``<part>.tokens`` holds the ids of
-its documents one after the other as little-endian unsigned 32-bit integers;
+A token set is a folder of numbered parts. ``<part>.uint16`` holds the ids of
+its documents one after the other as little-endian unsigned 16-bit integers
+(``<part>.uint32`` and 32 bits for a vocabulary that needs them);
 ``<part>.offsets`` holds, as little-endian 64-bit integers, where each
 document starts in the part, and the part's length at the end; ``<part>.ids``
 holds the document ids as an Arrow file. Parts follow
@@ -16,6 +17,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
 
 END_OF_TEXT = 2
-# Encodings of distinct words kept in a task, and words encoded at a time.
-_KEPT_WORDS = 400_000
+# Encodings of distinct words that a Python worker keeps over all its tasks,
+# and words encoded at a time.
+_KEPT_WORDS = 1_000_000
 _BATCH_WORDS = 2000
 # White space that keeps a text from being encoded word by word.
 _RARE_SPACE = re.compile(r"\s\s|[^\S \n]| \Z")
@@ -42,35 +45,39 @@ class WordEncoder:
     with other white space is encoded whole.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, end_id: int = END_OF_TEXT):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.line_break = self._whole("\n")
-        self.known: dict[str, bytes] = {}
+        self.type = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
+        self.fixed = {"\n": self._whole("\n"), ".": self._whole("."), ",": self._whole(","), "": b""}
+        self.known: dict[str, bytes] = dict(self.fixed)
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, new: set[str]) -> None:
+        ended = [w for w in new if w[-1] in ".," and w[-2:-1].isalnum()]
+        words = list(new.difference(ended).union(w[:-1] for w in ended).difference(self.known))
+        size, line_break = self.type.itemsize, np.frombuffer(self.fixed["\n"], self.type)[0]
         for i in range(0, len(words), _BATCH_WORDS):
             some = words[i : i + _BATCH_WORDS]
-            ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(some)], add_special_tokens=False)[0].ids, "<u4")
-            cuts = np.flatnonzero(ids == np.frombuffer(self.line_break, "<u4")[0]).tolist()
+            ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(some)], add_special_tokens=False)[0].ids, self.type)
+            cuts = np.flatnonzero(ids == line_break).tolist()
             data = ids.tobytes()
-            self.known.update((w, data[4 * a : 4 * b]) for w, a, b in zip(some, [0, *(c + 1 for c in cuts)], [*cuts, len(ids)]))
+            spans = zip(some, [0, *(c + 1 for c in cuts)], [*cuts, len(ids)])
+            self.known.update((word, data[size * a : size * b]) for word, a, b in spans)
+        self.known.update((w, self.known[w[:-1]] + self.fixed[w[-1]]) for w in ended)
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+        """The ids of each text as little-endian integers of ``type``."""
         for i in range(0, len(texts), 500):
             pieces = [self._pieces(text or "") for text in texts[i : i + 500]]
             if len(self.known) > _KEPT_WORDS:
-                self.known.clear()
-            new = {w for words in pieces if words for w in words}.difference(self.known)
-            self._learn(list(new - {"\n", ""}))
-            self.known["\n"], self.known[""] = self.line_break, b""
+                self.known = dict(self.fixed)
+            self._learn({w for words in pieces if words for w in words}.difference(self.known))
             for text, words in zip(texts[i : i + 500], pieces):
                 yield self._whole(text or "") if words is None else b"".join(map(self.known.__getitem__, words))
 
@@ -88,12 +95,23 @@ class WordEncoder:
         return pieces[:-1]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str, end_id: int) -> WordEncoder:
+    return WordEncoder(tokenizer_file, end_id)
+
+
 def _store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{os.path.abspath(uri)}")
 
 
 _PART = StructType(
-    [StructField("part", LongType()), StructField("file", StringType()), StructField("n_docs", LongType()), StructField("n_tokens", LongType())]
+    [
+        StructField("part", LongType()),
+        StructField("file", StringType()),
+        StructField("type", StringType()),
+        StructField("n_docs", LongType()),
+        StructField("n_tokens", LongType()),
+    ]
 )
 
 
@@ -104,7 +122,7 @@ def write_tokens(
     set into the new ``folder`` in ascending order of ``id_col``.
 
     Returns the manifest, one row per part in order: ``part``, ``file``
-    (without suffix), ``n_docs``, ``n_tokens`` and ``start``, the tokens in
+    (without suffix), integer ``type``, ``n_docs``, ``n_tokens`` and ``start``, the tokens in
     all parts before. NULL ids come first; rows with equal ids stand
     together. NULL and empty texts hold ``end_id`` alone. Every attempt of a
     task writes files of its own, and the manifest names those of the attempt
@@ -115,20 +133,20 @@ def write_tokens(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         encoder = None
-        end = np.array([end_id], "<u4").tobytes()
         store, base = _store(folder)
         name = f"part-{task.partitionId():06d}-{task.taskAttemptId()}"
         offsets = [0]
         ids: list[pa.RecordBatch] = []
         for batch in batches:
             if encoder is None:
-                encoder = WordEncoder(tokenizer_file)
+                encoder = _encoder(tokenizer_file, end_id)
+                end = np.array([end_id], encoder.type).tobytes()
                 store.create_dir(base, recursive=True)
-                tokens = store.open_output_stream(f"{base}/{name}.tokens")
+                tokens = store.open_output_stream(f"{base}/{name}.{encoder.type.name}")
             ids.append(batch.select(["id"]))
             for encoded in encoder.encode(batch["text"].to_pylist()):
                 tokens.write(encoded + end)
-                offsets.append(offsets[-1] + len(encoded) // 4 + 1)
+                offsets.append(offsets[-1] + len(encoded) // encoder.type.itemsize + 1)
         if encoder is not None:
             tokens.close()
             with store.open_output_stream(f"{base}/{name}.ids") as out, pa.ipc.new_file(out, ids[0].schema) as table:
@@ -137,7 +155,15 @@ def write_tokens(
             with store.open_output_stream(f"{base}/{name}.offsets") as out:
                 out.write(np.array(offsets, "<i8").tobytes())
             yield pa.RecordBatch.from_pylist(
-                [{"part": task.partitionId(), "file": name, "n_docs": len(offsets) - 1, "n_tokens": offsets[-1]}]
+                [
+                    {
+                        "part": task.partitionId(),
+                        "file": name,
+                        "type": encoder.type.name,
+                        "n_docs": len(offsets) - 1,
+                        "n_tokens": offsets[-1],
+                    }
+                ]
             )
 
     ordered = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).repartitionByRange("id").sortWithinPartitions("id")
@@ -149,24 +175,25 @@ def write_tokens(
 
 
 def map_tokens(store: fs.FileSystem, path: str) -> np.ndarray:
-    """The ids of a ``.tokens`` file: memory-mapped from a file system that
-    is mounted, read into memory from any other store."""
+    """The ids of a token file, whose suffix names their type: memory-mapped
+    from a file system that is mounted, read into memory from any other store."""
+    kind = np.dtype(path.rpartition(".")[2]).newbyteorder("<")
     if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(path, "<u4", "r")
+        return np.memmap(path, kind, "r")
     with store.open_input_file(path) as file:
-        return np.frombuffer(file.read(), "<u4")
+        return np.frombuffer(file.read(), kind)
 
 
 def document_digests(manifest: DataFrame, folder: str, id_type: DataType) -> DataFrame:
     """One row per document, read from the files of a token set: ``doc_id``,
     its ``start`` in the whole corpus, its ``n_tokens`` and the CRC-32 of its
-    ids as stored."""
+    ids as little-endian unsigned 32-bit integers."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _store(folder)
         for part in (row for batch in batches for row in batch.to_pylist()):
             path = f"{base}/{part['file']}"
-            tokens = map_tokens(store, f"{path}.tokens")
+            tokens = map_tokens(store, f"{path}.{part['type']}")
             with store.open_input_file(f"{path}.offsets") as file:
                 offsets = np.frombuffer(file.read(), "<i8")
             at = 0
@@ -174,7 +201,7 @@ def document_digests(manifest: DataFrame, folder: str, id_type: DataType) -> Dat
                 for ids in map(pa.ipc.open_file(file).get_batch, range(pa.ipc.open_file(file).num_record_batches)):
                     own = offsets[at : at + len(ids) + 1]
                     at += len(ids)
-                    crcs = [zlib.crc32(tokens[a:b]) for a, b in zip(own[:-1], own[1:])]
+                    crcs = [zlib.crc32(tokens[a:b].astype("<u4")) for a, b in zip(own[:-1], own[1:])]
                     yield pa.RecordBatch.from_arrays(
                         [ids["id"], pa.array(own[:-1] + part["start"]), pa.array(np.diff(own)), pa.array(crcs, pa.int64())],
                         names=["doc_id", "start", "n_tokens", "ids_crc32"],
