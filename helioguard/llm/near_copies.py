@@ -35,9 +35,8 @@ SIMILAR = 0.8
 # once in 300,000 pairs.
 BANDS, ROWS = 24, 4
 COORDINATES = BANDS * ROWS
-# Pairs whose signatures agree less are not compared in full: four standard
-# deviations below ``SIMILAR``.
-LIKELY = SIMILAR - 4 * math.sqrt(SIMILAR * (1 - SIMILAR) / COORDINATES)
+# Coordinates of the finer signatures that texts of one bucket are compared by.
+FINE = 512
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # Chance of at most 0, 1, 2... darts in a cell of unit area.
@@ -129,14 +128,22 @@ def _shingle_set(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([np.unique(shingles(t).astype(np.uint32)).view(np.int32) for t in batch.to_pylist()], pa.list_(pa.int32()))
 
 
+@F.arrow_udf(ArrayType(ByteType()))
+def _fine_sketch(sets: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in sets:
+        elements = [s.values.to_numpy().view(np.uint32).astype(np.uint64) for s in batch]
+        yield pa.array([dart_signature(x, size=FINE).astype(np.uint8).view(np.int8) for x in elements], pa.list_(pa.int8()))
+
+
 def _content(text_col: str) -> Column:
     return F.unhex(F.md5(F.col(text_col)))
 
 
-def _agreement(a: Column, b: Column) -> Column:
-    """Share of coordinates in which two signatures agree."""
+def _likely(a: Column, b: Column, size: int) -> Column:
+    """Whether two signatures agree well enough for a full comparison: at most
+    four standard deviations less than those of similar texts."""
     same = F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-    return same / F.lit(COORDINATES)
+    return same >= size * SIMILAR - 4 * math.sqrt(size * SIMILAR * (1 - SIMILAR))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -188,15 +195,20 @@ def near_copy_classes(documents: DataFrame, id_col: str = "doc_id", text_col: st
 
     # Members of buckets that hold more than one text.
     members = texts.select("node", F.explode("bands").alias("bucket"))
-    hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).filter("n > 1")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    members = reliable_checkpoint(members.join(sizes, "bucket"))
+    # The text that others were copied from shares most values with them, so
+    # its buckets are the fullest; it is the one that links most copies.
+    central = members.groupBy("node").agg(F.struct(F.sum("n").alias("shared"), (-F.col("node")).alias("low")).alias("rank"))
+    hubs = members.join(central, "node").groupBy("bucket").agg((-F.max("rank")["low"]).alias("hub"))
     members = reliable_checkpoint(members.join(hubs, "bucket"))
     sketches = texts.select("node", "sketch")
 
-    first = members.filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    first = members.filter("node != hub").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
     first = (
         first.join(sketches.withColumnsRenamed({"node": "b", "sketch": "sketch_b"}), "b")
         .join(sketches.withColumnsRenamed({"node": "a", "sketch": "sketch_a"}), "a")
-        .filter(_agreement(F.col("sketch_a"), F.col("sketch_b")) >= LIKELY)
+        .filter(_likely(F.col("sketch_a"), F.col("sketch_b"), COORDINATES))
         .select("a", "b")
     )
     # Shingle sets of the texts in shared buckets, each from one document.
@@ -211,11 +223,13 @@ def near_copy_classes(documents: DataFrame, id_col: str = "doc_id", text_col: st
     # Texts of a bucket that are still in different groups.
     open_ = members.filter("n > 2").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = open_.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-    open_ = reliable_checkpoint(open_.join(mixed.select("bucket"), "bucket").join(sketches, "node"))
+    open_ = reliable_checkpoint(open_.join(mixed.select("bucket"), "bucket").select("bucket", "node", "root", "hub"))
+    fine = sets.join(open_.select("node").distinct(), "node").select("node", _fine_sketch.asNondeterministic()("set").alias("sketch"))
+    open_ = open_.join(fine, "node")
     a, b = open_.alias("a"), open_.alias("b")
     apart = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root"))
-    untried = apart & (F.col("a.node") != F.col("a.hub"))
-    likely = _agreement(F.col("a.sketch"), F.col("b.sketch")) >= LIKELY
+    untried = apart & (F.col("a.node") != F.col("a.hub")) & (F.col("b.node") != F.col("b.hub"))
+    likely = _likely(F.col("a.sketch"), F.col("b.sketch"), FINE)
     second = a.join(b, untried & likely).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     links = reliable_checkpoint(links.union(_confirmed(second, sets)))
 
