@@ -29,7 +29,7 @@ MOST_REPEATED_PERCENT = 50
 # Lowest calibrated probability of good quality that is kept.
 KEEP_FROM = 0.2
 # Most labelled documents that the classifier is fitted on.
-SAMPLE_ROWS = 5000
+SAMPLE_ROWS = 1500
 
 _BITS = 16
 _TABLE = 1 << _BITS
@@ -82,20 +82,23 @@ def _ngram_shares(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         )
 
 
-def _fit_weights(slot: np.ndarray, share: np.ndarray, row: np.ndarray, label: np.ndarray, steps: int = 40) -> tuple[np.ndarray, float]:
-    """Logistic regression by full-batch Adam steps over sparse rows."""
-    n = len(label)
-    weights, bias = np.zeros(3 * _TABLE), 0.0
+def _fit_weights(
+    slot: np.ndarray, share: np.ndarray, row: np.ndarray, label: np.ndarray, used: np.ndarray, steps: int = 40
+) -> tuple[np.ndarray, float]:
+    """Logistic regression on the rows that are ``used``, by full-batch Adam
+    steps over sparse rows."""
+    n = used.sum()
+    weights, bias = np.zeros(3 * _TABLE, np.float32), 0.0
     mean, square = np.zeros(3 * _TABLE + 1), np.zeros(3 * _TABLE + 1)
     for step in range(1, steps + 1):
-        margin = np.bincount(row, weights[slot] * share, n) + bias
-        error = 1 / (1 + np.exp(-np.clip(margin, -50, 50))) - label
-        gradient = np.append(np.bincount(slot, error[row] * share, 3 * _TABLE) / n + 1e-7 * weights, error.mean())
+        margin = np.bincount(row, weights[slot] * share, len(label)) + bias
+        error = (used * (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - label) / n).astype(np.float32)
+        gradient = np.append(np.bincount(slot, error[row] * share, 3 * _TABLE) + 1e-7 * weights, error.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         change = 0.5 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        weights, bias = weights - change[:-1], bias - 0.1 * change[-1]
-    return weights, bias
+        weights, bias = (weights - change[:-1]).astype(np.float32), bias - 0.1 * change[-1]
+    return weights, float(bias)
 
 
 def _calibrate(margin: np.ndarray, label: np.ndarray) -> tuple[float, float]:
@@ -125,14 +128,12 @@ def fit_ngram_model(
     if len(set(label)) < 2:
         return NgramModel(np.zeros((3, _TABLE), np.float32), -50.0 if len(label) and not label[0] else 50.0)
     slots, parts = table["slot"].combine_chunks(), table["share"].combine_chunks()
-    sizes = slots.value_lengths().to_numpy()
-    row, slot, share = np.repeat(np.arange(len(label)), sizes), slots.flatten().to_numpy(), parts.flatten().to_numpy()
+    row = np.repeat(np.arange(len(label), dtype=np.int32), slots.value_lengths().to_numpy())
+    slot, share = slots.flatten().to_numpy(), parts.flatten().to_numpy()
     held = np.arange(len(label)) % 5 == 0
     if len(set(label[held])) < 2 or len(set(label[~held])) < 2:
         held[:] = False
-    used = ~held[row]
-    position = np.cumsum(~held) - 1
-    weights, bias = _fit_weights(slot[used], share[used], position[row[used]], label[~held])
+    weights, bias = _fit_weights(slot, share, row, label, ~held)
     margin = np.bincount(row, weights[slot] * share, len(label)) + bias
     judged = held if held.any() else ~held
     slope, offset = _calibrate(margin[judged], label[judged])

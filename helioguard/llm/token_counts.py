@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType
 # Log probability of a byte that no piece covers.
 BYTE_SCORE = -20.0
 # Words whose counts a task keeps.
-_KEPT_WORDS = 1_000_000
+_KEPT_WORDS = 500_000
 _WORD_START = "▁"
 
 

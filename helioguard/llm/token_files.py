@@ -30,7 +30,7 @@ from pyspark.sql.types import DataType, LongType, StringType, StructField, Struc
 END_OF_TEXT = 2
 # Encodings of distinct words that a Python worker keeps over all its tasks,
 # and words encoded at a time.
-_KEPT_WORDS = 1_000_000
+_KEPT_WORDS = 500_000
 _BATCH_WORDS = 2000
 # White space that keeps a text from being encoded word by word.
 _RARE_SPACE = re.compile(r"\s\s|[^\S \n]| \Z")
