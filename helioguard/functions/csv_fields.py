@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of quotes up to the end of the line is
-# outside any quoted field.
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field behind its comma, read from the left without going back: a quoted
+# field up to the quote that ends it, or everything up to the next comma. A
+# quote inside a plain field is an ordinary character.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+(?:"(?=,|$)|$)|[^,]*+)'
 
 
 def _raw_fields(line: Column) -> Column:
     return F.when(
-        F.instr(line, '"') > 0, F.split(line, _COMMA_OUTSIDE_QUOTES, -1)
+        F.instr(line, '"') > 0, F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
     ).otherwise(F.split(line, ",", -1))
 
 

@@ -101,6 +101,23 @@ def window_advice(
     )
 
 
+def window_sums(readings: DataFrame, time_col: str = "arrival_ts", interval: str = ADVICE_INTERVAL) -> DataFrame:
+    """Sum and count of UV per window, for part of the readings. The sums of
+    all parts together give :func:`advice_from_sums`."""
+    return (
+        readings.groupBy(F.window(time_col, interval).alias("_w"))
+        .agg(F.sum(F.col("uv_index").cast("double")).alias("sum_uv"), F.count("uv_index").alias("uv_count"))
+        .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "sum_uv", "uv_count")
+    )
+
+
+def advice_from_sums(sums: DataFrame) -> DataFrame:
+    """The rows of :func:`window_advice`, merged from partial sums."""
+    mean = F.try_divide(F.sum("sum_uv"), F.sum("uv_count"))
+    merged = sums.groupBy("window_start", "window_end").agg(mean.alias("avg_uv"))
+    return merged.withColumn("advice", advice_for(F.col("avg_uv")))
+
+
 def batch_advice(readings: DataFrame) -> DataFrame:
     """One row for a whole batch of readings: its mean UV over all cities and
     the advice; an empty batch gives a NULL mean and the unknown advice."""

@@ -109,14 +109,14 @@ def station_gaps(enriched: DataFrame) -> DataFrame:
     """Reporting gaps per station: (lat, lon, territory, first_day, last_day,
     days_reported, missing_days, gaps, longest_gap_days).
 
-    A station is a parsed coordinate pair; readings without coordinates
+    A station is a parsed pair of finite coordinates; readings without them
     belong to none. A missing day lies between the station's first and last
     reading day with no reading. Readings are first reduced to distinct
     station days, so the window that finds the gaps holds at most one row
     per station and day, however many readings a station sends.
     """
     days = (
-        enriched.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        enriched.where((F.abs("lat") < float("inf")) & (F.abs("lon") < float("inf")))
         .groupBy("lat", "lon", "territory", "reading_date")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
@@ -141,9 +141,10 @@ def protection_hours(raw: DataFrame, threshold: float = 3.0, **territory_kw) ->
     hours_with_readings, protection_hours, max_uv).
 
     An hour counts as a protection hour when a reading of the territory in
-    that clock hour (as written, local time) reaches ``threshold``. Readings
-    are first reduced to one row per territory, day and hour, so the second
-    aggregation never sees more than 24 rows per territory and day.
+    that clock hour (as written, local time) reaches ``threshold``; NaN
+    reaches nothing. Readings without a clock time count for ``max_uv`` alone.
+    Readings are first reduced to one row per territory, day and hour, so the
+    second aggregation never sees more than 25 rows per territory and day.
     """
     hourly = (
         raw.where(has_leading_date(F.col("ts")))
@@ -153,12 +154,12 @@ def protection_hours(raw: DataFrame, threshold: float = 3.0, **territory_kw) ->
             written_hour(F.col("ts")).alias("hour"),
             parse_number(F.col("uv_index"), "float").alias("uv_index"),
         )
-        .where(F.col("hour").isNotNull())
         .groupBy("territory", "reading_date", "hour")
-        .agg(F.max("uv_index").alias("max_uv"))
+        .agg(F.max(F.when(~F.isnan("uv_index"), F.col("uv_index"))).alias("max_uv"))
     )
+    timed = F.col("hour").isNotNull()
     return hourly.groupBy("territory", "reading_date").agg(
-        F.count(F.lit(1)).alias("hours_with_readings"),
-        F.count_if(F.col("max_uv") >= F.lit(threshold)).alias("protection_hours"),
+        F.count_if(timed).alias("hours_with_readings"),
+        F.count_if(timed & (F.col("max_uv") >= F.lit(threshold))).alias("protection_hours"),
         F.max("max_uv").alias("max_uv"),
     )

@@ -111,10 +111,11 @@ def peak_months(enriched: DataFrame, summary: DataFrame) -> DataFrame:
     ``summary`` should be stored or checkpointed: the yearly maxima taken
     from it are counted before they are broadcast. A year whose UV is all
     NULL gives no row. The tied rows are checkpointed before the sort, so
-    the sort's sampling pass reads them instead of the readings, and they
-    stay spread over tasks however many readings tie.
+    the sort's sampling pass reads them instead of the readings; a number
+    behind the year in the sort key lets the ties of one year go to many tasks.
     """
-    return reliable_checkpoint(peak_readings(enriched, summary)).orderBy("year")
+    tied = reliable_checkpoint(peak_readings(enriched, summary)).withColumn("_n", F.monotonically_increasing_id())
+    return tied.orderBy("year", "_n").drop("_n")
 
 
 def peak_readings(enriched: DataFrame, summary: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helioguard.functions.parsing import iso_utc_text, parse_iso_utc, plain_number_text, strip_ws
+from helioguard.functions.parsing import iso_utc_text, parse_iso_utc, plain_number_text
 from helioguard.schemas import POLLED_CITY
 
 NO_BODY = "no body"
@@ -20,24 +20,19 @@ INVALID_JSON = "invalid json"
 NO_RESULT = "no result"
 
 _JSON_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
-_JSON_SCALAR = r"^(-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?|true|false|null)$"
 
 
 def _whole_document(body: Column) -> Column:
-    """True when nothing follows the parsed JSON value.
+    """The body parsed as JSON; NULL when it is not one valid value.
 
-    The parser accepts a complete value followed by other text, so the last
-    character must close the value that the first one opens.
+    The parser accepts a complete value followed by other text. Inside an
+    array and inside an object such text is either an error or another
+    element, so the body must parse in both and be the array's only element.
     """
-    t = strip_ws(body)
-    first = F.substring(t, 1, 1)
-    last = F.substring(t, -1, 1)
-    return (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', last == '"')
-        .otherwise(t.rlike(_JSON_SCALAR))
-    )
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"d":'), body, F.lit("}")))
+    alone = member.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 # The members read from ``result``, each kept as a variant so its JSON type
@@ -72,8 +67,7 @@ def _with_column_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Adds ``_result`` (the members of the body's ``result`` object) and
     ``_reason`` (NULL for a usable response, else why it is not)."""
-    doc = F.when(_whole_document(F.col("body")), F.try_parse_json(F.col("body")))
-    parsed = _with_column_once(responses, "_doc", doc)
+    parsed = _with_column_once(responses, "_doc", _whole_document(F.col("body")))
     parsed = _with_column_once(parsed, "_result", F.try_variant_get(F.col("_doc"), "$.result", _RESULT_MEMBERS))
     reason = (
         F.when(F.col("body").isNull(), F.lit(NO_BODY))

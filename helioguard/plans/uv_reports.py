@@ -263,7 +263,7 @@ FROM ({_RAW_TYPED}) GROUP BY lat_text, lon_text
 STATION_GAPS_SQL = f"""
 WITH d AS (
   SELECT DISTINCT lat, lon, territory, reading_date FROM ({ENRICHED_READINGS_SQL})
-  WHERE lat IS NOT NULL AND lon IS NOT NULL
+  WHERE isfinite(lat) AND isfinite(lon)
 ), g AS (
   SELECT *, date_diff('day', lag(reading_date) OVER (PARTITION BY lat, lon ORDER BY reading_date), reading_date) - 1 AS gap
   FROM d
@@ -282,10 +282,10 @@ WITH t AS (
          uv
   FROM ({_RAW_TYPED}) WHERE dated
 ), h AS (
-  SELECT territory, reading_date, hour, max(uv) AS max_uv FROM t
-  WHERE hour IS NOT NULL AND hour <= 23 GROUP BY territory, reading_date, hour
+  SELECT territory, reading_date, CASE WHEN hour <= 23 THEN hour END AS hour,
+         max(uv) FILTER (WHERE NOT isnan(uv)) AS max_uv FROM t GROUP BY ALL
 )
-SELECT territory, reading_date, count(*) AS hours_with_readings,
-       count(*) FILTER (WHERE max_uv >= 3) AS protection_hours, max(max_uv) AS max_uv
+SELECT territory, reading_date, count(hour) AS hours_with_readings,
+       count(*) FILTER (WHERE hour IS NOT NULL AND max_uv >= 3) AS protection_hours, max(max_uv) AS max_uv
 FROM h GROUP BY territory, reading_date
 """

@@ -112,13 +112,3 @@ def write_report_csv(df: DataFrame, path: str, sep: str = "|") -> None:
 def show_report(df: DataFrame, n: int = 20) -> None:
     """Print the first ``n`` rows of a report without truncating cells."""
     df.show(n, truncate=False)
-
-
-def console_writer(stream: DataFrame, n: int = 20, output_mode: str = "append"):
-    """A streaming writer that prints each micro-batch's rows."""
-    return (
-        stream.writeStream.format("console")
-        .outputMode(output_mode)
-        .option("numRows", str(n))
-        .option("truncate", "false")
-    )

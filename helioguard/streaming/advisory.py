@@ -11,12 +11,15 @@ messages.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helioguard.operators import messages as M
 from helioguard.schemas import ADVICE_INTERVAL, UV_TOPIC
 from helioguard.sources.kafka import read_uv_topic
+from helioguard.sources.sinks import show_report
 from helioguard.streaming.sinks import (
     AppendTable,
     BatchLog,
@@ -30,7 +33,13 @@ from helioguard.streaming.sinks import (
 WINDOW_KEYS = ("window_start",)
 
 
-def _readings_and_rejects_query(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None):
+def _readings_and_rejects_query(
+    messages: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    trigger: dict | None,
+    also: Callable[[DataFrame, int], None] | None = None,
+):
     readings_log = BatchLog(f"{out_dir}/readings")
     rejects_log = BatchLog(f"{out_dir}/rejects")
 
@@ -39,6 +48,8 @@ def _readings_and_rejects_query(messages: DataFrame, out_dir: str, checkpoint: s
         try:
             readings_log.write(M.accepted_rows(tokenized), batch_id)
             rejects_log.write(M.rejected_rows(tokenized), batch_id)
+            if also:
+                also(M.accepted_rows(tokenized), batch_id)
         finally:
             tokenized.unpersist()
 
@@ -162,24 +173,32 @@ def live_advisory(
     messages: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    lateness: str = "10 minutes",
     interval: str = ADVICE_INTERVAL,
     trigger: dict | None = None,
+    show: bool = False,
 ) -> DataFrame:
     """The whole live job: decoded readings and rejects, and the mean UV with
-    advice per 21-second arrival window, as two queries that run side by
-    side, each with its own checkpoint.
+    advice per 21-second arrival window.
 
-    Arrival time only grows within a topic partition, so the watermark's
-    lateness allowance only has to cover skew between partitions; it lets
-    the state of finished windows be dropped. Returns the advice table.
+    Every micro-batch stores the sums and counts of its own windows under its
+    batch id, and reading merges them. A message counts in its window however
+    late it comes, a replayed batch replaces its own part, and there is no
+    state to keep. With ``show`` each batch's readings and their advice are
+    printed. Returns the advice table.
     """
-    readings_query, _, _ = _readings_and_rejects_query(messages, out_dir, f"{checkpoint_dir}/readings", trigger)
-    advice_query, sink, schema = _window_advice_query(
-        messages, f"{out_dir}/advice", f"{checkpoint_dir}/advice", "arrival_ts", (), lateness, interval, trigger
-    )
-    wait_for([readings_query, advice_query], trigger)
-    return sink.read(messages.sparkSession, schema)
+    spark = messages.sparkSession
+    sums_log = BatchLog(f"{out_dir}/advice")
+
+    def advise(readings: DataFrame, batch_id: int) -> None:
+        # A batch covers few windows, which fit one file.
+        sums_log.write(M.window_sums(readings, interval=interval).coalesce(1), batch_id)
+        if show:
+            show_report(readings)
+            show_report(M.batch_advice(readings))
+
+    query, _, _ = _readings_and_rejects_query(messages, out_dir, f"{checkpoint_dir}/readings", trigger, advise)
+    wait_for([query], trigger)
+    return M.advice_from_sums(sums_log.read(spark, M.window_sums(M.decode_messages(messages), interval=interval).schema))
 
 
 def current_advice(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> DataFrame:
@@ -194,11 +213,11 @@ def run_live_uv_advisory(
     checkpoint_dir: str,
     topic: str = UV_TOPIC,
     interval: str = ADVICE_INTERVAL,
-    lateness: str = "10 minutes",
 ) -> None:
     """Subscribe to ``topic`` on the Kafka brokers ``servers`` and run the
     live advisory every ``interval`` until stopped: readings and rejects to
-    ``out_dir``, advice per window to ``out_dir/advice``."""
+    ``out_dir``, sums per window to ``out_dir/advice``. Each batch's readings
+    and advice are printed."""
     stream = read_uv_topic(spark, servers, topic)
-    live_advisory(stream, out_dir, checkpoint_dir, lateness, interval, trigger={"processingTime": interval})
+    live_advisory(stream, out_dir, checkpoint_dir, interval, trigger={"processingTime": interval}, show=True)
     spark.streams.awaitAnyTermination()

@@ -51,7 +51,9 @@ def run_to_completion(writer, checkpoint: str, trigger: dict | None = None) -> S
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         # No batch has written anything yet.
         return spark.createDataFrame([], schema)
 

@@ -136,15 +136,15 @@ def test_watermarked_windows_are_the_closed_windows(spark, sf0001, scratch):
     assert_same(got.collect(), expected.collect())
 
 
-def test_live_job_with_watermark_loses_nothing_in_arrival_order(spark, sf0001, scratch):
-    files = _stage_topic(spark, sf0001, scratch)
+def test_live_job_loses_no_window_whatever_order_files_land_in(spark, sf0001, scratch):
+    files = _stage_topic(spark, sf0001, scratch)[::-1]
     src = f"{scratch}/topic"
     for half in (files[:3], files[3:]):
         _land(half, src)
         stream = replay_topic(spark, src, max_files_per_trigger=1)
-        advice = A.live_advisory(stream, f"{scratch}/out", f"{scratch}/ck", lateness="10 minutes")
+        advice = A.live_advisory(stream, f"{scratch}/out", f"{scratch}/ck")
     batch = load_table(spark, sf0001, "uv_messages")
-    assert_same(advice.collect(), M.window_advice(M.decode_messages(batch)).collect())
+    assert_same(advice.collect(), M.window_advice(M.decode_messages(batch)).collect(), digits=7)
     readings = spark.read.parquet(f"{scratch}/out/readings")
     assert readings.count() == M.decode_messages(batch).count()
 
