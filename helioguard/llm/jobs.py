@@ -8,7 +8,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helioguard.llm import attention_quality, decontaminate, html_text, license_scan, near_copies, quality_rules, secret_scan, source_mixing, token_counts, token_files
+from helioguard.llm import (
+    attention_quality,
+    decontaminate,
+    html_text,
+    license_scan,
+    near_copies,
+    quality_rules,
+    secret_scan,
+    source_mixing,
+    token_counts,
+    token_files,
+)
 from helioguard.session import work_dir
 from helioguard.sources.tables import load_table
 
