@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import FloatType, LongType, StructField, StructType
 
 from helioguard.llm.labelled import labelled_sample
 from helioguard.llm.words import in_repeated_windows
@@ -65,23 +65,6 @@ class NgramModel:
         return float(1 / (1 + np.exp(-np.clip(self.bias + sum(means), -50, 50))))
 
 
-_SHARES = StructType([StructField("slot", ArrayType(IntegerType())), StructField("share", ArrayType(FloatType()))])
-
-
-@F.arrow_udf(_SHARES)
-def _ngram_shares(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in texts:
-        slots, shares = [], []
-        for text in batch.to_pylist():
-            data = (text or "").encode()
-            counts = [np.unique(s, return_counts=True) for s in _slots(data, data.split())]
-            slots.append(np.concatenate([s.astype(np.int32) + i * _TABLE for i, (s, _) in enumerate(counts)]))
-            shares.append(np.concatenate([(n / max(n.sum(), 1)).astype(np.float32) for _, n in counts]))
-        yield pa.StructArray.from_arrays(
-            [pa.array(slots, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))], names=["slot", "share"]
-        )
-
-
 def _fit_weights(
     slot: np.ndarray, share: np.ndarray, row: np.ndarray, label: np.ndarray, used: np.ndarray, steps: int = 40
 ) -> tuple[np.ndarray, float]:
@@ -91,9 +74,12 @@ def _fit_weights(
     weights, bias = np.zeros(3 * _TABLE, np.float32), 0.0
     mean, square = np.zeros(3 * _TABLE + 1), np.zeros(3 * _TABLE + 1)
     for step in range(1, steps + 1):
-        margin = np.bincount(row, weights[slot] * share, len(label)) + bias
+        margin = _margins(weights, slot, share, row, len(label)) + bias
         error = (used * (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - label) / n).astype(np.float32)
-        gradient = np.append(np.bincount(slot, error[row] * share, 3 * _TABLE) + 1e-7 * weights, error.sum())
+        slopes = 1e-7 * weights.astype(float)
+        for part in _parts(len(slot)):
+            slopes += np.bincount(slot[part], error[row[part]] * share[part], 3 * _TABLE)
+        gradient = np.append(slopes, error.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         change = 0.5 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -101,6 +87,18 @@ def _fit_weights(
     return weights, float(bias)
 
 
+def _parts(n: int, size: int = 1_000_000) -> list[slice]:
+    """Slices that keep the arrays of each step small."""
+    return [slice(i, i + size) for i in range(0, n, size)]
+
+
+def _margins(weights: np.ndarray, slot: np.ndarray, share: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    total = np.zeros(rows)
+    for part in _parts(len(slot)):
+        total += np.bincount(row[part], weights[slot[part]] * share[part], rows)
+    return total
+
+
 def _calibrate(margin: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     """Slope and offset that turn margins into probabilities (Newton steps)."""
     # Targets are drawn in from 0 and 1 by the class sizes, against overconfidence.
@@ -115,31 +113,51 @@ def _calibrate(margin: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return max(float(slope[0]), 0.0), float(slope[1])
 
 
-def fit_ngram_model(
-    documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: int = SAMPLE_ROWS
-) -> NgramModel:
-    """The classifier fitted on at most ``rows`` labelled documents. Without
-    documents of both labels every text gets the only label's probability (1
-    for no labels at all)."""
-    sample = labelled_sample(documents, labels, rows, id_col=id_col, text_col=text_col)
-    shares = sample.select(id_col, "label", _ngram_shares.asNondeterministic()("text").alias("x")).select(id_col, "label", "x.*")
-    table = shares.toArrow().sort_by(id_col)
-    label = table["label"].to_numpy().astype(float)
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The classifier of the labelled texts in ``batches`` as one row."""
+    label: list[int] = []
+    slots, shares = [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
+    sizes: list[int] = []
+    for batch in batches:
+        label += batch["label"].to_pylist()
+        for text in batch["text"]:
+            data = text.as_py().encode()
+            counts = [np.unique(s, return_counts=True) for s in _slots(data, data.split())]
+            slots += [s.astype(np.int32) + i * _TABLE for i, (s, _) in enumerate(counts)]
+            shares += [(n / max(n.sum(), 1)).astype(np.float32) for _, n in counts]
+            sizes.append(sum(len(s) for s, _ in counts))
+    model = _fitted(np.concatenate(slots), np.concatenate(shares), np.array(sizes, np.int64), np.array(label, float))
+    yield pa.RecordBatch.from_pylist([{"weights": model.weights.tobytes(), "bias": model.bias}])
+
+
+def _fitted(slot: np.ndarray, share: np.ndarray, sizes: np.ndarray, label: np.ndarray) -> NgramModel:
     if len(set(label)) < 2:
         return NgramModel(np.zeros((3, _TABLE), np.float32), -50.0 if len(label) and not label[0] else 50.0)
-    slots, parts = table["slot"].combine_chunks(), table["share"].combine_chunks()
-    row = np.repeat(np.arange(len(label), dtype=np.int32), slots.value_lengths().to_numpy())
-    slot, share = slots.flatten().to_numpy(), parts.flatten().to_numpy()
+    row = np.repeat(np.arange(len(label), dtype=np.int32), sizes)
     held = np.arange(len(label)) % 5 == 0
     if len(set(label[held])) < 2 or len(set(label[~held])) < 2:
         held[:] = False
     weights, bias = _fit_weights(slot, share, row, label, ~held)
-    margin = np.bincount(row, weights[slot] * share, len(label)) + bias
+    margin = _margins(weights, slot, share, row, len(label)) + bias
     judged = held if held.any() else ~held
     slope, offset = _calibrate(margin[judged], label[judged])
     return NgramModel((weights * slope).reshape(3, _TABLE).astype(np.float32), slope * bias + offset)
 
 
+def fit_ngram_model(
+    documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: int = SAMPLE_ROWS
+) -> NgramModel:
+    """The classifier fitted on at most ``rows`` labelled documents, in one
+    task that gets this bounded sample. Without documents of both labels every
+    text gets the only label's probability (1 for no labels at all)."""
+    sample = labelled_sample(documents, labels, rows, id_col=id_col, text_col=text_col)
+    fitted = sample.repartition(1).sortWithinPartitions(id_col).select("text", "label").mapInArrow(_fit, "weights binary, bias double")
+    found = fitted.first()
+    if found is None:
+        return _fitted(*(np.zeros(0) for _ in range(4)))
+    return NgramModel(np.frombuffer(found["weights"], np.float32).reshape(3, _TABLE), found["bias"])
+
+
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURES = StructType([*(StructField(name, LongType()) for name in _COUNTS), StructField("quality", FloatType())])
 
