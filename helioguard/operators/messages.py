@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from helioguard.functions.advice import advice_for
@@ -192,3 +192,45 @@ def current_advice(readings: DataFrame) -> DataFrame:
     """(city, event_ts, uv_index, advice): each city's latest reading with
     the advice its own UV level gets, rather than a pooled window mean."""
     return current_uv(readings).withColumn("advice", advice_for(F.col("uv_index")))
+
+
+def advice_changes(readings: DataFrame) -> DataFrame:
+    """(kafka_partition, kafka_offset, city, event_ts, uv_index, advice,
+    previous_advice) of every reading whose advice differs from that of the
+    city's reading just before it in poll-time order, and of each city's first.
+
+    Redelivered records count once; readings without a poll time or a finite
+    UV are passed over. Readings are ordered within a city's day, and days are
+    then linked by their first and last readings, so a city that sends most of
+    the messages still spreads over many tasks.
+    """
+    columns = ("kafka_partition", "kafka_offset", "city", "event_ts", "uv_index", "advice")
+    usable = readings.where(F.col("event_ts").isNotNull() & (F.abs("uv_index") < float("inf")))
+    rated = usable.dropDuplicates(["kafka_partition", "kafka_offset"]).select(
+        "*", utc_day(F.col("event_ts")).alias("day"), advice_for(F.col("uv_index")).alias("advice")
+    )
+    in_day = Window.partitionBy("city", "day").orderBy(*_LATEST_ORDER)
+    within = rated.withColumn("previous_advice", F.lag("advice").over(in_day)).where("advice != previous_advice")
+
+    reading = F.struct(*_LATEST_ORDER, "uv_index", "advice")
+    days = rated.groupBy("city", "day").agg(F.min(reading).alias("first"), F.max(reading)["advice"].alias("last"))
+    before = F.lag("last").over(Window.partitionBy("city").orderBy("day"))
+    firsts = days.select("city", "first.*", before.alias("previous_advice"))
+    changed = firsts.where(F.col("previous_advice").isNull() | (F.col("advice") != F.col("previous_advice")))
+    return within.select(*columns, "previous_advice").unionByName(changed.select(*columns, "previous_advice"))
+
+
+def beside_advice(readings: DataFrame, advice: DataFrame, interval: str = ADVICE_INTERVAL) -> DataFrame:
+    """Every reading beside the mean UV and advice of its arrival window."""
+    placed = readings.withColumn("window_start", F.window("arrival_ts", interval)["start"])
+    return placed.join(advice.drop("window_end"), "window_start").select(
+        "window_start", *(c for c in READING_COLUMNS if c != "arrival_ts"), "avg_uv", "advice"
+    )
+
+
+def message_identity() -> Column:
+    """A hash that is equal for deliveries of one message: those with the same
+    key and value, or without a key those with the same place in the topic."""
+    place = F.concat_ws(":", F.lit("place"), "kafka_partition", "kafka_offset")
+    content = F.concat_ws(":", F.lit("content"), F.length("msg_key"), "msg_key", "msg_value")
+    return F.unhex(F.sha2(F.when(F.col("msg_key").isNull(), place).otherwise(content), 256))

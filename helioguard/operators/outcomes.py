@@ -159,3 +159,26 @@ def outcome_correlation(joined: DataFrame, value: str = "max_uv") -> DataFrame:
         F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs"),
         F.when((F.col("pairs") >= 2) & varies, F.col("_corr")).cast("double").alias("corr"),
     )
+
+
+def rate_regression(territory_year: DataFrame, typed: DataFrame, sex: str = COHORT_SEX) -> DataFrame:
+    """(cancer_group, data_type, pairs, slope, intercept, r2): the
+    least-squares line of the age-standardised rate over a territory-year's
+    mean UV. Pairs need two finite numbers; the line is NULL when either side
+    takes a single value. ``territory_year`` should be cheap to count."""
+    x, y = F.col("avg_uv").cast("double"), F.col("age_standardised_rate")
+    uv = small_side(territory_year.select("territory", "year", "avg_uv"))
+    pairs = typed.where(F.col("sex") == F.lit(sex)).join(uv, ["territory", "year"])
+    stats = (
+        pairs.where((F.abs(x) < float("inf")) & (F.abs(y) < float("inf")))
+        .groupBy("cancer_group", "data_type")
+        .agg(
+            F.count(F.lit(1)).alias("pairs"),
+            F.regr_slope(y, x).alias("slope"),
+            F.regr_intercept(y, x).alias("intercept"),
+            F.regr_r2(y, x).alias("r2"),
+            ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("varies"),
+        )
+    )
+    line = [F.when(F.col("varies"), F.col(c)).alias(c) for c in ("slope", "intercept", "r2")]
+    return stats.select("cancer_group", "data_type", "pairs", *line)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helioguard.functions.parsing import iso_utc_text, parse_iso_utc, plain_number_text
+from helioguard.functions.parsing import iso_utc_text, parse_iso_utc, plain_number_text, utc_day
 from helioguard.schemas import POLLED_CITY
 
 NO_BODY = "no body"
@@ -120,3 +120,23 @@ def encode_messages(flat: DataFrame, city: str = POLLED_CITY) -> DataFrame:
         F.lit(city),
     )
     return flat.select("response_id", iso_utc_text(F.col("polled_at")).alias("msg_key"), value.alias("msg_value"))
+
+
+SKIN_TYPES = range(1, 7)
+
+
+def safe_exposure(responses: DataFrame) -> DataFrame:
+    """(lat, lng, day, skin_type, safe_minutes, responses): the shortest safe
+    exposure time per polled location, UTC day and skin type, and how many
+    responses gave one. Copies of a response count once."""
+    ok = classify_responses(responses).where(F.col("_reason").isNull())
+    minutes = [
+        _json_number(F.try_variant_get("_doc", f"$.result.safe_exposure_time.st{i}", "variant")) for i in SKIN_TYPES
+    ]
+    given = ok.select("response_id", "lat", "lng", utc_day(F.col("polled_at")).alias("day"), F.array(*minutes).alias("minutes"))
+    each = given.dropDuplicates(["response_id"]).select("lat", "lng", "day", F.posexplode("minutes").alias("place", "minutes"))
+    return (
+        each.where("minutes is not null")
+        .groupBy("lat", "lng", "day", (F.col("place") + 1).alias("skin_type"))
+        .agg(F.min("minutes").alias("safe_minutes"), F.count(F.lit(1)).alias("responses"))
+    )

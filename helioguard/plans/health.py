@@ -3,14 +3,17 @@ join with the UV of ``uv_readings``."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helioguard.operators import outcomes as O
 from helioguard.operators import reports as P
-from helioguard.plans.uv_reports import territory_year_sql, typed_readings
+from helioguard.plans.uv_reports import enriched_readings, territory_year_sql, typed_readings
 from helioguard.schemas import COHORT_YEARS
 from helioguard.session import reliable_checkpoint
+from helioguard.sources.sinks import show_report
 from helioguard.sources.tables import load_table
 
 FLAGSHIP_YEAR = 2014
@@ -97,6 +100,29 @@ def uv_melanoma_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     return O.outcome_correlation(both)
 
 
+def rate_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each cancer group's age-standardised rate changes with mean UV."""
+    summary = reliable_checkpoint(P.month_summary(typed_readings(spark, base_dir)))
+    return O.rate_regression(P.territory_year(summary), cancer_typed(spark, base_dir))
+
+
+def batch_previews(spark: SparkSession, base_dir: str, rows: int = 20) -> DataFrame:
+    """Print the first ``rows`` cleaned readings, incidence and mortality rows
+    with all their columns, and return (preview, place, territory, year,
+    uv_index, case_count) of the rows shown."""
+    shown = []
+    for name, df in (
+        ("readings", enriched_readings(spark, base_dir)),
+        ("incidence", incidence(spark, base_dir)),
+        ("mortality", mortality(spark, base_dir)),
+    ):
+        first = reliable_checkpoint(df.limit(rows).coalesce(1).withColumn("place", F.monotonically_increasing_id().cast("int") + 1))
+        show_report(first.orderBy("place").drop("place"), rows)
+        numbers = [(F.col(c) if c in df.columns else F.lit(None)).cast("float").alias(c) for c in ("uv_index", "case_count")]
+        shown.append(first.select(F.lit(name).alias("preview"), "place", "territory", "year", *numbers))
+    return reduce(DataFrame.unionByName, shown)
+
+
 # Expected-result SQL (DuckDB) over the raw tables cancer_stats and uv_readings.
 _INT_TEXT = r"'^[+-]?\d+$'"
 _NUM_TEXT = r"'^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))$'"
@@ -190,3 +216,17 @@ SELECT k.data_type, coalesce(s.pairs, 0) AS pairs,
        CASE WHEN s.pairs >= 2 AND s.x0 <> s.x1 AND s.y0 <> s.y1 THEN s.c END AS corr
 FROM (VALUES ('Incidence'), ('Mortality')) k(data_type) LEFT JOIN s USING (data_type)
 """
+
+RATE_REGRESSION_SQL = f"""
+WITH p AS (
+  SELECT cancer_group, data_type, u.avg_uv AS x, c.age_standardised_rate AS y
+  FROM ({CANCER_TYPED_SQL}) c JOIN ({territory_year_sql()}) u ON c.territory = u.territory AND c.year = u.year
+  WHERE c.sex = 'Persons' AND isfinite(u.avg_uv) AND isfinite(c.age_standardised_rate)
+), s AS (
+  SELECT cancer_group, data_type, count(*) AS pairs, min(x) < max(x) AND min(y) < max(y) AS varies,
+         covar_pop(x, y) / nullif(var_pop(x), 0) AS slope, avg(x) AS mx, avg(y) AS my, corr(x, y) AS c
+  FROM p GROUP BY ALL
+)
+SELECT cancer_group, data_type, pairs, CASE WHEN varies THEN slope END,
+       CASE WHEN varies THEN my - slope * mx END, CASE WHEN varies THEN c * c END FROM s
+"""

@@ -95,6 +95,21 @@ def live_uv_advisory(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.live_advisory(message_stream(spark, base_dir), out, ck)
 
 
+def live_display(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The live job's output: readings beside their window's advice."""
+    return A.live_display(message_stream(spark, base_dir), *_dirs(spark, "live_uv_display"))
+
+
+def readings_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every decoded message exactly once, stored by day."""
+    return A.readings_archive(message_stream(spark, base_dir), *_dirs(spark, "live_readings_archive"))
+
+
+def city_advice_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every moment at which a city's advice changes."""
+    return M.advice_changes(A.decoded_readings(message_stream(spark, base_dir), *_dirs(spark, "city_advice_changes")))
+
+
 # Expected-result SQL (DuckDB) over the raw table uv_messages.
 _ISO_GUARD = r"'^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?Z$'"
 _NUM_GUARD = r"'^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))$'"
@@ -176,3 +191,29 @@ SELECT city, day,
        max(uv_index) AS observed_max_uv
 FROM r GROUP BY city, day
 """
+
+LIVE_DISPLAY_SQL = f"""
+SELECT w.window_start, kafka_partition, kafka_offset, event_ts, uv_index, uv_max_ts, uv_index_max, city, avg_uv, advice
+FROM ({STREAM_READINGS_SQL}) r JOIN ({STREAM_WINDOW_ADVICE_SQL}) w
+  ON r.arrival_ts >= w.window_start AND r.arrival_ts < w.window_end
+"""
+
+# A message without a key is told apart by its place in the topic.
+READINGS_ARCHIVE_SQL = f"""
+SELECT event_ts, uv_index, uv_max_ts, uv_index_max, city, CAST(event_ts AS DATE) AS day FROM (
+  SELECT DISTINCT ON (msg_key, msg_value, CASE WHEN msg_key IS NULL THEN (r.kafka_partition, r.kafka_offset) END) r.*
+  FROM ({STREAM_READINGS_SQL.replace("SELECT kafka_partition", "SELECT msg_key, msg_value, kafka_partition", 1)}) r
+)
+"""
+
+CITY_ADVICE_CHANGES_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT *, {ADVICE_SQL_EXPR.replace('avg_uv', 'uv_index')} AS advice
+  FROM ({STREAM_READINGS_SQL}) WHERE event_ts IS NOT NULL AND isfinite(uv_index)
+), p AS (
+  SELECT *, lag(advice) OVER (PARTITION BY city ORDER BY event_ts, arrival_ts, kafka_partition, kafka_offset) AS previous_advice
+  FROM r
+)
+SELECT kafka_partition, kafka_offset, city, event_ts, uv_index, advice, previous_advice
+FROM p WHERE previous_advice IS NULL OR advice <> previous_advice
+"""

@@ -33,6 +33,11 @@ def message_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.encode_messages(api_flatten(spark, base_dir))
 
 
+def safe_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shortest safe time in the sun per location, day and skin type."""
+    return Q.safe_exposure(responses(spark, base_dir))
+
+
 def uv_poll_publisher(spark: SparkSession, base_dir: str, servers: str | None = None, topic: str = UV_TOPIC) -> DataFrame:
     """Stream the stored responses, publish their messages, and return the
     published records. Without Kafka servers the records go to a topic
@@ -76,3 +81,17 @@ FROM uv_responses
 WHERE body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT'
    OR coalesce(json_type(body, '$.result'), '') <> 'OBJECT'
 """
+
+_SAFE_MINUTES = "json_extract(body, '$.result.safe_exposure_time.st' || skin_type)"
+SAFE_EXPOSURE_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT response_id, lat, lng, CAST(polled_at AS DATE) AS day, body FROM uv_responses
+  WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.result') = 'OBJECT'
+), m AS (
+  SELECT lat, lng, day, CAST(skin_type AS INTEGER) AS skin_type,
+         CASE WHEN json_type({_SAFE_MINUTES}) IN {_NUMBER_TYPES} THEN CAST({_SAFE_MINUTES} AS DOUBLE) END AS minutes
+  FROM r CROSS JOIN range(1, 7) k(skin_type)
+)
+SELECT lat, lng, day, skin_type, min(minutes) AS safe_minutes, count(*) AS responses
+FROM m WHERE minutes IS NOT NULL GROUP BY ALL
+"""

@@ -232,9 +232,9 @@ WHERE ts IS NULL
    OR try_strptime(substr(regexp_replace(ts, '^\s+|\s+$', '', 'g'), 1, 10), '%Y-%m-%d') IS NULL
 """
 
-_READING_TERRITORY = _TERRITORY_CASE
+READING_TERRITORY_SQL = _TERRITORY_CASE
 _NUM = r"'^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))$'"
-_RAW_TYPED = rf"""
+RAW_TYPED_SQL = rf"""
 SELECT ts, lat AS lat_text, lon AS lon_text,
        CASE WHEN regexp_matches(regexp_replace(lat, '^\s+|\s+$', '', 'g'), {_NUM})
             THEN TRY_CAST(regexp_replace(lat, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS lat,
@@ -248,16 +248,16 @@ FROM uv_readings
 """
 
 READING_QUALITY_SQL = f"""
-SELECT {_READING_TERRITORY} AS territory, count(*) AS total_rows,
+SELECT {READING_TERRITORY_SQL} AS territory, count(*) AS total_rows,
        count(*) FILTER (WHERE NOT coalesce(dated, false)) AS undated_rows,
        count(*) FILTER (WHERE coalesce(dated, false) AND uv IS NULL) AS null_uv_rows,
        count(*) FILTER (WHERE coalesce(dated, false) AND uv < 0) AS negative_uv_rows
-FROM ({_RAW_TYPED}) GROUP BY 1
+FROM ({RAW_TYPED_SQL}) GROUP BY 1
 """
 
 STATION_TERRITORY_MAP_SQL = f"""
-SELECT lat_text AS lat, lon_text AS lon, any_value({_READING_TERRITORY}) AS territory, count(*) AS readings
-FROM ({_RAW_TYPED}) GROUP BY lat_text, lon_text
+SELECT lat_text AS lat, lon_text AS lon, any_value({READING_TERRITORY_SQL}) AS territory, count(*) AS readings
+FROM ({RAW_TYPED_SQL}) GROUP BY lat_text, lon_text
 """
 
 STATION_GAPS_SQL = f"""
@@ -276,11 +276,11 @@ FROM g GROUP BY lat, lon, territory
 
 PROTECTION_HOURS_SQL = rf"""
 WITH t AS (
-  SELECT {_READING_TERRITORY} AS territory,
+  SELECT {READING_TERRITORY_SQL} AS territory,
          CAST(try_strptime(substr(regexp_replace(ts, '^\s+|\s+$', '', 'g'), 1, 10), '%Y-%m-%d') AS DATE) AS reading_date,
          CAST(NULLIF(regexp_extract(ts, '^\s*\d{{4}}-\d{{2}}-\d{{2}}[ T](\d{{2}}):\d{{2}}', 1), '') AS INTEGER) AS hour,
          uv
-  FROM ({_RAW_TYPED}) WHERE dated
+  FROM ({RAW_TYPED_SQL}) WHERE dated
 ), h AS (
   SELECT territory, reading_date, CASE WHEN hour <= 23 THEN hour END AS hour,
          max(uv) FILTER (WHERE NOT isnan(uv)) AS max_uv FROM t GROUP BY ALL

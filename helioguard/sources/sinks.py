@@ -55,12 +55,20 @@ def write_table_version(
     Each run writes ``root/version=<label>``; labels sort by time, so the
     newest version is the table's current content and a rerun replaces it
     without appending to it. Earlier versions stay untouched for readers
-    still using them; reading ``root`` itself shows every version with a
-    ``version`` column.
+    still using them. :func:`read_current_version` reads the newest one;
+    reading ``root`` itself shows every version with a ``version`` column.
     """
     return write_table(df, f"{root}/{VERSION_COLUMN}={new_version_name()}", partition_by, rebalance=rebalance)
 
 
+def read_current_version(spark, root: str) -> DataFrame:
+    """The newest version of the table at ``root``, the result of the last
+    run that published one."""
+    versions = spark.read.parquet(root)
+    newest = versions.agg(F.max(VERSION_COLUMN)).first()[0]
+    return versions.where(F.col(VERSION_COLUMN) == F.lit(newest)).drop(VERSION_COLUMN)
+
+
 def compact_table(
     spark,
     table_path: str,

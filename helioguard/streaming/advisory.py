@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helioguard.functions.parsing import utc_day
 from helioguard.operators import messages as M
 from helioguard.schemas import ADVICE_INTERVAL, UV_TOPIC
 from helioguard.sources.kafka import read_uv_topic
@@ -201,6 +202,34 @@ def live_advisory(
     return M.advice_from_sums(sums_log.read(spark, M.window_sums(M.decode_messages(messages), interval=interval).schema))
 
 
+def live_display(messages: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> DataFrame:
+    """Run the live job with each batch printed, and return every reading
+    beside the mean UV and advice of its 21-second window."""
+    advice = live_advisory(messages, out_dir, checkpoint_dir, trigger=trigger, show=True)
+    readings = BatchLog(f"{out_dir}/readings").read(messages.sparkSession, M.decode_messages(messages).schema)
+    return M.beside_advice(readings, advice)
+
+
+def readings_archive(messages: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> DataFrame:
+    """Keep every decoded message once, in a table partitioned by the UTC day
+    of its poll time, and the others in a table of rejects.
+
+    Retries and redeliveries are recognised however late they come, so the
+    query's state keeps a 32-byte hash of every message; for a long-lived
+    archive give the session the RocksDB state store, which holds it on disk.
+    """
+    spark = messages.sparkSession
+    once = M.with_tokens(messages).where("_reason is null").withColumn("_message", M.message_identity()).dropDuplicates(["_message"])
+    rows = M.accepted_rows(once).drop("kafka_partition", "kafka_offset", "arrival_ts").withColumn("day", utc_day(F.col("event_ts")))
+    archive, rejects = AppendTable(f"{out_dir}/readings"), AppendTable(f"{out_dir}/rejects")
+    queries = [
+        start_query(archive.writer(rows).partitionBy("day"), f"{checkpoint_dir}/readings", trigger),
+        start_query(rejects.writer(M.message_rejects(messages)), f"{checkpoint_dir}/rejects", trigger),
+    ]
+    wait_for(queries, trigger)
+    return archive.read(spark, rows.schema)
+
+
 def current_advice(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> DataFrame:
     """Latest reading and its advice per city, upserted into a keyed table."""
     return _keyed_aggregate(M.current_advice(M.decode_messages(messages)), ("city",), out_dir, checkpoint, trigger)

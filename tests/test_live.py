@@ -19,6 +19,9 @@ CASES = [
     (V.stream_current_uv, V.STREAM_CURRENT_UV_SQL),
     (V.stream_daily_max, V.STREAM_DAILY_MAX_SQL),
     (V.stream_city_advice, V.STREAM_CITY_ADVICE_SQL),
+    (V.live_display, V.LIVE_DISPLAY_SQL),
+    (V.readings_archive, V.READINGS_ARCHIVE_SQL),
+    (V.city_advice_changes, V.CITY_ADVICE_CHANGES_SQL),
     (P.api_flatten, P.API_FLATTEN_SQL),
     (P.api_response_rejects, P.API_RESPONSE_REJECTS_SQL),
 ]
