@@ -225,12 +225,14 @@ def near_copy_classes(documents: DataFrame, id_col: str = "doc_id", text_col: st
     mixed = open_.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
     open_ = reliable_checkpoint(open_.join(mixed.select("bucket"), "bucket").select("bucket", "node", "root", "hub"))
     fine = sets.join(open_.select("node").distinct(), "node").select("node", _fine_sketch.asNondeterministic()("set").alias("sketch"))
-    open_ = open_.join(fine, "node")
+    open_ = open_.join(fine, "node").join(texts.select("node", "bands"), "node")
     a, b = open_.alias("a"), open_.alias("b")
     apart = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root"))
     untried = apart & (F.col("a.node") != F.col("a.hub")) & (F.col("b.node") != F.col("b.hub"))
+    # Texts that share several buckets are compared in one of them.
+    once = F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.bucket")
     likely = _likely(F.col("a.sketch"), F.col("b.sketch"), FINE)
-    second = a.join(b, untried & likely).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    second = a.join(b, untried & once & likely).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     links = reliable_checkpoint(links.union(_confirmed(second, sets)))
 
     classes = texts.select("node", "content", "name").join(connected(links), "node", "left")
