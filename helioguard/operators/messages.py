@@ -101,21 +101,29 @@ def window_advice(
     )
 
 
-def window_sums(readings: DataFrame, time_col: str = "arrival_ts", interval: str = ADVICE_INTERVAL) -> DataFrame:
-    """Sum and count of UV per window, for part of the readings. The sums of
-    all parts together give :func:`advice_from_sums`."""
-    return (
-        readings.groupBy(F.window(time_col, interval).alias("_w"))
-        .agg(F.sum(F.col("uv_index").cast("double")).alias("sum_uv"), F.count("uv_index").alias("uv_count"))
-        .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "sum_uv", "uv_count")
+def window_sums(
+    readings: DataFrame,
+    time_col: str = "arrival_ts",
+    by: Sequence[str] = (),
+    interval: str = ADVICE_INTERVAL,
+) -> DataFrame:
+    """Sum and count of UV per window (and ``by`` columns), for part of the
+    readings. Merged with :data:`SUMS_MERGE`, the sums of all parts give
+    :func:`advice_from_sums`."""
+    agg = readings.groupBy(*by, F.window(time_col, interval).alias("_w")).agg(
+        F.sum(F.col("uv_index").cast("double")).alias("sum_uv"), F.count("uv_index").alias("uv_count")
     )
+    window = F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")
+    return agg.select(*by, *window, "sum_uv", "uv_count")
+
+
+SUMS_MERGE = {"sum_uv": F.sum, "uv_count": F.sum}
 
 
 def advice_from_sums(sums: DataFrame) -> DataFrame:
-    """The rows of :func:`window_advice`, merged from partial sums."""
-    mean = F.try_divide(F.sum("sum_uv"), F.sum("uv_count"))
-    merged = sums.groupBy("window_start", "window_end").agg(mean.alias("avg_uv"))
-    return merged.withColumn("advice", advice_for(F.col("avg_uv")))
+    """The rows of :func:`window_advice`, from merged sums."""
+    mean = sums.withColumn("avg_uv", F.try_divide("sum_uv", "uv_count")).drop("sum_uv", "uv_count")
+    return mean.withColumn("advice", advice_for(F.col("avg_uv")))
 
 
 def batch_advice(readings: DataFrame) -> DataFrame:
@@ -158,40 +166,55 @@ def _latest(*value_cols: str) -> Column:
     return F.max(F.struct(*_LATEST_ORDER, *value_cols))
 
 
+def city_latest(readings: DataFrame) -> DataFrame:
+    """(city, latest) with each city's latest reading as a struct, for part of
+    the readings; :data:`LATEST_MERGE` merges parts."""
+    return readings.where(F.col("event_ts").isNotNull()).groupBy("city").agg(_latest("uv_index").alias("latest"))
+
+
+LATEST_MERGE = {"latest": F.max}
+
+
+def uv_from_latest(latest: DataFrame) -> DataFrame:
+    """The rows of :func:`current_uv`, from merged latest readings."""
+    return latest.select("city", F.col("latest.event_ts").alias("event_ts"), F.col("latest.uv_index").alias("uv_index"))
+
+
 def current_uv(readings: DataFrame) -> DataFrame:
     """(city, event_ts, uv_index) of each city's latest reading: the latest
     poll time, ties broken by arrival, then partition and offset. A late
     message never replaces a newer reading."""
-    return (
-        readings.where(F.col("event_ts").isNotNull())
-        .groupBy("city")
-        .agg(_latest("uv_index").alias("_l"))
-        .select("city", F.col("_l.event_ts").alias("event_ts"), F.col("_l.uv_index").alias("uv_index"))
+    return uv_from_latest(city_latest(readings))
+
+
+def city_days(readings: DataFrame) -> DataFrame:
+    """(city, day, latest, observed_max_uv) per UTC day of the poll time, for
+    part of the readings; :data:`DAYS_MERGE` merges parts."""
+    dated = readings.where(F.col("event_ts").isNotNull()).withColumn("day", utc_day(F.col("event_ts")))
+    return dated.groupBy("city", "day").agg(
+        _latest("uv_index_max").alias("latest"), F.max("uv_index").alias("observed_max_uv")
     )
 
 
+DAYS_MERGE = {"latest": F.max, "observed_max_uv": F.max}
+
+
+def max_from_days(days: DataFrame) -> DataFrame:
+    """The rows of :func:`daily_max`, from merged days."""
+    return days.select("city", "day", F.col("latest.uv_index_max").alias("reported_max_uv"), "observed_max_uv")
+
+
 def daily_max(readings: DataFrame) -> DataFrame:
     """(city, day, reported_max_uv, observed_max_uv) per city and UTC day of
     the poll time: the provider's forecast maximum from the day's latest
     reading beside the largest UV actually observed."""
-    return (
-        readings.where(F.col("event_ts").isNotNull())
-        .withColumn("day", utc_day(F.col("event_ts")))
-        .groupBy("city", "day")
-        .agg(_latest("uv_index_max").alias("_l"), F.max("uv_index").alias("observed_max_uv"))
-        .select(
-            "city",
-            "day",
-            F.col("_l.uv_index_max").alias("reported_max_uv"),
-            "observed_max_uv",
-        )
-    )
+    return max_from_days(city_days(readings))
 
 
-def current_advice(readings: DataFrame) -> DataFrame:
-    """(city, event_ts, uv_index, advice): each city's latest reading with
-    the advice its own UV level gets, rather than a pooled window mean."""
-    return current_uv(readings).withColumn("advice", advice_for(F.col("uv_index")))
+def with_own_advice(current: DataFrame) -> DataFrame:
+    """The rows of :func:`current_uv` with the advice that each reading's own
+    UV level gets, rather than a pooled window mean."""
+    return current.withColumn("advice", advice_for(F.col("uv_index")))
 
 
 def advice_changes(readings: DataFrame) -> DataFrame:

@@ -75,16 +75,3 @@ def publish(df: DataFrame, servers: str, topic: str = UV_TOPIC) -> None:
         .option("topic", topic)
         .save()
     )
-
-
-def publish_stream(df: DataFrame, servers: str, checkpoint: str, topic: str = UV_TOPIC, trigger: dict | None = None):
-    """Publish a stream of records to ``topic``; the checkpoint makes a
-    restart resume after the last published batch."""
-    writer = (
-        kafka_records(df)
-        .writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("topic", topic)
-        .option("checkpointLocation", checkpoint)
-    )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from helioguard.functions.parsing import utc_day
@@ -24,15 +24,13 @@ from helioguard.sources.sinks import show_report
 from helioguard.streaming.sinks import (
     AppendTable,
     BatchLog,
-    KeyedTable,
+    MergedTable,
     foreach_batch,
     run_to_completion,
     start_query,
     wait_for,
 )
 
-WINDOW_KEYS = ("window_start",)
-
 
 def _readings_and_rejects_query(
     messages: DataFrame,
@@ -87,21 +85,22 @@ def rejected_messages(messages: DataFrame, out_dir: str, checkpoint: str, trigge
     return sink.read(messages.sparkSession, rejects.schema)
 
 
-def _keyed_aggregate(agg: DataFrame, keys, out_dir: str, checkpoint: str, trigger: dict | None) -> DataFrame:
-    sink = KeyedTable(out_dir, keys)
-    run_to_completion(sink.writer(agg), checkpoint, trigger)
-    return sink.read(agg.sparkSession, agg.schema)
+def _merged_aggregate(
+    messages: DataFrame,
+    partial: Callable[[DataFrame], DataFrame],
+    merges: dict[str, Callable[[str], Column]],
+    out_dir: str,
+    checkpoint: str,
+    trigger: dict | None,
+) -> DataFrame:
+    """Store ``partial`` of each micro-batch's readings and return all of them merged."""
+    table = MergedTable(out_dir, merges)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write(partial(M.decode_messages(batch)), batch_id)
 
-def _window_advice_query(messages, out_dir, checkpoint, time_col, by, lateness, interval, trigger):
-    readings = M.decode_messages(messages)
-    if time_col == "event_ts":
-        readings = readings.where(F.col("event_ts").isNotNull())
-    if lateness:
-        readings = readings.withWatermark(time_col, lateness)
-    agg = M.window_advice(readings, time_col, by, interval)
-    sink = KeyedTable(out_dir, (*by, *WINDOW_KEYS))
-    return start_query(sink.writer(agg), checkpoint, trigger), sink, agg.schema
+    run_to_completion(foreach_batch(messages, write), checkpoint, trigger)
+    return table.read(messages.sparkSession, partial(M.decode_messages(messages)).schema)
 
 
 def window_advice(
@@ -110,20 +109,17 @@ def window_advice(
     checkpoint: str,
     time_col: str = "arrival_ts",
     by: tuple[str, ...] = (),
-    lateness: str | None = None,
     interval: str = ADVICE_INTERVAL,
     trigger: dict | None = None,
 ) -> DataFrame:
-    """Mean UV and advice per window of ``time_col``, kept up to date per
-    window (and per ``by`` columns) in a keyed table.
+    """Mean UV and advice per window of ``time_col`` (and per ``by`` columns).
+    Every message counts in its window however late it comes; messages
+    without that time are left out."""
 
-    Without ``lateness`` every message counts in its window however late it
-    comes, and the state holds every window seen. With it, a watermark lets
-    Spark drop the state of windows older than the lateness allowance.
-    """
-    query, sink, schema = _window_advice_query(messages, out_dir, checkpoint, time_col, by, lateness, interval, trigger)
-    wait_for([query], trigger)
-    return sink.read(messages.sparkSession, schema)
+    def sums(readings: DataFrame) -> DataFrame:
+        return M.window_sums(readings.where(F.col(time_col).isNotNull()), time_col, by, interval)
+
+    return M.advice_from_sums(_merged_aggregate(messages, sums, M.SUMS_MERGE, out_dir, checkpoint, trigger))
 
 
 def watermarked_event_advice(
@@ -146,13 +142,13 @@ def watermarked_event_advice(
 
 
 def current_uv(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> DataFrame:
-    """Latest reading per city, upserted into a keyed table."""
-    return _keyed_aggregate(M.current_uv(M.decode_messages(messages)), ("city",), out_dir, checkpoint, trigger)
+    """Latest reading per city, updated as messages arrive."""
+    return M.uv_from_latest(_merged_aggregate(messages, M.city_latest, M.LATEST_MERGE, out_dir, checkpoint, trigger))
 
 
 def daily_max(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> DataFrame:
     """Reported and observed daily maximum per city, updated as messages arrive."""
-    return _keyed_aggregate(M.daily_max(M.decode_messages(messages)), ("city", "day"), out_dir, checkpoint, trigger)
+    return M.max_from_days(_merged_aggregate(messages, M.city_days, M.DAYS_MERGE, out_dir, checkpoint, trigger))
 
 
 def batch_advice(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> DataFrame:
@@ -188,18 +184,17 @@ def live_advisory(
     printed. Returns the advice table.
     """
     spark = messages.sparkSession
-    sums_log = BatchLog(f"{out_dir}/advice")
+    sums = MergedTable(f"{out_dir}/advice", M.SUMS_MERGE)
 
     def advise(readings: DataFrame, batch_id: int) -> None:
-        # A batch covers few windows, which fit one file.
-        sums_log.write(M.window_sums(readings, interval=interval).coalesce(1), batch_id)
+        sums.write(M.window_sums(readings, interval=interval), batch_id)
         if show:
             show_report(readings)
             show_report(M.batch_advice(readings))
 
     query, _, _ = _readings_and_rejects_query(messages, out_dir, f"{checkpoint_dir}/readings", trigger, advise)
     wait_for([query], trigger)
-    return M.advice_from_sums(sums_log.read(spark, M.window_sums(M.decode_messages(messages), interval=interval).schema))
+    return M.advice_from_sums(sums.read(spark, M.window_sums(M.decode_messages(messages), interval=interval).schema))
 
 
 def live_display(messages: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> DataFrame:
@@ -231,8 +226,8 @@ def readings_archive(messages: DataFrame, out_dir: str, checkpoint_dir: str, tri
 
 
 def current_advice(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> DataFrame:
-    """Latest reading and its advice per city, upserted into a keyed table."""
-    return _keyed_aggregate(M.current_advice(M.decode_messages(messages)), ("city",), out_dir, checkpoint, trigger)
+    """Latest reading and its advice per city, updated as messages arrive."""
+    return M.with_own_advice(current_uv(messages, out_dir, checkpoint, trigger))
 
 
 def run_live_uv_advisory(

@@ -2,21 +2,18 @@
 
 * :class:`AppendTable` is Spark's file sink: rows are appended exactly once,
   tracked by the sink's own log inside the table folder.
-* :class:`KeyedTable` keeps the latest row per key of an aggregate running
-  in update mode. Each micro-batch writes its changed rows into its own
-  ``batch_id=N`` folder, rewriting it if the batch is replayed after a
-  failure; reading takes, per key, the row of the newest batch, starting
-  from the newest periodic snapshot.
+* :class:`MergedTable` keeps an aggregate as partial rows per micro-batch,
+  which are merged on reading and, in growing groups, while the stream runs.
 * :class:`BatchLog` stores each micro-batch's output under its batch id, for
   results that belong to a batch rather than to a key.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.errors import AnalysisException
@@ -48,14 +45,19 @@ def run_to_completion(writer, checkpoint: str, trigger: dict | None = None) -> S
     return query
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _read_if_there(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        # No batch has written anything yet.
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    # Without the path, no batch has written anything yet.
+    found = _read_if_there(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 class AppendTable:
@@ -91,60 +93,69 @@ class BatchLog:
         return _read_or_empty(spark, self.path, full)
 
 
-class KeyedTable:
-    """Latest row per key of an update-mode aggregate.
+class MergedTable:
+    """An aggregate stored as the partial rows of each micro-batch.
 
-    Each micro-batch appends its changed rows to ``path/log/batch_id=N``.
-    Every ``snapshot_every`` batches the batch also writes the latest row
-    of every key so far to ``path/snapshots/snapshot_id=N``, built from the
-    previous snapshot and the batches since. A read takes the newest
-    snapshot and only the batches after it (partition pruning on
-    ``batch_id``), so its cost stays bounded by the number of keys plus the
-    recent changes, however long the stream runs. Nothing is deleted.
-    """
+    ``merges`` gives for each value column the function that merges its
+    partial values (``{"uv_count": F.sum}``); all other columns are keys. Rows
+    count however late they come, and the query needs no state store.
 
-    SNAPSHOT_COLUMN = "snapshot_id"
+    Whenever ``group`` batches are complete, the next batch first stores them
+    merged, likewise ``group`` of these merged parts, and so on. A read opens
+    at most ``group`` folders for each power of ``group`` that the number of
+    batches reaches, and a row is rewritten once for each. A replayed batch
+    replaces its own folder. Nothing else is deleted.
+    """
 
-    def __init__(self, path: str, keys: Sequence[str], snapshot_every: int = 100):
+    def __init__(self, path: str, merges: dict[str, Callable[[str], Column]], group: int = 32):
         self.path = path
-        self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-        self.log = BatchLog(f"{path}/log")
-        self.snapshots = f"{path}/snapshots"
+        self.merges = merges
+        self.group = group
 
-    def writer(self, stream: DataFrame):
-        return stream.writeStream.outputMode("update").foreachBatch(self._write)
-
-    def _write(self, df: DataFrame, batch_id: int) -> None:
-        self.log.write(df, batch_id)
-        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
-            latest = self._latest(df.sparkSession, df.schema, upto=batch_id)
-            latest.write.mode("overwrite").parquet(f"{self.snapshots}/{self.SNAPSHOT_COLUMN}={batch_id}")
-
-    def _newest_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
-        ids = _read_or_empty(
-            spark, self.snapshots, StructType([StructField(self.SNAPSHOT_COLUMN, LongType(), True)])
-        )
-        if upto is not None:
-            ids = ids.where(F.col(self.SNAPSHOT_COLUMN) < upto)
-        return ids.agg(F.max(self.SNAPSHOT_COLUMN)).first()[0]
-
-    def _latest(self, spark: SparkSession, schema: StructType, upto: int | None = None) -> DataFrame:
-        names = [f.name for f in schema.fields]
-        values = [n for n in names if n not in self.keys]
-        rows = self.log.read(spark, schema)
-        base = self._newest_snapshot(spark, upto)
-        if base is not None:
-            rows = rows.where(F.col(BATCH_COLUMN) > base)
-            snap = spark.read.schema(schema).parquet(f"{self.snapshots}/{self.SNAPSHOT_COLUMN}={base}")
-            rows = snap.withColumn(BATCH_COLUMN, F.lit(base).cast("long")).unionByName(rows)
-        if upto is not None:
-            rows = rows.where(F.col(BATCH_COLUMN) <= upto)
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
-        return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*names)
+    def _part(self, first: int, span: int = 1) -> str:
+        return f"{self.path}/{span}_batches/from_{first}"
+
+    def _merged(self, parts: DataFrame) -> DataFrame:
+        keys = [c for c in parts.columns if c not in self.merges]
+        return parts.groupBy(*keys).agg(*(merge(c).alias(c) for c, merge in self.merges.items()))
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        span = self.group
+        while batch_id and batch_id % span == 0:
+            smaller = span // self.group
+            parts = [self._part(first, smaller) for first in range(batch_id - span, batch_id, smaller)]
+            merged = self._merged(df.sparkSession.read.schema(df.schema).parquet(*parts))
+            merged.write.mode("overwrite").parquet(self._part(batch_id - span, span))
+            span *= self.group
+        df.write.mode("overwrite").parquet(self._part(batch_id))
+
+    def parts(self, batches: int) -> list[str]:
+        """The folders that together hold the first ``batches`` batches."""
+        found, first = [], 0
+        # The last batch is read by itself: groups that end with it are not merged yet.
+        while first < batches - 1:
+            span = 1
+            while first % (span * self.group) == 0 and first + span * self.group < batches:
+                span *= self.group
+            found.append(self._part(first, span))
+            first += span
+        return [*found, self._part(first)] if batches else []
+
+    def _batches(self, spark: SparkSession, schema: StructType) -> int:
+        """Number of batches written. They are numbered without gaps, so a
+        few look-ups find the last one and no folder list is read."""
+
+        def missing(batch_id: int) -> bool:
+            return _read_if_there(spark, self._part(batch_id), schema) is None
+
+        bound = 1
+        while not missing(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2, hi=bound - 1, key=missing)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        return self._latest(spark, schema)
+        parts = self.parts(self._batches(spark, schema))
+        return self._merged(spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema))
 
 
 def foreach_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None]):

@@ -17,6 +17,7 @@ from helioguard.sources.kafka import replay_topic
 from helioguard.sources.tables import load_table
 from helioguard.streaming import advisory as A
 from helioguard.streaming.ingest import ingest_uv_files, territory_year_stream
+from helioguard.streaming.sinks import MergedTable
 from tests.compare import assert_same
 
 
@@ -99,20 +100,18 @@ def test_csv_file_ingest_survives_restart(spark, scratch):
     assert_same(agg.collect(), expected_ty.collect())
 
 
-def test_keyed_table_snapshots_give_the_same_latest_rows(spark, sf0001, scratch):
-    from helioguard.streaming.sinks import KeyedTable, run_to_completion
-
-    files = _stage_topic(spark, sf0001, scratch, parts=7)
-    src = f"{scratch}/topic"
-    _land(files, src)
-    stream = replay_topic(spark, src, max_files_per_trigger=1)
-    agg = M.current_uv(M.decode_messages(stream))
-    sink = KeyedTable(f"{scratch}/keyed", ("city",), snapshot_every=2)
-    run_to_completion(sink.writer(agg), f"{scratch}/ck")
-    assert len(glob.glob(f"{scratch}/keyed/snapshots/snapshot_id=*")) == 3
-    expected = M.current_uv(M.decode_messages(load_table(spark, sf0001, "uv_messages")))
-    assert_same(sink.read(spark, agg.schema).collect(), expected.collect())
-    assert "batch_id" not in sink.read(spark, agg.schema).columns
+def test_reads_stay_bounded_after_many_batches(spark, scratch):
+    table = MergedTable(f"{scratch}/merged", {"n": F.sum, "last": F.max}, group=4)
+    batches = 70
+    one = spark.range(1, numPartitions=1)
+    for i in [*range(batches), batches - 1]:  # the last one is replayed
+        rows = one.select((F.lit(i) % 3).alias("key"), F.lit(1).cast("long").alias("n"), F.lit(i).alias("last"))
+        table.write(rows, i)
+    merged = table.read(spark, rows.schema)
+    assert sorted(map(tuple, merged.collect())) == [(0, 24, 69), (1, 23, 67), (2, 23, 68)]
+    # The first 64 batches, the next four, one more, and the last.
+    assert len(merged.inputFiles()) == len(table.parts(batches)) == 4
+    assert max(len(table.parts(n)) for n in range(10_000)) <= 7 * 3 + 1
 
 
 def test_single_batch_advice_is_the_pooled_mean(spark, sf0001, scratch):
