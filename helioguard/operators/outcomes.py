@@ -145,7 +145,8 @@ def outcome_correlation(joined: DataFrame, value: str = "max_uv") -> DataFrame:
     )
     stats = pairs.groupBy("data_type").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.corr("x", "y").alias("_corr"),
+        # F.corr fails on a side that does not vary when ANSI mode is on.
+        F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("_corr"),
         F.min("x").alias("_x0"),
         F.max("x").alias("_x1"),
         F.min("y").alias("_y0"),

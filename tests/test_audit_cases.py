@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from helioguard.functions.csv_fields import csv_field_count, csv_fields
 from helioguard.functions.territory import territory_of
+from helioguard.operators import messages as M
 from helioguard.operators import readings as R
 from helioguard.operators import reports as P
+from helioguard.operators.outcomes import outcome_correlation
 from helioguard.operators.responses import INVALID_JSON, classify_responses
 from helioguard.streaming.sinks import BatchLog
 
@@ -90,3 +92,31 @@ def test_only_a_missing_log_reads_as_empty(spark, scratch):
         file.write("not parquet")
     with pytest.raises(Exception):
         BatchLog(f"{scratch}/broken.parquet").read(spark, schema).count()
+
+
+def test_latest_reading_ties_and_daily_maxima(spark):
+    # Made-up messages: (partition, offset, key, value, arrival).
+    noon, late = "2024-06-01T12:00Z", "2024-06-01T09:00Z"
+    rows = [
+        (0, 1, noon, "5 2024-06-01T11:00Z 8 Arrival", "2024-06-01 12:00:01"),
+        (0, 2, noon, "4 2024-06-01T11:00Z 7 Arrival", "2024-06-01 12:00:02"),
+        (0, 3, late, "9 2024-06-01T11:00Z 6 Arrival", "2024-06-01 23:00:00"),
+        (1, 0, noon, "2 2024-06-01T11:00Z 3 Partition", "2024-06-01 12:00:01"),
+        (0, 9, noon, "1 2024-06-01T11:00Z 9 Partition", "2024-06-01 12:00:01"),
+        (2, 5, noon, "1 2024-06-01T11:00Z 1 Offset", "2024-06-01 12:00:01"),
+        (2, 6, noon, "None 2024-06-01T11:00Z 2 Offset", "2024-06-01 12:00:01"),
+        (2, 7, None, "7 2024-06-01T11:00Z 7 Offset", "2024-06-01 12:00:01"),
+    ]
+    messages = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, msg_key string, msg_value string, arrival string")
+    readings = M.decode_messages(messages.withColumn("arrival_ts", F.col("arrival").cast("timestamp")))
+    assert {r.city: r.uv_index for r in M.current_uv(readings).collect()} == {"Arrival": 4, "Partition": 2, "Offset": None}
+    days = {r.city: (str(r.day), r.reported_max_uv, r.observed_max_uv) for r in M.daily_max(readings).collect()}
+    assert days == {"Arrival": ("2024-06-01", 7, 9), "Partition": ("2024-06-01", 3, 2), "Offset": ("2024-06-01", 2, 1)}
+
+
+def test_correlation_of_known_pairs(spark):
+    rising = [("Incidence", 1.0, 10), ("Incidence", 2.0, 20), ("Incidence", 3.0, 30), ("Incidence", None, 5)]
+    level = [("Mortality", 4.0, 1), ("Mortality", 4.0, 2)]
+    joined = spark.createDataFrame(rising + level, "data_type string, max_uv double, case_count long")
+    got = {r.data_type: (r.pairs, r.corr and round(r.corr, 12)) for r in outcome_correlation(joined).collect()}
+    assert got == {"Incidence": (3, 1.0), "Mortality": (2, None)}
