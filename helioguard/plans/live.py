@@ -84,11 +84,6 @@ def stream_daily_max(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.daily_max(message_stream(spark, base_dir), *_dirs(spark, "stream_daily_max"))
 
 
-def stream_batch_advice(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean UV and advice per processing-time micro-batch."""
-    return A.batch_advice(message_stream(spark, base_dir), *_dirs(spark, "stream_batch_advice"))
-
-
 def live_uv_advisory(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole live job; returns its 21-second advice table."""
     out, ck = _dirs(spark, "live_uv_advisory")
