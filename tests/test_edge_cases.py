@@ -201,7 +201,8 @@ def test_written_hour_and_protection_hours(spark):
     ]
     got = R.protection_hours(spark.createDataFrame(rows, UV_READING_SCHEMA)).collect()
     assert [(r.territory, r.hours_with_readings, r.protection_hours, r.max_uv) for r in got] == [
-        ("New South Wales", 3, 1, 3.0)
+        # The reading without a clock time counts for the day's maximum.
+        ("New South Wales", 3, 1, 9.0)
     ]
 
 
