@@ -2,14 +2,16 @@
 
 A passage that repeats a notice compresses better when the notice is given to
 the compressor as a dictionary. Every passage around a licence word is
-compressed once with each known notice; the notices that save most are then
-confirmed, in that order, by the exact words in which the passage differs.
+compressed with the known notices; those that save enough are aligned with it
+word by word. Where several notices fit one place, the one that saves most of
+that place wins. Short names of licences must stand there exactly.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from difflib import SequenceMatcher
 
 import pyarrow as pa
@@ -21,35 +23,57 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from helioguard.llm.license_texts import NOTICES
 
 _MENTION = re.compile(
-    r"licen[cs]e|permission|redistribution|rights\s+reserved|creative\s+commons|\bcc\s+by|\bcc0\s|\bgnu\s|public\s+domain",
+    r"licen[cs]e|permission|redistribution|rights\s+reserved|creative\s+commons|\bcc\s+by|\bcc0\s|\bgnu\s|public\s+domain"
+    r"|waived\s+all\s+copyright",
     re.I,
 )
 # One of these is in every mention; most texts have none and are done at once.
-_HINTS = ("license", "licence", "permission", "redistribution", "reserved", "commons", "cc", "gnu", "public")
+_HINTS = ("license", "licence", "permission", "redistribution", "reserved", "commons", "cc", "gnu", "public", "waived")
 _WORD = re.compile(r"[^\W_]+")
-# Least share of its own compressed size that a long notice must save. Short
-# ones save a few bytes at most, so they are only put in order by it.
+# Least share of its own compressed size that a long notice must save.
 LEAST_SAVING = 0.25
-# Share of a notice's words that may differ; a short notice has none to spare.
+# Share of a notice's words that may differ; a short name has none to spare.
 DIFFERENT_WORDS = 0.1
+# Words that tell licences of one family apart, as numbers tell versions.
+_TELLING = frozenset("affero lesser noncommercial noderivatives noderivs sharealike".split())
 
 
 def _words(text: str) -> list[str]:
     return [word.lower() for word in _WORD.findall(text)]
 
 
+def _has_digit(word: str) -> bool:
+    return any(map(str.isdigit, word))
+
+
+@dataclass(frozen=True)
+class _Notice:
+    license: str
+    words: list[str]
+    # Words without which a text does not name this licence and version.
+    needed: frozenset[str]
+    packed: zstandard.ZstdCompressor
+    size: int
+
+
 class NoticeMatcher:
     """Compressors and words of the known notices."""
 
     def __init__(self, notices: dict[str, tuple[str, ...]] = NOTICES):
         self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
-        self.notices = []
+        self.long: list[_Notice] = []
+        self.short: dict[str, list[_Notice]] = {}
         for name, wordings in notices.items():
             for text in wordings:
-                data = text.lower().encode()
+                data, words = text.lower().encode(), _words(text)
                 own = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
                 packed = zstandard.ZstdCompressor(level=3, dict_data=own, write_content_size=False)
-                self.notices.append((name, _words(text), packed, len(self.plain.compress(data))))
+                needed = frozenset(word for word in words if word in _TELLING or _has_digit(word))
+                notice = _Notice(name, words, needed, packed, len(self.plain.compress(data)))
+                if len(words) * DIFFERENT_WORDS < 1:
+                    self.short.setdefault(words[0], []).append(notice)
+                else:
+                    self.long.append(notice)
         # Characters on both sides of a mention that can belong to its notice.
         self.reach = 2 * max((len(t) for wordings in notices.values() for t in wordings), default=0)
 
@@ -68,12 +92,23 @@ class NoticeMatcher:
         if start >= 0:
             yield start, text[start:end]
 
-    def _ranked(self, passage: str) -> list[tuple[float, str, list[str]]]:
-        """Notices by the share of their size that they save, largest first."""
-        data = passage.lower().encode()
+    def _likely(self, passage: str, words: list[str]) -> Iterator[_Notice]:
+        """Long notices that save enough of their own size in the passage."""
+        data, known = passage.lower().encode(), set(words)
         size = len(self.plain.compress(data))
-        ranked = [((size - len(packed.compress(data))) / own, name, words) for name, words, packed, own in self.notices]
-        return sorted((x for x in ranked if x[0] >= LEAST_SAVING or len(x[2]) * DIFFERENT_WORDS < 1), reverse=True)
+        for notice in self.long:
+            if notice.needed <= known and size - len(notice.packed.compress(data)) >= LEAST_SAVING * notice.size:
+                yield notice
+
+    def _fitting(self, passage: str, words: list[str]) -> Iterator[tuple[_Notice, int, int, int]]:
+        """Every notice that fits a place: it, the place and the number of different words."""
+        for notice in self._likely(passage, words):
+            for place in _places(words, notice):
+                yield notice, *place
+        for i, word in enumerate(words):
+            for notice in self.short.get(word, ()):
+                if words[i : i + len(notice.words)] == notice.words:
+                    yield notice, i, i + len(notice.words), 0
 
     def find(self, text: str | None) -> list[dict]:
         """Notices in the text: licence, start and end (code points), and the
@@ -82,35 +117,45 @@ class NoticeMatcher:
         for offset, passage in self.passages(text or ""):
             at = [(m.start(), m.end()) for m in _WORD.finditer(passage)]
             words = [passage[a:b].lower() for a, b in at]
+            fitting = []
+            for notice, first, last, different in self._fitting(passage, words):
+                data = passage[at[first][0] : at[last - 1][1]].lower().encode()
+                saved = len(self.plain.compress(data)) - len(notice.packed.compress(data))
+                # A notice that holds more than the place saves as much as the right one.
+                present = len(notice.words) - different
+                fitting.append((saved * present / len(notice.words), present, notice.license, first, last, different))
             taken = [False] * len(words)
-            for _, name, notice in self._ranked(passage):
-                for first, last, different in _places(words, notice):
-                    if not any(taken[first:last]):
-                        taken[first:last] = [True] * (last - first)
-                        found.append(
-                            {"license": name, "start": offset + at[first][0], "end": offset + at[last - 1][1], "different": different}
-                        )
+            for _, _, name, first, last, different in sorted(fitting, reverse=True):
+                if not any(taken[first:last]):
+                    taken[first:last] = [True] * (last - first)
+                    found.append({"license": name, "start": offset + at[first][0], "end": offset + at[last - 1][1], "different": different})
         return sorted(found, key=lambda x: x["start"])
 
 
-def _places(words: list[str], notice: list[str]) -> Iterator[tuple[int, int, int]]:
-    """Where the notice stands in the words, and how many words differ."""
-    n, allowed = len(notice), int(len(notice) * DIFFERENT_WORDS)
-    if not allowed:
-        yield from ((i, i + n, 0) for i in range(len(words) - n + 1) if words[i : i + n] == notice)
-        return
+def _places(words: list[str], notice: _Notice) -> Iterator[tuple[int, int, int]]:
+    """Where the long notice stands in the words, and how many words differ."""
+    n, allowed = len(notice.words), int(len(notice.words) * DIFFERENT_WORDS)
+    matcher = SequenceMatcher(None, words, notice.words, autojunk=False)
     begin = 0
     while len(words) - begin >= n - allowed:
-        same = SequenceMatcher(None, words[begin:], notice, autojunk=False).find_longest_match()
+        same = matcher.find_longest_match(begin, len(words))
         if same.size < n // (allowed + 1):
             return
-        first = max(begin, begin + same.a - same.b)
-        last = min(len(words), first + n)
-        pairs = SequenceMatcher(None, words[first:last], notice, autojunk=False).get_matching_blocks()
-        different = n - sum(block.size for block in pairs)
-        if different <= allowed:
-            yield first, last, different
-        begin = max(last, begin + same.a + same.size)
+        place = _aligned(words, notice, max(begin, same.a - same.b), min(len(words), same.a - same.b + n))
+        if place and place[2] <= allowed:
+            yield place
+        begin = max(place[1] if place else 0, same.a + same.size)
+
+
+def _aligned(words: list[str], notice: _Notice, first: int, last: int) -> tuple[int, int, int] | None:
+    """The part of a stretch that the notice covers, and how many of its words
+    differ there; None if the stretch names another licence or version."""
+    blocks = SequenceMatcher(None, words[first:last], notice.words, autojunk=False).get_matching_blocks()[:-1]
+    present = {word for block in blocks for word in notice.words[block.b : block.b + block.size]}
+    start, end = first + blocks[0].a, first + blocks[-1].a + blocks[-1].size
+    if not notice.needed <= present or not _TELLING.intersection(words[start:end]) <= notice.needed:
+        return None
+    return start, end, len(notice.words) - sum(block.size for block in blocks)
 
 
 _FOUND = ArrayType(
