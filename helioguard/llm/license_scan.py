@@ -136,15 +136,22 @@ def _places(words: list[str], notice: _Notice) -> Iterator[tuple[int, int, int]]
     """Where the long notice stands in the words, and how many words differ."""
     n, allowed = len(notice.words), int(len(notice.words) * DIFFERENT_WORDS)
     matcher = SequenceMatcher(None, words, notice.words, autojunk=False)
-    begin = 0
-    while len(words) - begin >= n - allowed:
-        same = matcher.find_longest_match(begin, len(words))
+    # The longest match can be that of a later copy or of a mere quote, so the
+    # words on both of its sides are searched too.
+    stretches = [(0, len(words))]
+    while stretches:
+        begin, end = stretches.pop()
+        if end - begin < n - allowed:
+            continue
+        same = matcher.find_longest_match(begin, end)
         if same.size < n // (allowed + 1):
-            return
-        place = _aligned(words, notice, max(begin, same.a - same.b), min(len(words), same.a - same.b + n))
+            continue
+        place = _aligned(words, notice, max(begin, same.a - same.b), min(end, same.a - same.b + n))
+        first, last = same.a, same.a + same.size
         if place and place[2] <= allowed:
             yield place
-        begin = max(place[1] if place else 0, same.a + same.size)
+            first, last = place[:2]
+        stretches += [(begin, first), (last, end)]
 
 
 def _aligned(words: list[str], notice: _Notice, first: int, last: int) -> tuple[int, int, int] | None:
