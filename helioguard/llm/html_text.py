@@ -4,7 +4,8 @@ The first pass labels each block from its length, its share of stop words
 and its share of link text; blocks inside page furniture (menus, adverts,
 comment threads, forms) are dropped by their elements. The second pass gives
 every short, undecided block the label of its nearest decided neighbour in
-the same part of the page.
+the same part of the page. Stop words only count against a block where the
+page's language is one of those listed.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from helioguard.llm.words import UNSPACED
+
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     """
@@ -45,6 +48,10 @@ _FURNITURE_NAMES = frozenset(
     replies reply search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget
     """.split()
 )
+# Of these, the names of reader comments, each of which can be an article element.
+_COMMENT_NAMES = frozenset(("comment", "comments", "disqus", "replies", "reply"))
+# First words of names that tell what stands beside an element, not what it is.
+_BESIDE = frozenset(("has", "no", "with", "without"))
 _BLOCKS = frozenset(
     """
     address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
@@ -67,35 +74,54 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s>=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _EDGE = ".,;:!?\"'()[]«»¿¡|"
 
+_UNSPACED = re.compile(f"[{UNSPACED}]")
+_LATIN = re.compile(r"[A-Za-z\u00c0-\u024f]")
+_LETTER = re.compile(r"[^\W\d_]")
+
 SHORT_WORDS = 10
 LINK_SHARE = 0.5
 STOP_SHARE = 0.2
+# Least share of stop words in all long blocks of a page in a listed language.
+LISTED_SHARE = 0.1
 
 
 def _is_furniture(tag: str, attributes: str) -> bool:
-    if tag in _FURNITURE:
-        return True
-    if len(attributes) < 4:
-        return False
-    if _HIDDEN.search(attributes):
-        return True
+    """Whether the element is page furniture by its meaning, or hidden."""
+    return tag in _FURNITURE or (len(attributes) >= 4 and _HIDDEN.search(attributes) is not None)
+
+
+def _furniture_names(tag: str, attributes: str) -> set[str]:
+    """Words in the element's names that mark page furniture."""
+    found: set[str] = set()
+    if len(attributes) < 4 or tag in ("html", "body"):
+        return found
     for match in _NAMES.finditer(attributes):
-        value = (match[1] or match[2] or match[3] or "").lower()
-        if any(word in _FURNITURE_NAMES for word in re.split(r"[^a-z]+", value)):
-            return tag not in ("html", "body")
-    return False
+        for name in (match[1] or match[2] or match[3] or "").lower().split():
+            words = re.split(r"[^a-z]+", name)
+            # "content-sidebar" is a layout of both.
+            if words[0] not in _BESIDE and not ("sidebar" in words and "content" in words):
+                found.update(_FURNITURE_NAMES.intersection(words))
+    return found
 
 
-def _blocks(page: str) -> list[tuple[str, float, int]]:
+def _blocks(page: str, holders: frozenset[int] = frozenset()) -> list[tuple[str, float, int]]:
     """Text, share of link text and article number (0: outside) of every
-    block that is not inside page furniture."""
+    block that is not inside page furniture.
+
+    An element that is or holds an article is no furniture, whatever its name.
+    These are known at the end, by where they start, and the page is then read
+    again with them as ``holders``.
+    """
     blocks: list[tuple[str, float, int]] = []
     pieces: list[str] = []
     linked = 0
     in_link = False
     # Open elements as (tag, is furniture, number of the article around it).
     open_tags: list[tuple[str, bool, int]] = []
-    dropped, article, articles = False, 0, 0
+    # Of each open element, where it starts and the words that make it furniture by name.
+    named: list[tuple[int, set[str]]] = []
+    held: set[int] = set()
+    dropped, article, articles, seen = False, 0, 0, False
 
     def flush() -> None:
         nonlocal pieces, linked
@@ -129,45 +155,72 @@ def _blocks(page: str) -> list[tuple[str, float, int]]:
                 flush()
                 for depth in range(len(open_tags) - 1, -1, -1):
                     if open_tags[depth][0] == tag:
-                        del open_tags[depth:]
+                        del open_tags[depth:], named[depth:]
                         break
                 _, dropped, article = open_tags[-1] if open_tags else ("", False, 0)
-        elif tag in _BLOCKS or _is_furniture(tag, attributes):
+        elif (names := _furniture_names(tag, attributes)) or tag in _BLOCKS or _is_furniture(tag, attributes):
             flush()
             if tag in _VOID or attributes.endswith("/>"):
                 continue
             if open_tags and open_tags[-1][0] in _SELF_CLOSING and (tag == open_tags[-1][0] or open_tags[-1][0] == "p"):
                 open_tags.pop()
+                named.pop()
                 _, dropped, article = open_tags[-1] if open_tags else ("", False, 0)
             # An article's own header holds its headline beside dates and authors.
             headline = tag in _HEADINGS and article and [x[0] for x in open_tags[-1:]] == ["header"]
-            dropped = False if headline else dropped or _is_furniture(tag, attributes)
+            by_name = bool(names) and match.start() not in holders
+            dropped = False if headline else dropped or by_name or _is_furniture(tag, attributes)
+            if tag in _ARTICLE:
+                # Reader comments after an article can be articles too, and stay furniture.
+                held.update(at for at, words in named if words and not (seen and words <= _COMMENT_NAMES))
+                held.update([match.start()] if names else [])
+                seen = seen or tag == "article"
             if tag in _ARTICLE and not dropped and not article:
                 articles += 1
                 article = articles
             open_tags.append((tag, dropped, article))
+            named.append((match.start(), names))
     add(page[position:])
     flush()
-    return blocks
+    return _blocks(page, frozenset(held)) if held and not holders else blocks
+
+
+def _stop_words(words: list[str]) -> int:
+    return sum(word.strip(_EDGE) in STOP_WORDS for word in words)
 
 
-def _first_pass(text: str, link_share: float, article: int) -> bool | None:
-    """True for main text, False for the rest, None for undecided."""
+def _in_listed_language(blocks: list[tuple[str, float, int]]) -> bool:
+    """Whether the page's long blocks have the stop words of a listed language."""
+    texts = [text.lower().split() for text, link_share, _ in blocks if link_share <= LINK_SHARE]
+    long = [words for words in texts if len(words) >= SHORT_WORDS]
+    return sum(map(_stop_words, long)) >= LISTED_SHARE * sum(map(len, long))
+
+
+def _first_pass(text: str, link_share: float, article: int, listed: bool) -> bool | None:
+    """True for main text, False for the rest, None for undecided. ``listed``
+    tells whether the page's language has stop words in the list."""
     if link_share > LINK_SHARE:
         return False
     words = text.lower().split()
-    if len(words) < SHORT_WORDS:
+    if len(words) < SHORT_WORDS and (text.isascii() or len(_UNSPACED.findall(text)) < 2 * SHORT_WORDS):
         return None
-    stops = sum(word.strip(_EDGE) in STOP_WORDS for word in words) / len(words)
-    if article or stops >= STOP_SHARE:
+    if article:
+        return True
+    stops = _stop_words(words) / len(words)
+    if stops >= STOP_SHARE:
         return True
-    return None if stops else False
+    if stops:
+        return None if listed else True
+    # Without stop words to go by, a long text that is not made of links is main text.
+    letters = len(_LETTER.findall(text))
+    return letters > 0 and (not listed or 2 * len(_LATIN.findall(text)) < letters)
 
 
 def main_text(page: str | None) -> str:
     """The main text of one page, one line per block; empty for none."""
     blocks = _blocks(page or "")
-    labels = [_first_pass(*block) for block in blocks]
+    listed = _in_listed_language(blocks)
+    labels = [_first_pass(*block, listed) for block in blocks]
     before: list[tuple[int, bool] | None] = []
     last: dict[int, tuple[int, bool]] = {}
     for i, (_, _, article) in enumerate(blocks):

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 
+# Characters of scripts that put no spaces between words (Thai, Lao, Tibetan,
+# Burmese, Khmer, kana, Han), as the inside of a character class.
+UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+
 _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
