@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from helioguard.llm.words import UNSPACED
 from helioguard.operators.joins import small_side
 from helioguard.session import reliable_checkpoint
 
@@ -27,8 +28,9 @@ _KEYS = 1 << 62
 
 
 def count_words(text: str | Column) -> Column:
-    """Words between white space, as the size of a document in tokens."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
+    """Words between white space, as the size of a document in tokens. In
+    scripts without such spaces every character counts as a word."""
+    return F.coalesce(F.regexp_count(text, F.lit(rf"[^\s{UNSPACED}]+|[{UNSPACED}]")), F.lit(0)).cast("long")
 
 
 def find_exponent(totals: DataFrame, target_entropy: float = TARGET_ENTROPY, most_repeats: float = MOST_REPEATS) -> float:

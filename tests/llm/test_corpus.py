@@ -67,6 +67,17 @@ def test_mix_reaches_its_weights(spark):
     assert all(abs(t / total - w) < 0.01 for t, w in tokens.values())
 
 
+def test_mix_counts_text_without_spaces(spark):
+    texts = [("a", "one two, three"), ("b", "漢字かな"), ("c", "ภาษา word 漢𠀀 x"), ("d", "한국어 слово é"), ("e", " \n"), ("f", None)]
+    docs = spark.createDataFrame(texts, "source string, text string")
+    counts = {r.source: r.n for r in docs.select("source", source_mixing.count_words("text").alias("n")).collect()}
+    assert counts == {"a": 3, "b": 4, "c": 8, "d": 3, "e": 0, "f": 0}
+    # Two sources of equal size, one of them in a script without spaces.
+    rows = [(i, "spaced" if i % 2 else "unspaced", "word " * 50 if i % 2 else "漢" * 50) for i in range(40)]
+    plan = source_mixing.source_plan(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert [(r.weight, r.passes) for r in plan.collect()] == [(0.5, 1.0)] * 2
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     assert near_copies.drop_near_copies(docs).count() == 0
