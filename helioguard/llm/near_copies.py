@@ -32,7 +32,8 @@ from helioguard.session import reliable_checkpoint
 SHINGLE = 5
 SIMILAR = 0.8
 # With four coordinates a band, texts of similarity 0.8 share none of 24 bands
-# once in 300,000 pairs.
+# once in 300,000 pairs. With what the comparison of signatures refuses, one
+# such pair in 270,000 is missed.
 BANDS, ROWS = 24, 4
 COORDINATES = BANDS * ROWS
 # Coordinates of the finer signatures that texts of one bucket are compared by.
@@ -139,11 +140,17 @@ def _content(text_col: str) -> Column:
     return F.unhex(F.md5(F.col(text_col)))
 
 
+def least_agreement(size: int) -> float:
+    """Fewest equal values of two signatures that get a full comparison: 5.5
+    standard deviations less than texts of similarity 0.8 have on average, so
+    that this refuses fewer of them than the bands miss."""
+    return size * SIMILAR - 5.5 * math.sqrt(size * SIMILAR * (1 - SIMILAR))
+
+
 def _likely(a: Column, b: Column, size: int) -> Column:
-    """Whether two signatures agree well enough for a full comparison: at most
-    four standard deviations less than those of similar texts."""
+    """Whether two signatures agree well enough for a full comparison."""
     same = F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-    return same >= size * SIMILAR - 4 * math.sqrt(size * SIMILAR * (1 - SIMILAR))
+    return same >= least_agreement(size)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:

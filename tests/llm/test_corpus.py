@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import numpy as np
@@ -23,6 +24,16 @@ def test_signatures_estimate_weighted_similarity():
     assert abs(np.mean(errors)) < 0.02
 
 
+def test_signatures_refuse_fewer_pairs_than_the_bands():
+    p = near_copies.SIMILAR
+    missed = (1 - p**near_copies.ROWS) ** near_copies.BANDS
+    for n in (near_copies.COORDINATES, near_copies.FINE):
+        refused = sum(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(math.ceil(near_copies.least_agreement(n))))
+        assert refused < missed / 5
+        missed += refused
+    assert missed < 1 / 270_000
+
+
 def test_near_copies_match_brute_force(spark):
     r = np.random.default_rng(1)
     texts: list[str | None] = []
