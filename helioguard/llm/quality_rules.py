@@ -29,7 +29,7 @@ MOST_REPEATED_PERCENT = 50
 # Lowest calibrated probability of good quality that is kept.
 KEEP_FROM = 0.2
 # Most labelled documents that the classifier is fitted on.
-SAMPLE_ROWS = 1500
+SAMPLE_ROWS = 5000
 
 _BITS = 16
 _TABLE = 1 << _BITS
