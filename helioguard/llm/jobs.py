@@ -1,9 +1,10 @@
-"""Corpus jobs over a folder of tables ``documents``, ``pages``, ``labels``
-and ``benchmark``: each takes (spark, folder) and returns its whole result."""
+"""Corpus jobs over a folder of tables ``documents``, ``pages``, ``labels``,
+``benchmark`` and ``embeddings``: each takes (spark, folder) and returns its whole result."""
 
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 from helioguard.llm import (
     attention_quality,
     decontaminate,
+    embedding_whitening,
     html_text,
     license_scan,
+    line_dedup,
+    merkle_tree,
     near_copies,
     quality_rules,
     secret_scan,
@@ -103,3 +107,34 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of near copies that every document belongs to."""
     return near_copies.near_copy_classes(load_table(spark, sf_dir, "documents")).select("doc_id", "class_id")
+
+
+def document_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place in a Merkle tree of the corpus, and whether its
+    proof accepts a received copy. To show that the proofs notice a change, the
+    copy of every third document has its capital letters in lower case."""
+    documents = load_table(spark, sf_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    columns = ("doc_id", "source", "lang", "n_chars")
+    leaf = merkle_tree.row_digest(*columns, "text")
+    received = F.when(changed, merkle_tree.row_digest(*columns, small))
+    proofs = merkle_tree.with_proofs(documents.withColumn("received", received), leaf, keep=("received",))
+    folded = merkle_tree.folded_root(F.coalesce("row.received", "leaf"), F.col("proof"))
+    return proofs.select(
+        "row.doc_id", "leaf", "subroot", "root", merkle_tree.siblings_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def unshared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines it shares with earlier ones."""
+    kept = line_dedup.drop_shared_lines(load_table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main components of every embedding, uncorrelated and of unit variance."""
+    vectors = load_table(spark, sf_dir, "embeddings")
+    fitted = embedding_whitening.fit_whitening(vectors)
+    error = embedding_whitening.identity_error(vectors, fitted)
+    return embedding_whitening.whiten(vectors, fitted).withColumn("identity_error", F.lit(error))
