@@ -28,21 +28,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
 
 END_OF_TEXT = 2
-# Encodings of distinct words that a Python worker keeps over all its tasks,
-# and words encoded at a time.
-_KEPT_WORDS = 500_000
-_BATCH_WORDS = 2000
-# White space that keeps a text from being encoded word by word.
-_RARE_SPACE = re.compile(r"\s\s|[^\S \n]| \Z")
-
-
-class WordEncoder:
-    """Encodes texts with a byte-level tokenizer, each distinct word once.
-
-    Such a tokenizer splits a text before every single space and around every
-    single line break, and encodes the pieces on their own. Distinct pieces
-    are encoded together, with line breaks between them, and kept. A text
-    with other white space is encoded whole.
+# Encodings of distinct pieces that a Python worker keeps over all its tasks.
+_KEPT_PIECES = 1_000_000
+# Latin and Cyrillic letters alone, of which a tokenizer makes one word.
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481\u048a-\u052f"
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+# Such a word, or any other text without white space, each with the space
+# before it; white space up to the last one before a word; and that last one
+# where it is no space.
+_PIECE = re.compile(rf" ?[{_LETTERS}]+(?=[\s.,]|\Z)| ?\S+|\s+(?!\S)|\s")
+# Control characters that Python and tokenizers don't both take for white space.
+_UNCLEAR_SPACE = re.compile("[\x1c-\x1f\x85\u180e]")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The visible character that byte-level vocabularies write for each byte:
+    itself where it has one in Latin-1, else one from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+class WordEncoder(dict[str, bytes]):
+    """Encodes texts with a byte-level tokenizer, each distinct piece once.
+
+    Such a tokenizer cuts a text into words with the space before them and
+    into stretches of other white space, and encodes each piece on its own.
+    This keeps the ids of the pieces met so far, as little-endian integers of
+    ``type``. Plain words go straight to the tokenizer's model.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int = END_OF_TEXT):
@@ -51,48 +64,32 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.type = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
-        self.fixed = {"\n": self._whole("\n"), ".": self._whole("."), ",": self._whole(","), "": b""}
-        self.known: dict[str, bytes] = dict(self.fixed)
+        size = max(self.tokenizer.get_vocab_size(), end_id + 1)
+        self.type = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.ids = [i.to_bytes(self.type.itemsize, "little") for i in range(size)]
+        self.letters = _byte_letters()
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
 
-    def _learn(self, new: set[str]) -> None:
-        ended = [w for w in new if w[-1] in ".," and w[-2:-1].isalnum()]
-        words = list(new.difference(ended).union(w[:-1] for w in ended).difference(self.known))
-        size, line_break = self.type.itemsize, np.frombuffer(self.fixed["\n"], self.type)[0]
-        for i in range(0, len(words), _BATCH_WORDS):
-            some = words[i : i + _BATCH_WORDS]
-            ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(some)], add_special_tokens=False)[0].ids, self.type)
-            cuts = np.flatnonzero(ids == line_break).tolist()
-            data = ids.tobytes()
-            spans = zip(some, [0, *(c + 1 for c in cuts)], [*cuts, len(ids)])
-            self.known.update((word, data[size * a : size * b]) for word, a, b in spans)
-        self.known.update((w, self.known[w[:-1]] + self.fixed[w[-1]]) for w in ended)
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """The ids of each text as little-endian integers of ``type``."""
-        for i in range(0, len(texts), 500):
-            pieces = [self._pieces(text or "") for text in texts[i : i + 500]]
-            if len(self.known) > _KEPT_WORDS:
-                self.known = dict(self.fixed)
-            self._learn({w for words in pieces if words for w in words}.difference(self.known))
-            for text, words in zip(texts[i : i + 500], pieces):
-                yield self._whole(text or "") if words is None else b"".join(map(self.known.__getitem__, words))
-
-    @staticmethod
-    def _pieces(text: str) -> list[str] | None:
-        if _RARE_SPACE.search(text):
-            return None
-        # A word keeps the space before it; line breaks are pieces of their own.
-        pieces: list[str] = []
-        for line in text.split("\n"):
-            first, *rest = line.split(" ")
-            pieces.append(first)
-            pieces += [" " + word for word in rest]
-            pieces.append("\n")
-        return pieces[:-1]
+    def __missing__(self, piece: str) -> bytes:
+        if _PLAIN_WORD.fullmatch(piece):
+            tokens = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
+            encoded = b"".join([self.ids[token.id] for token in tokens])
+        else:
+            encoded = self._whole(piece)
+        self[piece] = encoded
+        return encoded
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of the text as little-endian integers of ``type``."""
+        if not text:
+            return b""
+        if _UNCLEAR_SPACE.search(text):
+            return self._whole(text)
+        if len(self) > _KEPT_PIECES:
+            self.clear()
+        return b"".join(map(self.__getitem__, _PIECE.findall(text)))
 
 
 @lru_cache(maxsize=1)
@@ -144,7 +141,7 @@ def write_tokens(
                 store.create_dir(base, recursive=True)
                 tokens = store.open_output_stream(f"{base}/{name}.{encoder.type.name}")
             ids.append(batch.select(["id"]))
-            for encoded in encoder.encode(batch["text"].to_pylist()):
+            for encoded in map(encoder.encode, batch["text"].to_pylist()):
                 tokens.write(encoded + end)
                 offsets.append(offsets[-1] + len(encoded) // encoder.type.itemsize + 1)
         if encoder is not None:

@@ -66,7 +66,7 @@ def test_proofs_match_a_plain_tree(spark, sf001, table):
     assert {r.verified for r in got} == {True, False}
 
 
-@pytest.mark.parametrize("sizes", [[1], [8], [9, 1], [1, 64, 512], [513, 2], [1030] + [1] * 9])
+@pytest.mark.parametrize("sizes", [[1], [1030, 513, 512, 65, 64, 9, 8, 7, 1, 1]])
 def test_trees_of_any_size(spark, tmp_path, sizes):
     rows = [
         {"doc_id": 1000 * g + i, "source": None, "lang": None if g == 0 else f"l{g}", "n_chars": i, "text": "Ä b" * (i % 3)}
