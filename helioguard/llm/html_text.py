@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,7 +40,7 @@ STOP_WORDS = frozenset(
 # Elements whose content is never page text.
 _SILENT = "script|style|title|noscript|template|svg|iframe|object|select|button|textarea|canvas|audio|video"
 # Elements that hold page furniture by their meaning.
-_FURNITURE = frozenset(("nav", "header", "footer", "aside", "form", "dialog", "menu"))
+_FURNITURE = frozenset(("nav", "header", "footer", "aside", "dialog", "menu"))
 # Words in class, id or role that mark page furniture.
 _FURNITURE_NAMES = frozenset(
     """
@@ -50,8 +52,19 @@ _FURNITURE_NAMES = frozenset(
 )
 # Of these, the names of reader comments, each of which can be an article element.
 _COMMENT_NAMES = frozenset(("comment", "comments", "disqus", "replies", "reply"))
-# First words of names that tell what stands beside an element, not what it is.
-_BESIDE = frozenset(("has", "no", "with", "without"))
+# Words that say where or how furniture stands. A name with any other word,
+# such as "notice-periods", is about something else.
+_PLACING_NAMES = frozenset(
+    """
+    area articles bar block bottom box button buttons center column container desktop fixed form global
+    group holder icons inner item items left link links list main mobile outer overlay page panel posts
+    primary region right row secondary section site sticky stories text thread top unit wrap wrapper
+    """.split()
+)
+# Further words in the names of reader comments.
+_COMMENTED_NAMES = frozenset(("article", "post", "reader", "user"))
+# A page's header, which inside an article is the headline's.
+_HEADER_NAMES = frozenset(("header", "masthead"))
 _BLOCKS = frozenset(
     """
     address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
@@ -64,14 +77,18 @@ _ARTICLE = frozenset(("article", "main"))
 _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # An end tag is optional for these; a new one closes an open one.
 _SELF_CLOSING = frozenset(("p", "li", "dt", "dd", "td", "th", "tr"))
+# Elements whose text runs on through the inline elements in it.
+_RUNNING = frozenset((*_HEADINGS, "p", "li", "dt", "dd", "td", "th", "blockquote", "pre", "figcaption", "summary"))
 
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>|[^>]*+>)|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s>=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_HEADING_NEXT = re.compile(r"\s*<h[1-6]\b", re.I)
+_CLOSED = re.compile(r"(?:--|</[a-z]+\s*)>\Z", re.I)
 _EDGE = ".,;:!?\"'()[]«»¿¡|"
 
 _UNSPACED = re.compile(f"[{UNSPACED}]")
@@ -90,99 +107,152 @@ def _is_furniture(tag: str, attributes: str) -> bool:
     return tag in _FURNITURE or (len(attributes) >= 4 and _HIDDEN.search(attributes) is not None)
 
 
-def _furniture_names(tag: str, attributes: str) -> set[str]:
-    """Words in the element's names that mark page furniture."""
-    found: set[str] = set()
+def _furniture_names(tag: str, attributes: str, in_article: bool, headed: bool) -> set[str]:
+    """Words that mark the element as page furniture: its names consist of
+    them and of placing words alone. ``headed`` tells that a heading comes
+    first in it."""
+    # A form can also be the frame of a whole page, so it counts as a name.
+    found = {"form"} if tag == "form" else set()
     if len(attributes) < 4 or tag in ("html", "body"):
         return found
     for match in _NAMES.finditer(attributes):
-        for name in (match[1] or match[2] or match[3] or "").lower().split():
-            words = re.split(r"[^a-z]+", name)
-            # "content-sidebar" is a layout of both.
-            if words[0] not in _BESIDE and not ("sidebar" in words and "content" in words):
-                found.update(_FURNITURE_NAMES.intersection(words))
+        for name in (match[2] or match[3] or match[4] or "").lower().split():
+            words = set(re.split(r"[^a-z]+", name)) - {""}
+            marks = words & _FURNITURE_NAMES
+            if marks & _COMMENT_NAMES:
+                words -= _COMMENTED_NAMES
+            elif match[1].lower() == "id" and (tag in _RUNNING or (in_article and headed)):
+                continue  # An anchor made from the words of the heading.
+            if in_article:
+                marks -= _HEADER_NAMES
+            if marks and words <= _FURNITURE_NAMES | _PLACING_NAMES:
+                found |= marks
     return found
 
 
-def _blocks(page: str, holders: frozenset[int] = frozenset()) -> list[tuple[str, float, int]]:
+def _tags(page: str) -> Iterator[re.Match[str]]:
+    """The page's tags, comments and silent elements, without looking for a
+    tag behind the last ``>``."""
+    return _TOKEN.finditer(page, 0, page.rfind(">") + 1)
+
+
+@dataclass(slots=True)
+class _Open:
+    """An open element: where it starts, whether its text is dropped, the
+    article around it, the words that make it furniture by name, and the
+    length of the page's running text before it."""
+
+    tag: str
+    start: int
+    dropped: bool
+    article: int
+    names: set[str]
+    before: int
+
+
+def _blocks(page: str, holders: frozenset[int] | None = None) -> list[tuple[str, float, int]]:
     """Text, share of link text and article number (0: outside) of every
     block that is not inside page furniture.
 
-    An element that is or holds an article is no furniture, whatever its name.
-    These are known at the end, by where they start, and the page is then read
-    again with them as ``holders``.
+    An element that is or holds an article is no furniture, whatever its name,
+    nor is one with most of the running text of a page without articles. These
+    are known at the end, by where they start, and the page is then read again
+    with them as ``holders``.
     """
     blocks: list[tuple[str, float, int]] = []
     pieces: list[str] = []
-    linked = 0
+    linked = running = 0
     in_link = False
-    # Open elements as (tag, is furniture, number of the article around it).
-    open_tags: list[tuple[str, bool, int]] = []
-    # Of each open element, where it starts and the words that make it furniture by name.
-    named: list[tuple[int, set[str]]] = []
+    opened: list[_Open] = []
+    n_open: Counter[str] = Counter()
     held: set[int] = set()
+    # Elements that are furniture by name, with their running text.
+    wrappers: list[tuple[int, int]] = []
     dropped, article, articles, seen = False, 0, 0, False
 
     def flush() -> None:
         nonlocal pieces, linked
         if pieces:
             text = " ".join("".join(pieces).split())
-            if text and not dropped:
+            if text:
                 blocks.append((text, linked / len(text), article))
             pieces, linked = [], 0
 
     def add(text: str) -> None:
-        nonlocal linked
+        nonlocal linked, running
+        if not in_link:
+            running += len(text)
         if text and not dropped:
             text = html.unescape(text) if "&" in text else text
             pieces.append(text)
             if in_link:
                 linked += len(text.strip())
 
+    def close(depth: int) -> None:
+        nonlocal dropped, article
+        for element in opened[depth:]:
+            n_open[element.tag] -= 1
+            if element.names and not element.names & _COMMENT_NAMES:
+                wrappers.append((element.start, running - element.before))
+        del opened[depth:]
+        dropped, article = (opened[-1].dropped, opened[-1].article) if opened else (False, 0)
+
     position = 0
-    for match in _TOKEN.finditer(page):
+    unclosed = False
+    for match in _tags(page):
         add(page[position : match.start()])
         position = match.end()
         if match[3] is None:
+            unclosed = (match[1] is not None or match[0].startswith("<!--")) and not _CLOSED.search(match[0][-40:])
             continue
         tag, attributes = match[3].lower(), match[4]
+        block = tag in _BLOCKS
         if tag == "br":
             pieces.append(" ")
         elif tag == "a":
             in_link = not match[2]
         elif match[2]:
-            if tag in _BLOCKS or any(tag == name for name, _, _ in open_tags[-1:]):
+            if block:
+                flush()
+            if n_open[tag]:
+                close(next(i for i in range(len(opened) - 1, -1, -1) if opened[i].tag == tag))
+        else:
+            headed = block and tag not in _RUNNING and _HEADING_NEXT.match(page, position) is not None
+            names = _furniture_names(tag, attributes, article > 0, headed)
+            hidden = _is_furniture(tag, attributes)
+            if not block:
+                # Within running text, only what is hidden goes.
+                if not hidden and (not names or "".join(pieces[-3:]).strip() or (opened and opened[-1].tag in _RUNNING)):
+                    continue
+            else:
                 flush()
-                for depth in range(len(open_tags) - 1, -1, -1):
-                    if open_tags[depth][0] == tag:
-                        del open_tags[depth:], named[depth:]
-                        break
-                _, dropped, article = open_tags[-1] if open_tags else ("", False, 0)
-        elif (names := _furniture_names(tag, attributes)) or tag in _BLOCKS or _is_furniture(tag, attributes):
-            flush()
             if tag in _VOID or attributes.endswith("/>"):
                 continue
-            if open_tags and open_tags[-1][0] in _SELF_CLOSING and (tag == open_tags[-1][0] or open_tags[-1][0] == "p"):
-                open_tags.pop()
-                named.pop()
-                _, dropped, article = open_tags[-1] if open_tags else ("", False, 0)
+            if block and opened and opened[-1].tag in _SELF_CLOSING and (tag == opened[-1].tag or opened[-1].tag == "p"):
+                close(len(opened) - 1)
             # An article's own header holds its headline beside dates and authors.
-            headline = tag in _HEADINGS and article and [x[0] for x in open_tags[-1:]] == ["header"]
-            by_name = bool(names) and match.start() not in holders
-            dropped = False if headline else dropped or by_name or _is_furniture(tag, attributes)
+            headline = tag in _HEADINGS and article and opened and opened[-1].tag == "header"
+            by_name = bool(names) and match.start() not in (holders or ())
+            dropped = False if headline else dropped or by_name or hidden
             if tag in _ARTICLE:
                 # Reader comments after an article can be articles too, and stay furniture.
-                held.update(at for at, words in named if words and not (seen and words <= _COMMENT_NAMES))
+                held.update(x.start for x in opened if x.names and not (seen and x.names <= _COMMENT_NAMES))
                 held.update([match.start()] if names else [])
                 seen = seen or tag == "article"
             if tag in _ARTICLE and not dropped and not article:
                 articles += 1
                 article = articles
-            open_tags.append((tag, dropped, article))
-            named.append((match.start(), names))
-    add(page[position:])
+            opened.append(_Open(tag, match.start(), dropped, article, names, running))
+            n_open[tag] += 1
+    if not unclosed:
+        add(page[position:])
     flush()
-    return _blocks(page, frozenset(held)) if held and not holders else blocks
+    if holders is not None:
+        return blocks
+    close(0)
+    if not seen:
+        held.update(start for start, inside in wrappers if 2 * inside > running)
+    return _blocks(page, frozenset(held)) if held else blocks
 
 
 def _stop_words(words: list[str]) -> int:
