@@ -32,3 +32,10 @@ def advice_for(
     if expr is None:
         return F.lit(unknown)
     return expr.otherwise(F.lit(unknown))
+
+
+def advice_text(mean_uv: float | None) -> str:
+    """The text of :func:`advice_for` for one number."""
+    if mean_uv == 0:
+        return SAFE_LEVEL_ADVICE
+    return next((text for low, high, text in ADVICE_BANDS if mean_uv is not None and low < mean_uv < high), UNKNOWN_ADVICE)

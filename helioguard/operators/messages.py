@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from helioguard.functions.advice import advice_for
 from helioguard.functions.parsing import parse_iso_utc, parse_number, utc_day
-from helioguard.schemas import ADVICE_INTERVAL, UNKNOWN_ADVICE
+from helioguard.schemas import ADVICE_INTERVAL, HEARTBEAT_TOPIC, UNKNOWN_ADVICE
 
 NULL_VALUE = "null value"
 TOO_FEW_TOKENS = "too few tokens"
@@ -36,6 +36,18 @@ READING_COLUMNS = (
 _LATEST_ORDER = ("event_ts", "arrival_ts", "kafka_partition", "kafka_offset")
 
 
+def is_heartbeat() -> Column:
+    return F.col("topic").eqNullSafe(F.lit(HEARTBEAT_TOPIC))
+
+
+def idle_readings(records: DataFrame) -> DataFrame:
+    """The heartbeats among topic ``records`` as readings without a value, so
+    that their windows exist."""
+    return accepted_rows(with_tokens(records.where(is_heartbeat()).withColumn("msg_value", F.lit("- - - -")))).withColumn(
+        "city", F.lit(None).cast("string")
+    )
+
+
 def with_tokens(messages: DataFrame) -> DataFrame:
     """Adds ``_tokens`` (the value's white-space separated tokens) and
     ``_reason`` (NULL when the message decodes)."""

@@ -8,21 +8,17 @@ monthly report, and each report only touches the summary. Territory has
 eight values and year comes from a four-digit date, so the summary holds at
 most 8 x 10,000 x 12 rows however many readings there are.
 
-Only the peak-month report with one row per tied reading needs the
-readings again; it finds them with a broadcast of the yearly maxima (at most
-one row per four-digit year, checked by a count) and no shuffle of the
-readings.
+Only the peak-month report with one row per tied reading needs the readings
+themselves: it counts them by month and UV value, in one pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from helioguard.operators.joins import small_side
-from helioguard.session import reliable_checkpoint
 
 
 def month_summary(readings: DataFrame) -> DataFrame:
@@ -104,29 +100,36 @@ def _year_maxima(summary: DataFrame) -> DataFrame:
     )
 
 
-def peak_months(enriched: DataFrame, summary: DataFrame) -> DataFrame:
-    """(year, month, max_uv): one row per reading that reaches its year's
-    maximum, ties and exact repeats included; ordered by year.
+def peak_counts(readings: DataFrame) -> DataFrame:
+    """(year, month, max_uv, n): the months in which each year's maximum
+    occurs, and in how many readings.
 
-    ``summary`` should be stored or checkpointed: the yearly maxima taken
-    from it are counted before they are broadcast. A year whose UV is all
-    NULL gives no row. The tied rows are checkpointed before the sort, so
-    the sort's sampling pass reads them instead of the readings; a number
-    behind the year in the sort key lets the ties of one year go to many tasks.
+    One pass over the readings: they are counted by month and UV value, each
+    month keeps its largest value with its count, and then each year does.
     """
-    tied = reliable_checkpoint(peak_readings(enriched, summary)).withColumn("_n", F.monotonically_increasing_id())
-    return tied.orderBy("year", "_n").drop("_n")
+    values = readings.groupBy("year", "month", "uv_index").agg(F.count("uv_index").alias("n"))
+    # Undated readings and those without UV go only after counting, so that
+    # no filter makes Spark parse their text a second time.
+    months = values.where("n > 0 and year is not null").groupBy("year", "month").agg(F.max(F.struct("uv_index", "n")).alias("top"))
+    in_year = F.max("top.uv_index").over(Window.partitionBy("year"))
+    peaks = months.withColumn("max_uv", in_year).where(F.col("top.uv_index") == F.col("max_uv"))
+    return peaks.select("year", "month", "max_uv", F.col("top.n").alias("n"))
 
 
-def peak_readings(enriched: DataFrame, summary: DataFrame) -> DataFrame:
-    """(year, month, max_uv) of every reading at its year's maximum,
-    unordered: the readings stream past a broadcast of the yearly maxima."""
-    maxima = small_side(_year_maxima(summary).withColumnRenamed("year", "_y"))
-    # Undated rows have a NULL year and never match a maximum.
-    tied = enriched.select("year", "month", "uv_index").join(
-        maxima, (F.col("year") == F.col("_y")) & (F.col("uv_index") == F.col("max_uv"))
-    )
-    return tied.select("year", "month", "max_uv")
+def peak_months(readings: DataFrame, rows_per_task: int = 100_000) -> DataFrame:
+    """(year, month, max_uv): one row per reading that reaches its year's
+    maximum, ties and exact repeats included; ordered by year and month.
+
+    The ties are counted, not kept, and only the counts are sorted. They then
+    become rows again in stretches of ``rows_per_task`` at most, spread over
+    many tasks. A year whose UV is all NULL gives no row.
+    """
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(rows_per_task))).alias("first")
+    stretches = peak_counts(readings).select("year", "month", "max_uv", "n", first)
+    ordered = stretches.repartitionByRange(tasks, "year", "month", "first").sortWithinPartitions("year", "month", "first")
+    size = F.least(F.lit(rows_per_task), F.col("n") - F.col("first"))
+    return ordered.select("year", "month", "max_uv", F.explode(F.sequence(F.lit(1), size)).alias("_")).drop("_")
 
 
 def peak_months_distinct(summary: DataFrame) -> DataFrame:

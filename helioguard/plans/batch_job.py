@@ -64,7 +64,7 @@ def build_reports(clean: DataFrame, summary: DataFrame, cohort: DataFrame, year:
         "uv_max_territory_year": P.territory_year_pivot(summary, "max"),
         "uv_avg_territory_year": P.territory_year_pivot(summary, "avg"),
         "uv_max_year_month": P.year_month_pivot(summary),
-        "uv_peak_month": P.peak_months(clean, summary),
+        "uv_peak_month": P.peak_months(clean),
         "uv_vs_incidence": O.by_count(incidence),
         "uv_vs_mortality": O.by_count(mortality),
         "top5_mortality": O.top_k(mortality, year, k),

@@ -34,7 +34,7 @@ def savable_reports(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
         "uv_max_territory_year": P.territory_year_pivot(summary, "max"),
         "uv_avg_territory_year": P.territory_year_pivot(summary, "avg"),
         "uv_max_year_month": P.year_month_pivot(summary),
-        "uv_peak_month": P.peak_months(clean, summary),
+        "uv_peak_month": P.peak_months(clean),
         "uv_vs_incidence": O.by_count(O.uv_vs_outcome(ty, O.outcome_rows(c, "Incidence"))),
         "uv_vs_mortality": O.by_count(O.uv_vs_outcome(ty, O.outcome_rows(c, "Mortality"))),
     }

@@ -95,6 +95,12 @@ def live_display(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.live_display(message_stream(spark, base_dir), *_dirs(spark, "live_uv_display"))
 
 
+def batch_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each 21-second interval's readings, cities, UV and advice, by a query
+    that runs on every batch; idle intervals included."""
+    return A.batch_queries(message_stream(spark, base_dir), *_dirs(spark, "live_batch_sql"))
+
+
 def readings_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every decoded message exactly once, stored by day."""
     return A.readings_archive(message_stream(spark, base_dir), *_dirs(spark, "live_readings_archive"))
@@ -193,6 +199,14 @@ FROM ({STREAM_READINGS_SQL}) r JOIN ({STREAM_WINDOW_ADVICE_SQL}) w
   ON r.arrival_ts >= w.window_start AND r.arrival_ts < w.window_end
 """
 
+BATCH_SUMMARIES_SQL = f"""
+WITH r AS (SELECT *, CAST(floor(epoch_us(arrival_ts) / 21000000) AS BIGINT) AS i FROM ({STREAM_READINGS_SQL})),
+     g AS (SELECT unnest(generate_series(min(i), max(i))) AS i FROM r),
+     a AS (SELECT g.i, count(r.i) AS readings, count(DISTINCT city) AS cities, avg(uv_index) AS avg_uv, max(uv_index) AS max_uv
+           FROM g LEFT JOIN r USING (i) GROUP BY g.i)
+SELECT make_timestamp((i + 1) * 21000000) AS batch_time, readings, cities, avg_uv, max_uv, {ADVICE_SQL_EXPR} AS advice FROM a
+"""
+
 # A message without a key is told apart by its place in the topic.
 READINGS_ARCHIVE_SQL = f"""
 SELECT event_ts, uv_index, uv_max_ts, uv_index_max, city, CAST(event_ts AS DATE) AS day FROM (

@@ -92,8 +92,7 @@ def max_year_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def peak_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Month of each year's max UV, one row per reading at the max."""
-    typed = typed_readings(spark, base_dir)
-    return P.peak_months(typed, reliable_checkpoint(P.month_summary(typed)))
+    return P.peak_months(typed_readings(spark, base_dir))
 
 
 def peak_month_distinct(spark: SparkSession, base_dir: str) -> DataFrame:

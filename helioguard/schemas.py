@@ -95,6 +95,8 @@ COHORT_YEARS = (2014, 2015)
 
 # Live topic and the city name the poller stamps on its messages.
 UV_TOPIC = "uv_index"
+# Topic name of the records that keep a quiet live stream going.
+HEARTBEAT_TOPIC = "_heartbeat"
 POLLED_CITY = "NoviSad"
 
 # Live batches are 21 seconds long.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helioguard.schemas import MESSAGE_SCHEMA, UV_TOPIC
+from helioguard.schemas import HEARTBEAT_TOPIC, MESSAGE_SCHEMA, UV_TOPIC
 
 
 def topic_records(raw: DataFrame) -> DataFrame:
@@ -50,6 +50,20 @@ def read_uv_topic(
     return topic_records(reader.load())
 
 
+def with_heartbeats(messages: DataFrame) -> DataFrame:
+    """A live stream that also carries one heartbeat record a second.
+
+    Spark runs no batch while no message comes. Heartbeats keep the batches of
+    a quiet topic coming, so its intervals are reported as idle. Their topic is
+    :data:`HEARTBEAT_TOPIC`; the live jobs tell them apart by it.
+    """
+    ticks = messages.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load()
+    given = {"topic": F.lit(HEARTBEAT_TOPIC), "arrival_ts": F.col("timestamp")}
+    return messages.unionByName(
+        ticks.select(*(given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA))
+    )
+
+
 def replay_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream topic records stored as Parquet files under ``path``; the file
     source records which files it has taken in the query checkpoint."""

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VERSION_COLUMN = "version"
+# Folder with the labels of complete versions; Spark skips it when it reads the table.
+_CURRENT = "_current"
 
 
 def write_table(
@@ -43,7 +45,8 @@ def write_table(
 
 def new_version_name() -> str:
     """A version label that sorts by creation time."""
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    seconds, rest = divmod(time.time_ns(), 1_000_000_000)
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}.{rest:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_table_version(
@@ -52,21 +55,23 @@ def write_table_version(
     """Publish ``df`` as a complete new version of the table at ``root`` and
     return that version.
 
-    Each run writes ``root/version=<label>``; labels sort by time, so the
-    newest version is the table's current content and a rerun replaces it
-    without appending to it. Earlier versions stay untouched for readers
-    still using them. :func:`read_current_version` reads the newest one;
-    reading ``root`` itself shows every version with a ``version`` column.
+    Each run writes ``root/version=<label>`` and then, once it is complete,
+    its label under ``root/_current``. The newest label there names the
+    table's content, so a rerun replaces it without appending to it, and no
+    reader meets a half-written version. Earlier versions stay untouched for
+    readers still using them. :func:`read_current_version` reads the current
+    one; reading ``root`` itself shows every version with a ``version`` column.
     """
-    return write_table(df, f"{root}/{VERSION_COLUMN}={new_version_name()}", partition_by, rebalance=rebalance)
+    label = new_version_name()
+    written = write_table(df, f"{root}/{VERSION_COLUMN}={label}", partition_by, rebalance=rebalance)
+    df.sparkSession.range(1).select(F.lit(label)).write.mode("append").text(f"{root}/{_CURRENT}")
+    return written
 
 
 def read_current_version(spark, root: str) -> DataFrame:
-    """The newest version of the table at ``root``, the result of the last
-    run that published one."""
-    versions = spark.read.parquet(root)
-    newest = versions.agg(F.max(VERSION_COLUMN)).first()[0]
-    return versions.where(F.col(VERSION_COLUMN) == F.lit(newest)).drop(VERSION_COLUMN)
+    """The table at ``root`` as the last run that published it left it."""
+    newest = spark.read.text(f"{root}/{_CURRENT}").agg(F.max("value")).first()[0]
+    return spark.read.parquet(f"{root}/{VERSION_COLUMN}={newest}")
 
 
 def compact_table(
@@ -117,6 +122,14 @@ def write_report_csv(df: DataFrame, path: str, sep: str = "|") -> None:
     )
 
 
+def print_rows(df: DataFrame) -> None:
+    """Print every row, one to a line. Partitions are fetched one by one, so
+    the number of rows is not limited by the driver's memory."""
+    print(" | ".join(df.columns))
+    for row in df.toLocalIterator():
+        print(" | ".join("NULL" if value is None else str(value) for value in row))
+
+
 def show_report(df: DataFrame, n: int = 20) -> None:
     """Print the first ``n`` rows of a report without truncating cells."""
     df.show(n, truncate=False)

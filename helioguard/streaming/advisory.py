@@ -12,15 +12,19 @@ messages.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from helioguard.functions.advice import advice_text
 from helioguard.functions.parsing import utc_day
-from helioguard.operators import messages as M
+from helioguard.operators import intervals, messages as M
 from helioguard.schemas import ADVICE_INTERVAL, UV_TOPIC
-from helioguard.sources.kafka import read_uv_topic
-from helioguard.sources.sinks import show_report
+from helioguard.sources.kafka import read_uv_topic, with_heartbeats
+from helioguard.sources.sinks import print_rows
 from helioguard.streaming.sinks import (
     AppendTable,
     BatchLog,
@@ -32,25 +36,52 @@ from helioguard.streaming.sinks import (
 )
 
 
+@dataclass(frozen=True)
+class LiveBatch:
+    """One micro-batch of the live job: when it ran, its readings, the
+    heartbeats beside them, and what was measured while they were written."""
+
+    batch_id: int
+    time: datetime
+    readings: DataFrame
+    idle: DataFrame
+    accepted: int
+    rejected: int
+    avg_uv: float | None
+
+    def print(self) -> None:
+        """The batch's time, all its readings, and its mean UV with advice."""
+        print(f"========= {self.time:%Y-%m-%d %H:%M:%S} UTC, batch {self.batch_id} =========")
+        if self.accepted:
+            print_rows(self.readings)
+        print(f"{self.accepted} readings, {self.rejected} rejected, mean UV {self.avg_uv}: {advice_text(self.avg_uv)}", flush=True)
+
+
 def _readings_and_rejects_query(
     messages: DataFrame,
     out_dir: str,
     checkpoint: str,
     trigger: dict | None,
-    also: Callable[[DataFrame, int], None] | None = None,
+    also: Callable[[LiveBatch], None] | None = None,
 ):
     readings_log = BatchLog(f"{out_dir}/readings")
     rejects_log = BatchLog(f"{out_dir}/rejects")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tokenized = M.with_tokens(batch).persist()
+        time = datetime.now(timezone.utc)
+        batch = batch.persist()
         try:
-            readings_log.write(M.accepted_rows(tokenized), batch_id)
-            rejects_log.write(M.rejected_rows(tokenized), batch_id)
+            tokenized = M.with_tokens(batch.where(~M.is_heartbeat()))
+            readings, rejects = M.accepted_rows(tokenized), M.rejected_rows(tokenized)
+            # Measured by the jobs that write the rows.
+            taken, refused = Observation(), Observation()
+            readings_log.write(readings.observe(taken, F.count("*").alias("n"), F.avg("uv_index").alias("avg_uv")), batch_id)
+            rejects_log.write(rejects.observe(refused, F.count("*").alias("n")), batch_id)
             if also:
-                also(M.accepted_rows(tokenized), batch_id)
+                mean = taken.get.get("avg_uv")
+                also(LiveBatch(batch_id, time, readings, M.idle_readings(batch), taken.get["n"], refused.get["n"], mean))
         finally:
-            tokenized.unpersist()
+            batch.unpersist()
 
     query = start_query(foreach_batch(messages, write), checkpoint, trigger)
     return query, readings_log, rejects_log
@@ -180,17 +211,17 @@ def live_advisory(
     Every micro-batch stores the sums and counts of its own windows under its
     batch id, and reading merges them. A message counts in its window however
     late it comes, a replayed batch replaces its own part, and there is no
-    state to keep. With ``show`` each batch's readings and their advice are
-    printed. Returns the advice table.
+    state to keep. Where ``messages`` has heartbeats, windows without readings
+    get a NULL mean and the unknown advice. With ``show`` each batch's time,
+    readings and advice are printed. Returns the advice table.
     """
     spark = messages.sparkSession
     sums = MergedTable(f"{out_dir}/advice", M.SUMS_MERGE)
 
-    def advise(readings: DataFrame, batch_id: int) -> None:
-        sums.write(M.window_sums(readings, interval=interval), batch_id)
+    def advise(batch: LiveBatch) -> None:
+        sums.write(M.window_sums(batch.readings.unionByName(batch.idle), interval=interval), batch.batch_id)
         if show:
-            show_report(readings)
-            show_report(M.batch_advice(readings))
+            batch.print()
 
     query, _, _ = _readings_and_rejects_query(messages, out_dir, f"{checkpoint_dir}/readings", trigger, advise)
     wait_for([query], trigger)
@@ -205,6 +236,36 @@ def live_display(messages: DataFrame, out_dir: str, checkpoint_dir: str, trigger
     return M.beside_advice(readings, advice)
 
 
+def batch_queries(
+    messages: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    query: str = intervals.SUMMARY_QUERY,
+    trigger: dict | None = None,
+) -> DataFrame:
+    """Run an SQL query over every 21-second interval of live readings.
+
+    See :func:`helioguard.operators.intervals.query_intervals` for what the
+    query sees. Each batch prints the answers for its intervals, idle ones
+    included where ``messages`` has heartbeats. A failing query is reported,
+    and the next batch goes on. Returns the answers over all stored readings,
+    in which a late message counts in the interval it arrived in.
+    """
+
+    def answer(batch: LiveBatch) -> None:
+        bounds = intervals.interval_bounds(batch.readings.unionByName(batch.idle))
+        if bounds:
+            try:
+                print_rows(intervals.query_intervals(batch.readings, query, bounds).orderBy("batch_time"))
+            except PySparkException as error:
+                print(f"query failed at {batch.time:%Y-%m-%d %H:%M:%S} UTC: {error}", flush=True)
+
+    stream, log, _ = _readings_and_rejects_query(messages, out_dir, f"{checkpoint_dir}/readings", trigger, answer)
+    wait_for([stream], trigger)
+    readings = log.read(messages.sparkSession, M.decode_messages(messages).schema)
+    return intervals.query_intervals(readings, query)
+
+
 def readings_archive(messages: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> DataFrame:
     """Keep every decoded message once, in a table partitioned by the UTC day
     of its poll time, and the others in a table of rejects.
@@ -240,8 +301,8 @@ def run_live_uv_advisory(
 ) -> None:
     """Subscribe to ``topic`` on the Kafka brokers ``servers`` and run the
     live advisory every ``interval`` until stopped: readings and rejects to
-    ``out_dir``, sums per window to ``out_dir/advice``. Each batch's readings
-    and advice are printed."""
-    stream = read_uv_topic(spark, servers, topic)
+    ``out_dir``, sums per window to ``out_dir/advice``. Each batch's time,
+    readings and advice are printed, also while the topic is quiet."""
+    stream = with_heartbeats(read_uv_topic(spark, servers, topic))
     live_advisory(stream, out_dir, checkpoint_dir, interval, trigger={"processingTime": interval}, show=True)
     spark.streams.awaitAnyTermination()

@@ -58,14 +58,9 @@ def test_text_behind_a_json_value_is_invalid(spark, body):
     assert classify_responses(df).first()["_reason"] == INVALID_JSON
 
 
-def test_ties_of_one_year_are_sorted_in_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(P, "peak_readings", lambda readings, _: readings)
-    ties = spark.range(40_000, numPartitions=8).select(F.lit(2014).alias("year"), F.lit(1).alias("month"), F.lit(9.0).alias("max_uv"))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        sizes = P.peak_months(ties, ties).groupBy(F.spark_partition_id()).count().collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_ties_of_one_year_are_listed_in_many_tasks(spark):
+    ties = spark.range(40_000, numPartitions=8).select(F.lit(2014).alias("year"), F.lit(1).alias("month"), F.lit(9.0).alias("uv_index"))
+    sizes = P.peak_months(ties, rows_per_task=1000).groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) > 4 and sum(r["count"] for r in sizes) == 40_000
 
 

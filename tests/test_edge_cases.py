@@ -69,7 +69,7 @@ def test_yearly_stats_and_territories(spark):
 
 def test_peak_months_repeat_ties(spark):
     typed = R.typed_readings(_raw(spark))
-    rows = [tuple(r) for r in P.peak_months(typed, P.month_summary(typed)).collect()]
+    rows = [tuple(r) for r in P.peak_months(typed).collect()]
     assert sorted(rows) == [(2014, 1, 12.5), (2014, 1, 12.5), (2014, 12, 12.5), (2015, 10, 14.0)]
     distinct = [tuple(r) for r in P.peak_months_distinct(P.month_summary(typed)).collect()]
     assert distinct == [(2014, 1, 12.5), (2014, 12, 12.5), (2015, 10, 14.0)]
@@ -223,7 +223,7 @@ def test_peak_months_when_every_reading_ties(spark):
     # Made-up readings: a year where all 3,000 readings share the maximum.
     rows = [(f"2016-0{1 + i % 3}-1{i % 9} 12:00", "-34.04", "151.1", "5") for i in range(3000)]
     typed = R.typed_readings(spark.createDataFrame(rows, UV_READING_SCHEMA))
-    peaks = P.peak_months(typed, P.month_summary(typed))
+    peaks = P.peak_months(typed)
     assert peaks.count() == 3000
     counts = {(r.month, r.n) for r in peaks.groupBy("month").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert counts == {(1, 1000), (2, 1000), (3, 1000)}

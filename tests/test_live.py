@@ -20,6 +20,7 @@ CASES = [
     (V.stream_daily_max, V.STREAM_DAILY_MAX_SQL),
     (V.stream_city_advice, V.STREAM_CITY_ADVICE_SQL),
     (V.live_display, V.LIVE_DISPLAY_SQL),
+    (V.batch_summaries, V.BATCH_SUMMARIES_SQL),
     (V.readings_archive, V.READINGS_ARCHIVE_SQL),
     (V.city_advice_changes, V.CITY_ADVICE_CHANGES_SQL),
     (P.api_flatten, P.API_FLATTEN_SQL),

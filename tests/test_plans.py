@@ -41,12 +41,10 @@ def test_outcome_join_broadcasts_the_bounded_uv_side(spark, sf0001):
     assert "HashAggregate" in broadcast
 
 
-def test_peak_month_reads_readings_through_a_broadcast_filter(spark, sf0001):
-    from helioguard.operators import reports as P
-
-    typed = uv_reports.typed_readings(spark, sf0001)
-    plan = plan_text(P.peak_readings(typed, P.month_summary(typed).checkpoint(eager=True)))
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+def test_peak_month_reads_the_readings_once(spark, sf0001):
+    plan = plan_text(uv_reports.peak_month(spark, sf0001), "simple")
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert plan.count("partial_count") == 1
 
 
 def test_summary_aggregates_partially_before_the_shuffle(spark, sf0001):
