@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from helioguard.session import reliable_checkpoint
+
 # Words of a window; a shorter item is one window of all its words.
 WINDOW = 13
 # Words sorted together in a task, and bytes of benchmark text per index.
@@ -210,8 +212,8 @@ def with_matches(
     sorted ids of the items copied, and the longest verbatim match in words.
 
     The benchmark is indexed in blocks of about ``block_bytes`` of text, each
-    of which is broadcast and passes over all documents, so its size is not
-    limited by memory. NULL and empty texts and items have no words; items
+    of which is broadcast and passes over all documents. Results are stored
+    between blocks, so no task holds more than one block's index. NULL and empty texts and items have no words; items
     with a NULL id mark words but are not listed. Repeated documents are each
     judged. An existing column named ``out_col`` is replaced.
     """
@@ -221,6 +223,7 @@ def with_matches(
     blocks = -(-total // block_bytes) or 1
     found = documents.withColumn(out_col, F.lit(None).cast(_FOUND))
     for block in range(blocks):
+        found = reliable_checkpoint(found) if block else found
         own = items.filter(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == block) if blocks > 1 else items
         index = spark.sparkContext.broadcast(TestIndex([tuple(row) for row in own.collect()]))
         found = found.withColumn(out_col, _scan(index)(F.col(text_col), F.col(out_col)))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, ByteType, IntegerType, LongType, StructField, StructType
 
 from helioguard.llm.decontaminate import split_words
+from helioguard.llm.columns import free_name
 from helioguard.operators.joins import small_side
 from helioguard.session import reliable_checkpoint
 
@@ -260,8 +261,10 @@ def drop_near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str
     """``documents`` with one row for each class of near copies: the one with
     the smallest id. Texts without words all stay, repeated rows once."""
     classes = near_copy_classes(documents, id_col, text_col).filter("first and content is not null")
-    kept = reliable_checkpoint(classes.groupBy(F.col(id_col).alias("_id"), F.col("content").alias("_content")).agg(F.count("*").alias("_rows")))
-    own = F.col(id_col).eqNullSafe(F.col("_id")) & (_content(text_col) == F.col("_content"))
-    once = documents.join(small_side(kept.filter("_rows = 1")), own, "left_semi")
-    again = documents.join(small_side(kept.filter("_rows > 1")), own, "left_semi").dropDuplicates([id_col, text_col])
+    name = free_name(documents, "kept")
+    one = F.struct(F.col(id_col).alias("id"), "content").alias(name)
+    kept = reliable_checkpoint(classes.groupBy(one).agg(F.count("*").alias("rows")))
+    own = F.col(id_col).eqNullSafe(F.col(name)["id"]) & (_content(text_col) == F.col(name)["content"])
+    once = documents.join(small_side(kept.filter("rows = 1").select(name)), own, "left_semi")
+    again = documents.join(small_side(kept.filter("rows > 1").select(name)), own, "left_semi").dropDuplicates([id_col, text_col])
     return once.unionByName(again).unionByName(documents.filter(F.col(text_col).isNull()))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from helioguard.llm.columns import free_name
 from helioguard.llm.words import UNSPACED
 from helioguard.operators.joins import small_side
 from helioguard.session import reliable_checkpoint
@@ -149,15 +150,16 @@ def mix_sources(
     weights. Rows of one id keep together when a last pass is cut off. A NULL
     source is a source of its own. An existing column ``out_col`` is replaced.
     """
-    own = plan.select(F.struct("source", "weight", "passes", "last_key").alias("_plan_of_source"))
-    p = F.col("_plan_of_source")
+    documents = documents.drop(out_col)
+    of_source, block, key = (free_name(documents, name) for name in ("plan_of_source", "block_of_copy", "key_of_copy"))
+    own = plan.select(F.struct("source", "weight", "passes", "last_key").alias(of_source))
+    p = F.col(of_source)
     copies = (
-        documents.drop(out_col)
-        .join(small_side(own), F.col(source_col).eqNullSafe(p["source"]))
-        .withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor(p["passes"]).cast("int"))))
-        .withColumn("_key", order_key(F.col(id_col), F.col("_block"), seed))
-        .filter((F.col("_block") < F.floor(p["passes"])) | (F.col("_key") <= p["last_key"]))
+        documents.join(small_side(own), F.col(source_col).eqNullSafe(p["source"]))
+        .withColumn(block, F.explode(F.sequence(F.lit(0), F.floor(p["passes"]).cast("int"))))
+        .withColumn(key, order_key(F.col(id_col), F.col(block), seed))
+        .filter((F.col(block) < F.floor(p["passes"])) | (F.col(key) <= p["last_key"]))
     )
-    place = F.least((F.col("_block") + F.col("_key") / F.lit(float(_KEYS))) / p["passes"], F.lit(1.0))
-    mix = F.struct(F.col("_block").alias("block"), p["weight"].alias("weight"), place.alias("place"))
-    return copies.withColumn(out_col, mix).drop("_plan_of_source", "_block", "_key")
+    place = F.least((F.col(block) + F.col(key) / F.lit(float(_KEYS))) / p["passes"], F.lit(1.0))
+    mix = F.struct(F.col(block).alias("block"), p["weight"].alias("weight"), place.alias("place"))
+    return copies.withColumn(out_col, mix).drop(of_source, block, key)

@@ -105,3 +105,14 @@ def test_pipeline(spark, folder):
     assert rows and [r[0] for r in rows] == np.cumsum([0, *(r[1] for r in rows[:-1])]).tolist()
     ids = [r[2] for r in rows if r[2] is not None]
     assert ids == sorted(ids)
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    names = ("_id", "_key", "kept", "quality_rules", "benchmark_matches", "mix", "Mix_", "id", "plan_of_source")
+    docs = spark.read.parquet(f"{tables}/documents.parquet").withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, tables)
+        assert kept.columns == docs.columns
+        rows = kept.select("doc_id", *names).distinct().collect()
+        assert rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
