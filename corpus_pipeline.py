@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helioguard.llm import decontaminate, jobs, near_copies, quality_rules, source_mixing
+from helioguard.llm.columns import free_name
 from helioguard.session import work_dir
 from helioguard.sources.tables import load_table
 
@@ -19,7 +20,8 @@ from helioguard.sources.tables import load_table
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     model = quality_rules.fit_ngram_model(docs, load_table(spark, sf_dir, "labels"))
-    return quality_rules.with_quality(docs, model).filter("quality_rules.kept").select(*docs.columns)
+    verdict = free_name(docs, "quality_rules")
+    return quality_rules.with_quality(docs, model, out_col=verdict).filter(F.col(verdict)["kept"]).select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,13 +31,14 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that benchmark items have not leaked into."""
-    found = decontaminate.with_matches(docs, load_table(spark, sf_dir, "benchmark"))
-    return found.filter(~decontaminate.is_contaminated(F.col("benchmark_matches"))).select(*docs.columns)
+    matches = free_name(docs, "benchmark_matches")
+    found = decontaminate.with_matches(docs, load_table(spark, sf_dir, "benchmark"), out_col=matches)
+    return found.filter(~decontaminate.is_contaminated(F.col(matches))).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document at least once, those of small sources more often."""
-    return source_mixing.mix_sources(docs, source_mixing.source_plan(docs)).select(*docs.columns)
+    return source_mixing.mix_sources(docs, source_mixing.source_plan(docs), out_col=free_name(docs, "mix")).select(*docs.columns)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
