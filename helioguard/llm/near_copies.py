@@ -111,6 +111,9 @@ def _band_keys(signature: np.ndarray) -> np.ndarray:
         keys = _mix(keys * _GOLDEN + row)
     return keys.view(np.int64)
 
+# Fewest rows worth a partition in tables of links and bucket members.
+_ROWS_PER_PART = 2000
+
 
 @F.arrow_udf(StructType([StructField("bands", ArrayType(LongType())), StructField("sketch", ArrayType(ByteType()))]))
 def _signature(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -162,6 +165,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.filter(common >= SIMILAR * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
+def _in_few_parts(stored: DataFrame, rows: int) -> DataFrame:
+    """``stored`` in no more partitions than its ``rows`` fill. Each one
+    writes files of its own in every shuffle, however little it holds."""
+    return stored.coalesce(rows // _ROWS_PER_PART + 1)
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(``node``, ``root``) for every node of the links (``a``, ``b``), where
     ``root`` is the smallest node that it is connected to.
@@ -177,6 +186,7 @@ def connected(links: DataFrame) -> DataFrame:
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(links.select("b", "b").distinct())
         before = state
+        links = _in_few_parts(links, state[0])
         both = links.union(links.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
         links = both.join(lowest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
@@ -205,11 +215,13 @@ def near_copy_classes(documents: DataFrame, id_col: str = "doc_id", text_col: st
     members = texts.select("node", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     members = reliable_checkpoint(members.join(sizes, "bucket"))
+    members = _in_few_parts(members, members.count())
     # The text that others were copied from shares most values with them, so
     # its buckets are the fullest; it is the one that links most copies.
     central = members.groupBy("node").agg(F.struct(F.sum("n").alias("shared"), (-F.col("node")).alias("low")).alias("rank"))
     hubs = members.join(central, "node").groupBy("bucket").agg((-F.max("rank")["low"]).alias("hub"))
     members = reliable_checkpoint(members.join(hubs, "bucket"))
+    members = _in_few_parts(members, members.count())
     sketches = texts.select("node", "sketch")
 
     first = members.filter("node != hub").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
