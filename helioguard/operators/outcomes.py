@@ -183,3 +183,27 @@ def rate_regression(territory_year: DataFrame, typed: DataFrame, sex: str = COHO
     )
     line = [F.when(F.col("varies"), F.col(c)).alias(c) for c in ("slope", "intercept", "r2")]
     return stats.select("cancer_group", "data_type", "pairs", *line)
+
+
+def count_conflicts(typed: DataFrame) -> DataFrame:
+    """Groups of data type, cancer group, year and territory whose counts
+    contradict each other: revised, or not adding up over the sexes.
+
+    ``persons_min`` and ``persons_max`` bound the counts for all persons,
+    ``sexes_min`` and ``sexes_max`` those of males and females together. The
+    latter are NULL unless both sexes have a count.
+    """
+    count = F.col("case_count").cast("double")
+    usable = typed.where(F.col("year").isNotNull() & (F.abs("case_count") < float("inf")))
+
+    def of(function, sex: str):
+        return function(F.when(F.col("sex") == sex, count))
+
+    bounds = usable.groupBy("data_type", "cancer_group", "year", "territory").agg(
+        of(F.min, "Persons").alias("persons_min"),
+        of(F.max, "Persons").alias("persons_max"),
+        (of(F.min, "Males") + of(F.min, "Females")).alias("sexes_min"),
+        (of(F.max, "Males") + of(F.max, "Females")).alias("sexes_max"),
+    )
+    values = [F.col(c) for c in ("persons_min", "persons_max", "sexes_min", "sexes_max")]
+    return bounds.where(F.least(*values) != F.greatest(*values))

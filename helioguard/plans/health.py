@@ -171,6 +171,17 @@ WHERE c.cancer_group = 'Melanoma of the skin' AND c.sex = 'Persons' AND c.year I
   AND c.case_count IS NULL
 """
 
+COUNT_CONFLICTS_SQL = f"""
+SELECT * FROM (
+  SELECT data_type, cancer_group, year, territory,
+         min(n) FILTER (sex = 'Persons') AS persons_min, max(n) FILTER (sex = 'Persons') AS persons_max,
+         min(n) FILTER (sex = 'Males') + min(n) FILTER (sex = 'Females') AS sexes_min,
+         max(n) FILTER (sex = 'Males') + max(n) FILTER (sex = 'Females') AS sexes_max
+  FROM (SELECT *, CAST(case_count AS DOUBLE) AS n FROM ({CANCER_TYPED_SQL})) WHERE year IS NOT NULL AND isfinite(n) GROUP BY ALL
+) WHERE least(persons_min, persons_max, sexes_min, sexes_max) <> greatest(persons_min, persons_max, sexes_min, sexes_max)
+"""
+
+
 def _join_sql(data_type: str, value: str, uv_source: str = "uv_readings", cancer_source: str = "cancer_stats") -> str:
     return f"""
 SELECT m.territory, m.year, u.{value}, m.case_count, m.data_type

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from helioguard.operators import reports
 from helioguard.plans import feed
 from helioguard.plans import health as H
+from helioguard.plans import message_audits as M
 from helioguard.plans import provider as P
 from helioguard.plans import station_audits as S
 from helioguard.plans import uv_reports as U
@@ -19,6 +20,9 @@ CASES = [
     (S.nearest_territories, S.NEAREST_TERRITORIES_SQL),
     (S.reading_conflicts, S.READING_CONFLICTS_SQL),
     (P.safe_exposure, P.SAFE_EXPOSURE_SQL),
+    (feed.cancer_count_conflicts, H.COUNT_CONFLICTS_SQL),
+    (M.forecast_accuracy, M.FORECAST_ACCURACY_SQL),
+    (M.lateness, M.LATENESS_SQL),
     (H.rate_regression, H.RATE_REGRESSION_SQL),
 ]
 
