@@ -17,12 +17,12 @@ EARTH_RADIUS_KM = 6371.0
 _CLOCK_RE = r"^\s*\d{4}-\d{2}-\d{2}[ T]((?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)(?:Z|[+-]\d{2}:\d{2})?\s*$"
 
 
-def _finite(x: Column) -> Column:
+def is_finite(x: Column) -> Column:
     # NaN orders above every number, so it fails this too.
     return F.abs(x) < float("inf")
 
 
-def _distance_km(lat: Column, lon: Column, to_lat: float, to_lon: float) -> Column:
+def distance_km(lat: Column, lon: Column, to_lat: Column | float, to_lon: Column | float) -> Column:
     """Great-circle distance (haversine form)."""
     north = F.sin(F.radians(lat - F.lit(to_lat)) / 2)
     east = F.sin(F.radians(lon - F.lit(to_lon)) / 2)
@@ -42,7 +42,7 @@ def nearest_territories(raw: DataFrame) -> DataFrame:
         .groupBy("lat", "lon")
         .agg(F.count(F.lit(1)).alias("readings"))
     )
-    known = [F.struct(_distance_km(lat, lon, a, o).alias("km"), F.lit(name).alias("name")) for a, o, name in STATION_DIRECTORY]
+    known = [F.struct(distance_km(lat, lon, a, o).alias("km"), F.lit(name).alias("name")) for a, o, name in STATION_DIRECTORY]
     nearest = F.array_min(F.array(*known))
     return stations.select(
         "lat",
@@ -54,25 +54,38 @@ def nearest_territories(raw: DataFrame) -> DataFrame:
     )
 
 
-def reading_conflicts(raw: DataFrame) -> DataFrame:
-    """(lat, lon, reading_ts, readings, min_uv, max_uv) per station and time,
-    as written, for which the readings give different UV values. Readings
-    without a clock time or with a number that is not finite have no part."""
-    clock = F.regexp_extract("ts", _CLOCK_RE, 1)
-    seconds = F.substring("clock", 1, 2).cast("int") * 3600 + F.substring("clock", 4, 2).cast("int") * 60
-    seconds += F.when(F.length("clock") > 5, F.substring("clock", 7, 2).cast("int")).otherwise(0)
+def timed_readings(raw: DataFrame, *more: Column) -> DataFrame:
+    """(lat, lon, uv_index, reading_date, reading_ts) of every raw row, behind
+    the columns ``more``. The time is the one written, whatever its zone, and
+    NULL for rows without a date and a clock time."""
     typed = raw.select(
+        *more,
         parse_number(F.col("lat")).alias("lat"),
         parse_number(F.col("lon")).alias("lon"),
-        parse_number(F.col("uv_index"), "float").alias("uv"),
-        leading_date(F.col("ts")).alias("day"),
-        clock.alias("clock"),
-    ).where((F.col("clock") != "") & _finite(F.col("lat")) & _finite(F.col("lon")) & _finite(F.col("uv")))
-    timed = typed.where("day is not null").withColumn(
-        "reading_ts", F.timestamp_seconds(F.unix_date("day").cast("long") * 86400 + seconds)
+        parse_number(F.col("uv_index"), "float").alias("uv_index"),
+        leading_date(F.col("ts")).alias("reading_date"),
+        F.regexp_extract("ts", _CLOCK_RE, 1).alias("_clock"),
     )
+    seconds = F.substring("_clock", 1, 2).cast("int") * 3600 + F.substring("_clock", 4, 2).cast("int") * 60
+    seconds += F.when(F.length("_clock") > 5, F.substring("_clock", 7, 2).cast("int")).otherwise(0)
+    time = F.timestamp_seconds(F.unix_date("reading_date").cast("long") * 86400 + seconds)
+    return typed.withColumn("reading_ts", F.when(F.col("_clock") != "", time)).drop("_clock")
+
+
+def comparable() -> Column:
+    """Whether a timed reading can agree with or contradict another one: it
+    has a clock time, and all its numbers are finite."""
+    finite = is_finite(F.col("lat")) & is_finite(F.col("lon")) & is_finite(F.col("uv_index"))
+    return F.coalesce(F.col("reading_ts").isNotNull() & finite, F.lit(False))
+
+
+def reading_conflicts(raw: DataFrame) -> DataFrame:
+    """(lat, lon, reading_ts, readings, min_uv, max_uv) per station and time,
+    as written, for which the readings give different UV values. Readings
+    without a clock time or with a number that is not finite have no part."""
+    timed = timed_readings(raw).where(comparable())
     found = timed.groupBy("lat", "lon", "reading_ts").agg(
-        F.count(F.lit(1)).alias("readings"), F.min("uv").alias("min_uv"), F.max("uv").alias("max_uv")
+        F.count(F.lit(1)).alias("readings"), F.min("uv_index").alias("min_uv"), F.max("uv_index").alias("max_uv")
     )
     return found.where("min_uv < max_uv")
 
@@ -98,7 +111,7 @@ def forecast_year(raw: DataFrame, year: int) -> DataFrame:
         F.coalesce(written_hour(F.col("ts")), F.lit(-1)).alias("hour"),
     )
     typed = typed.withColumn("station", F.concat_ws(",", F.coalesce("lat", F.lit(float("nan"))), F.coalesce("lon", F.lit(float("nan")))))
-    past = typed.where((F.col("year") < year) & _finite(F.col("uv_index")))
+    past = typed.where((F.col("year") < year) & is_finite(F.col("uv_index")))
     median = F.percentile_approx("uv_index", 0.5, 1000).cast("double")
     near = small_side(reliable_checkpoint(past.groupBy("station", "month", "hour").agg(median.alias("near"))))
     wide = small_side(reliable_checkpoint(past.groupBy("month", "hour").agg(median.alias("wide"))))

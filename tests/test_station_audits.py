@@ -19,6 +19,9 @@ from tests.compare import assert_matches_sql, assert_same
 CASES = [
     (S.nearest_territories, S.NEAREST_TERRITORIES_SQL),
     (S.reading_conflicts, S.READING_CONFLICTS_SQL),
+    (S.trusted_territory_year, S.TRUSTED_TERRITORY_YEAR_SQL),
+    (S.station_drift, S.STATION_DRIFT_SQL),
+    (S.country_map, S.COUNTRY_MAP_SQL),
     (P.safe_exposure, P.SAFE_EXPOSURE_SQL),
     (feed.cancer_count_conflicts, H.COUNT_CONFLICTS_SQL),
     (M.forecast_accuracy, M.FORECAST_ACCURACY_SQL),
