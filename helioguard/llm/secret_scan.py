@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -84,6 +84,19 @@ def _accepted(found: list[tuple[int, int, float]]) -> list[tuple[int, int]]:
     return [(start, end) for _, start, end in weighted[:passed]]
 
 
+def _apart(found: Iterable[tuple[int, int]], spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """The places in ``found``, which are in order, that touch none of ``spans``."""
+    spans = sorted(spans)
+    passed = reach = 0
+    for start, end in found:
+        # Among the spans that begin before this place ends, the furthest end.
+        while passed < len(spans) and spans[passed][0] < end:
+            reach = max(reach, spans[passed][2])
+            passed += 1
+        if reach <= start:
+            yield start, end
+
+
 def secret_spans(text: str | None) -> list[tuple[int, int, int]]:
     """(start, index in ``KINDS``, end) of every secret, in order; positions
     count code points and ``end`` is exclusive."""
@@ -96,9 +109,9 @@ def secret_spans(text: str | None) -> list[tuple[int, int, int]]:
         spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     others = [
-        (m.start(), m.end(), ordinary_probability(m[0]))
-        for m in _LONG.finditer(text)
-        if not m[0].isdigit() and not any(start < m.end() and m.start() < end for start, _, end in spans)
+        (start, end, ordinary_probability(text[start:end]))
+        for start, end in _apart((m.span() for m in _LONG.finditer(text)), spans)
+        if not text[start:end].isdigit()
     ]
     if others:
         spans += [(start, 3, end) for start, end in _accepted(others)]
