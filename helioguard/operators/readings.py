@@ -8,6 +8,8 @@ filtering; the validation reports add one partially aggregated group-by.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +28,10 @@ ENRICHED_COLUMNS = (
 )
 
 
-def typed_readings(raw: DataFrame, **territory_kw) -> DataFrame:
+def typed_readings(raw: DataFrame, keep: Sequence[str] = (), **territory_kw) -> DataFrame:
     """Every raw row typed, with calendar parts and territory; rows without
-    a date keep a NULL reading_date, year, month and day_of_year.
+    a date keep a NULL reading_date, year, month and day_of_year. Columns
+    named in ``keep`` stay as they are.
 
     Aggregates can take these rows directly and drop the undated group
     after aggregating, so each timestamp is parsed once per row.
@@ -38,6 +41,7 @@ def typed_readings(raw: DataFrame, **territory_kw) -> DataFrame:
         parse_number(F.col("lat")).alias("lat"),
         parse_number(F.col("lon")).alias("lon"),
         parse_number(F.col("uv_index"), "float").alias("uv_index"),
+        *keep,
     )
     return typed.select(
         "reading_date",
@@ -48,6 +52,7 @@ def typed_readings(raw: DataFrame, **territory_kw) -> DataFrame:
         F.month("reading_date").alias("month"),
         F.dayofyear("reading_date").alias("day_of_year"),
         territory_of(F.col("lat"), F.col("lon"), **territory_kw).alias("territory"),
+        *keep,
     )
 
 

@@ -5,6 +5,7 @@ from it by path with their JSON type checked, so a member of another type
 gives NULL instead of being coerced. A body is only accepted when it is
 valid JSON as a whole and its top-level object has an object member
 ``result``; a cut-off body never is, however much of it could be read.
+Where an object names a member twice, the last one counts.
 """
 
 from __future__ import annotations
@@ -66,7 +67,11 @@ def _with_column_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Adds ``_result`` (the members of the body's ``result`` object) and
-    ``_reason`` (NULL for a usable response, else why it is not)."""
+    ``_reason`` (NULL for a usable response, else why it is not).
+
+    Sets the session to accept objects that name a member twice, which are
+    valid JSON but which Spark refuses by default."""
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = _with_column_once(responses, "_doc", _whole_document(F.col("body")))
     parsed = _with_column_once(parsed, "_result", F.try_variant_get(F.col("_doc"), "$.result", _RESULT_MEMBERS))
     reason = (

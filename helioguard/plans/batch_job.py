@@ -2,7 +2,7 @@
 reports out.
 
 One pass parses the UV text and stores the cleaned readings, partitioned by
-year. One pass over the stored readings (four columns) builds the month
+year, with the malformed lines in a part of their own. One pass over the stored readings (four columns) builds the month
 summary, which serves the five aggregate reports and the UV side of the
 outcome joins. The peak-month report reads the stored readings once more
 (three columns), filtered through a broadcast of the yearly maxima. The
@@ -17,10 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helioguard.functions.parsing import has_leading_date
 from helioguard.operators import outcomes as O
 from helioguard.operators import readings as R
 from helioguard.operators import reports as P
-from helioguard.sources.csv_files import read_cancer_csv, read_uv_csv
+from helioguard.schemas import CANCER_SCHEMA, UV_READING_SCHEMA
+from helioguard.session import reliable_checkpoint
+from helioguard.sources.csv_files import read_csv_records
 from helioguard.sources.sinks import VERSION_COLUMN, new_version_name, show_report, write_table
 
 REPORTS = (
@@ -71,6 +74,15 @@ def build_reports(clean: DataFrame, summary: DataFrame, cohort: DataFrame, year:
     }
 
 
+def store_uv_rows(records: DataFrame, path: str, rebalance: bool = False) -> DataFrame:
+    """Write the cleaned readings and the malformed lines among the CSV
+    ``records`` in one pass, as the parts ``clean`` and ``malformed`` of the table."""
+    bad = F.col("malformed_line").isNotNull()
+    rows = R.typed_readings(records.where(bad | has_leading_date(F.col("ts"))), keep=("file_path", "malformed_line"))
+    part = F.when(bad, "malformed").otherwise("clean")
+    return write_table(rows.withColumn("part", part), path, partition_by=("part", "year"), rebalance=rebalance)
+
+
 def run_health_reports(
     spark: SparkSession,
     uv_dir: str,
@@ -84,7 +96,9 @@ def run_health_reports(
     """Scan the UV CSV files under ``uv_dir`` and the cancer CSV files under
     ``cancer_dir``, write the cleaned readings, the month summary, the
     cohort and the eight reports into ``out_dir/version=<label>/<table>``,
-    and return the top-``k`` mortality report of ``year``.
+    and return the top-``k`` mortality report of ``year``. Lines of both
+    with the wrong number of fields take no part; the table
+    ``malformed_lines`` (file_path, line) holds them.
 
     Delivered UV files hold one station and year each, so an input split
     usually writes one file of the year-partitioned store; set
@@ -92,14 +106,14 @@ def run_health_reports(
     fewer, larger files. With ``show`` each stored report is printed (its
     first 20 rows, the top-``k`` report in full)."""
     out_dir = f"{out_dir}/{VERSION_COLUMN}={new_version_name()}"
-    clean = write_table(
-        R.enrich_readings(read_uv_csv(spark, uv_dir)),
-        f"{out_dir}/uv_clean",
-        partition_by=("year",),
-        rebalance=rebalance_store,
-    ).select(*R.ENRICHED_COLUMNS)
+    uv_rows = store_uv_rows(read_csv_records(spark, uv_dir, UV_READING_SCHEMA), f"{out_dir}/uv_rows", rebalance_store)
+    clean = uv_rows.where("part = 'clean'").select(*R.ENRICHED_COLUMNS)
     summary = write_table(P.month_summary(clean), f"{out_dir}/uv_month_summary")
-    cohort = write_table(O.select_cohort(O.type_cancer_stats(read_cancer_csv(spark, cancer_dir))), f"{out_dir}/cancer_cohort")
+    statistics = reliable_checkpoint(read_csv_records(spark, cancer_dir, CANCER_SCHEMA))
+    well_formed = statistics.where("malformed_line is null")
+    cohort = write_table(O.select_cohort(O.type_cancer_stats(well_formed)), f"{out_dir}/cancer_cohort")
+    malformed = uv_rows.where("part = 'malformed'").unionByName(statistics.where("malformed_line is not null"), allowMissingColumns=True)
+    write_table(malformed.selectExpr("file_path", "malformed_line as line"), f"{out_dir}/malformed_lines")
     for name, report in build_reports(clean, summary, cohort, year, k).items():
         stored = write_table(report, f"{out_dir}/{name}")
         if show:

@@ -123,3 +123,9 @@ def test_keys_and_days_ignore_the_session_time_zone(spark):
         assert row.day == dt.date(2021, 1, 5)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_the_last_of_two_members_of_one_name_counts(spark):
+    df = _responses(spark, ['{"result":{"uv":1.5,"uv":2.5,"uv_max":3},"a":1,"a":2}', '{"result":{"uv":1,"uv":2}'])
+    assert [(r.response_id, r.uv_index, r.uv_index_max) for r in Q.flatten_responses(df).collect()] == [(0, 2.5, 3.0)]
+    assert [(r.response_id, r.reason) for r in Q.response_rejects(df).collect()] == [(1, Q.INVALID_JSON)]
