@@ -51,9 +51,11 @@ class LiveBatch:
 
     def print(self) -> None:
         """The batch's time, all its readings, and its mean UV with advice."""
-        print(f"========= {self.time:%Y-%m-%d %H:%M:%S} UTC, batch {self.batch_id} =========")
+        title = f"========= {self.time:%Y-%m-%d %H:%M:%S} UTC, batch {self.batch_id} ========="
         if self.accepted:
-            print_rows(self.readings)
+            print_rows(self.readings, self.accepted, title)
+        else:
+            print(title)
         print(f"{self.accepted} readings, {self.rejected} rejected, mean UV {self.avg_uv}: {advice_text(self.avg_uv)}", flush=True)
 
 
