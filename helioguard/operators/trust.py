@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from helioguard.functions.parsing import has_leading_date
 from helioguard.functions.territory import territory_of
@@ -25,27 +26,58 @@ OUT_OF_RANGE = "uv out of range"
 # UV values that the sun can cause at ground level.
 LOWEST_UV, HIGHEST_UV = 0.0, 20.0
 
+# Rows that one task judges, and the number of tasks for few rows.
+TASK_ROWS = 500_000
+_FEWEST_TASKS = 8
+
 # Whole degrees around Australia.
 MAP_LATITUDES, MAP_LONGITUDES = range(-44, -9), range(112, 155)
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows of each batch that a task reads, with their number in
+    the batch as ``copies``. However often a row is delivered, few are left."""
+
+    def count(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            names = batch.schema.names
+            counted = pa.Table.from_batches([batch]).group_by(names, use_threads=False).aggregate([([], "count_all")])
+            yield from counted.select([*names, "count_all"]).rename_columns([*names, "copies"]).to_batches()
+
+    return rows.mapInArrow(count, StructType([*rows.schema.fields, StructField("copies", LongType())]))
+
+
 def judge_readings(raw: DataFrame, lowest: float = LOWEST_UV, highest: float = HIGHEST_UV) -> DataFrame:
     """Every distinct dated row with a ``reason`` why it is not trusted (NULL
     for trusted rows).
 
     ``written`` holds the row as delivered and ``copies`` how often it was.
     ``repeated`` marks all but one of the rows that state the same station
-    and time, in another spelling. Copies are counted before the rows are
+    and time, in another spelling.
+
+    Copies are counted within each batch of rows that a task reads, then
     brought together by station and time, so one row delivered over and over
-    does not fill a task.
+    does not fill a task. Each task judges about :data:`TASK_ROWS` rows, so it
+    needs no more memory when there are more readings.
     """
     text = ("ts", "lat", "lon", "uv_index")
-    rows = raw.where(has_leading_date(F.col("ts"))).groupBy(*text).agg(F.count(F.lit(1)).alias("copies"))
-    timed = timed_readings(rows, F.struct(*text).alias("written"), F.col("copies"))
-    timed = timed.withColumn("_compared", comparable())
-    # Rows that are compared with none are spread by their own text.
+    tasks = max(_FEWEST_TASKS, -(-raw.count() // TASK_ROWS))
+    rows = count_copies(raw.where(has_leading_date(F.col("ts"))).select(*text))
+    typed = timed_readings(rows, F.struct(*text).alias("written"), F.col("copies")).withColumn("_compared", comparable())
+    # Rows that are compared with none are spread by their own text. Adding 0.0 makes -0.0 and 0.0 one.
+    place = F.hash(F.col("lat") + 0.0, F.col("lon") + 0.0, "reading_ts", F.when(~F.col("_compared"), F.xxhash64("written")))
+    values = ("lat", "lon", "reading_date", "reading_ts", "uv_index")
+    timed = (
+        typed.withColumn("_place", place)
+        .repartition(tasks, "_place")
+        .groupBy("_place", "written")
+        .agg(F.sum("copies").alias("copies"), *(F.first(c).alias(c) for c in values))
+        .withColumn("_compared", comparable())
+    )
     apart = F.when(~F.col("_compared"), F.xxhash64("written"))
-    same_time = Window.partitionBy("lat", "lon", "reading_ts", apart)
+    same_time = Window.partitionBy("_place", "lat", "lon", "reading_ts", apart)
     contradicted = F.min("uv_index").over(same_time) < F.max("uv_index").over(same_time)
     reason = (
         F.when(F.col("reading_ts").isNull(), NO_CLOCK_TIME)

@@ -71,3 +71,19 @@ def test_no_readings_give_empty_reports(spark):
     trusted = T.trusted_readings(rows)
     for report in (T.trusted_territory_year(rows), T.station_drift(trusted), T.country_map(trusted)):
         assert report.isEmpty()
+
+
+def test_readings_are_judged_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(T, "TASK_ROWS", 10)
+    rows = [(f"2014-01-01 {n // 60:02}:{n % 60:02}", "-30", "150", "3") for n in range(200)]
+    found = judged(spark, *rows, *rows)
+    assert found.rdd.getNumPartitions() == 40
+    assert {r.copies for r in found.collect()} == {2} and T.trusted_readings(found).count() == 200
+
+
+def test_a_row_delivered_over_and_over_is_counted_where_it_is_read(spark):
+    once = ("2014-01-01 12:00", None, "150", "3")
+    rows = spark.createDataFrame([once], COLUMNS).crossJoin(spark.range(0, 50_000, 1, 2)).drop("id")
+    counted = [r.copies for r in T.count_copies(rows).collect()]
+    assert sum(counted) == 50_000 and len(counted) < 20
+    assert [r.copies for r in T.judge_readings(rows).collect()] == [50_000]
