@@ -34,7 +34,7 @@ CASES = [
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_matches_expected_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
-    assert_matches_sql(job(spark, base), base, sql, digits=6)
+    assert_matches_sql(job(spark, base), base, sql, digits=9)
 
 
 def test_forecast_beats_the_median(spark, sf001):
