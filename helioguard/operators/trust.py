@@ -26,9 +26,11 @@ OUT_OF_RANGE = "uv out of range"
 # UV values that the sun can cause at ground level.
 LOWEST_UV, HIGHEST_UV = 0.0, 20.0
 
-# Rows that one task judges, and the number of tasks for few rows.
+# Rows that one task judges, and the number of tasks for few and for many rows.
+# Spark deals rows to up to 200 tasks straight into files; for more tasks it
+# first gathers a whole input split in memory (spark.shuffle.sort.bypassMergeThreshold).
 TASK_ROWS = 500_000
-_FEWEST_TASKS = 8
+_FEWEST_TASKS, _MOST_TASKS = 8, 200
 
 # Whole degrees around Australia.
 MAP_LATITUDES, MAP_LONGITUDES = range(-44, -9), range(112, 155)
@@ -59,33 +61,43 @@ def judge_readings(raw: DataFrame, lowest: float = LOWEST_UV, highest: float = H
 
     Copies are counted within each batch of rows that a task reads, then
     brought together by station and time, so one row delivered over and over
-    does not fill a task. Each task judges about :data:`TASK_ROWS` rows, so it
-    needs no more memory when there are more readings.
+    does not fill a task. Each task judges about :data:`TASK_ROWS` rows, or a
+    200th of a table of more than 100 million, and sorts them once.
     """
     text = ("ts", "lat", "lon", "uv_index")
-    tasks = max(_FEWEST_TASKS, -(-raw.count() // TASK_ROWS))
+    tasks = min(max(_FEWEST_TASKS, -(-raw.count() // TASK_ROWS)), _MOST_TASKS)
     rows = count_copies(raw.where(has_leading_date(F.col("ts"))).select(*text))
-    typed = timed_readings(rows, F.struct(*text).alias("written"), F.col("copies")).withColumn("_compared", comparable())
-    # Rows that are compared with none are spread by their own text. Adding 0.0 makes -0.0 and 0.0 one.
-    place = F.hash(F.col("lat") + 0.0, F.col("lon") + 0.0, "reading_ts", F.when(~F.col("_compared"), F.xxhash64("written")))
-    values = ("lat", "lon", "reading_date", "reading_ts", "uv_index")
-    timed = (
-        typed.withColumn("_place", place)
-        .repartition(tasks, "_place")
-        .groupBy("_place", "written")
-        .agg(F.sum("copies").alias("copies"), *(F.first(c).alias(c) for c in values))
-        .withColumn("_compared", comparable())
+    # Rows that are compared with none are told apart by their own text.
+    typed = timed_readings(rows, F.struct(*text).alias("written"), F.col("copies")).withColumn(
+        "_apart", F.when(~comparable(), F.xxhash64("written"))
+    )
+    # Adding 0.0 makes -0.0 and 0.0 one.
+    place = F.hash(F.col("lat") + 0.0, F.col("lon") + 0.0, "reading_ts", "_apart")
+    timed = typed.withColumn("_place", place).repartition(tasks, "_place")
+    # All frames share one order, so the rows are sorted once.
+    same_time = Window.partitionBy("_place", "lat", "lon", "reading_ts", "_apart").orderBy("written")
+    all_of_it = same_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_text = same_time.rangeBetween(Window.currentRow, Window.currentRow)
+    compared = timed.select(
+        "written",
+        F.sum("copies").over(same_text).alias("copies"),
+        "lat",
+        "lon",
+        "reading_date",
+        "reading_ts",
+        "uv_index",
+        "_apart",
+        F.row_number().over(same_time).alias("_row"),
+        F.rank().over(same_time).alias("_first_of_text"),
+        (F.min("uv_index").over(all_of_it) < F.max("uv_index").over(all_of_it)).alias("_contradicted"),
     )
-    apart = F.when(~F.col("_compared"), F.xxhash64("written"))
-    same_time = Window.partitionBy("_place", "lat", "lon", "reading_ts", apart)
-    contradicted = F.min("uv_index").over(same_time) < F.max("uv_index").over(same_time)
     reason = (
         F.when(F.col("reading_ts").isNull(), NO_CLOCK_TIME)
-        .when(~F.col("_compared"), NOT_FINITE)
-        .when(contradicted, CONTRADICTED)
+        .when(F.col("_apart").isNotNull(), NOT_FINITE)
+        .when(F.col("_contradicted"), CONTRADICTED)
         .when(~F.col("uv_index").between(lowest, highest), OUT_OF_RANGE)
     )
-    return timed.select(
+    return compared.where("_row = _first_of_text").select(
         "written",
         "copies",
         "lat",
@@ -93,7 +105,7 @@ def judge_readings(raw: DataFrame, lowest: float = LOWEST_UV, highest: float = H
         "reading_date",
         "reading_ts",
         "uv_index",
-        (F.row_number().over(same_time.orderBy("uv_index")) > 1).alias("repeated"),
+        (F.col("_row") > 1).alias("repeated"),
         reason.alias("reason"),
     )
 

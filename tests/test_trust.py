@@ -81,6 +81,21 @@ def test_readings_are_judged_in_tasks_of_bounded_size(spark, monkeypatch):
     assert {r.copies for r in found.collect()} == {2} and T.trusted_readings(found).count() == 200
 
 
+def test_many_readings_are_dealt_out_without_gathering_them_in_memory(spark, monkeypatch):
+    monkeypatch.setattr(T, "TASK_ROWS", 1)
+    rows = [(f"2014-01-01 {n // 60:02}:{n % 60:02}", "-30", "150", "3") for n in range(300)]
+    found = judged(spark, *rows)
+    assert found.rdd.getNumPartitions() == 200
+    assert T.trusted_readings(found).count() == 300
+
+
+def test_spellings_of_one_reading_keep_their_own_copies(spark):
+    plain, spaced = ("2014-01-01 12:00", "-30", "150", "3"), ("2014-01-01 12:00", "-30.0", " 150", "3")
+    found = judged(spark, plain, spaced, plain, spaced, plain).collect()
+    assert sorted((r.written.lat, r.copies, r.reason) for r in found) == [("-30", 3, None), ("-30.0", 2, None)]
+    assert sorted(r.repeated for r in found) == [False, True]
+
+
 def test_a_row_delivered_over_and_over_is_counted_where_it_is_read(spark):
     once = ("2014-01-01 12:00", None, "150", "3")
     rows = spark.createDataFrame([once], COLUMNS).crossJoin(spark.range(0, 50_000, 1, 2)).drop("id")
